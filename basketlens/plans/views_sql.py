@@ -1,0 +1,34 @@
+"""Reference SQL (DuckDB) for the cleaning and reporting views, over tables registered under their own names."""
+
+from basketlens.plans.sql_helpers import (
+    CATEGORIES_CLEAN_CTE,
+    CUSTOMERS_DEDUP_CTE,
+    ORDER_ITEMS_ENRICHED_CTE,
+    ORDER_QUALITY_FLAGS_CTE,
+    ORDERS_CLEAN_CTE,
+    exact_round,
+    money,
+)
+
+CATEGORIES_CLEAN_SQL = f"WITH {CATEGORIES_CLEAN_CTE} SELECT * FROM categories_clean"
+
+CUSTOMERS_DEDUP_SQL = f"WITH {CUSTOMERS_DEDUP_CTE} SELECT * FROM customers_dedup"
+
+ORDER_QUALITY_FLAGS_SQL = f"WITH {ORDER_QUALITY_FLAGS_CTE} SELECT * FROM order_quality_flags"
+
+ORDERS_CLEAN_SQL = f"WITH {ORDERS_CLEAN_CTE} SELECT * FROM orders_clean"
+
+ORDER_ITEMS_ENRICHED_SQL = f"WITH {ORDER_ITEMS_ENRICHED_CTE} SELECT * FROM order_items_enriched"
+
+MONTHLY_KPIS_SQL = f"""
+WITH {ORDERS_CLEAN_CTE}
+SELECT strftime(order_date, '%Y-%m') AS order_month,
+       count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_id_clean) AS active_customers,
+       {money('sum(order_total_gbp)')} AS gross_revenue_gbp,
+       {money('sum(net_revenue_gbp)')} AS net_revenue_gbp,
+       {exact_round('sum(order_total_gbp)', 'count(order_total_gbp)', 2, 2)} AS avg_order_value_gbp
+FROM orders_clean
+GROUP BY 1
+ORDER BY 1 NULLS FIRST
+"""
