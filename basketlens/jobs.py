@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.plans import views
+from basketlens.plans import anomalies, customers, operations, quality, sales, views
 from basketlens.sources.tables import Tables, load_tables
 
 
@@ -50,3 +50,269 @@ def order_customer_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return views.monthly_kpis(views.order_facts(t.shop_orders, t.payments, t.shipments))
+
+
+def _facts(t: Tables) -> DataFrame:
+    return views.order_facts(t.shop_orders, t.payments, t.shipments)
+
+
+def _enriched(t: Tables) -> DataFrame:
+    return views.order_items_enriched(t.order_items, t.products, views.categories_clean(t.categories))
+
+
+# --- data quality ---------------------------------------------------------------------------------------------
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.table_row_counts(_tables(spark, data_dir))
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.primary_key_violations(_tables(spark, data_dir))
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.foreign_key_violations(_tables(spark, data_dir))
+
+
+def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.type_violations(_tables(spark, data_dir))
+
+
+def duplicate_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_customer_emails(_tables(spark, data_dir).customers)
+
+
+def category_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.category_name_mismatches(_tables(spark, data_dir).categories)
+
+
+def missing_customer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missing_customer_fields(_tables(spark, data_dir).customers)
+
+
+def missing_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missing_payment_methods(_tables(spark, data_dir).payments)
+
+
+def missing_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missing_review_text(_tables(spark, data_dir).reviews)
+
+
+def payment_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.payment_exceptions(t.payments, t.shop_orders)
+
+
+def shipping_sequence_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.shipping_sequence_exceptions(t.shipments, t.shop_orders)
+
+
+def discount_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.discount_exceptions(_tables(spark, data_dir).order_items)
+
+
+def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_scorecard(_tables(spark, data_dir))
+
+
+# --- sales ----------------------------------------------------------------------------------------------------
+
+
+def top_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_orders(_tables(spark, data_dir).shop_orders)
+
+
+def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.orders_by_status(_tables(spark, data_dir).shop_orders)
+
+
+def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.revenue_by_month(_tables(spark, data_dir).shop_orders)
+
+
+def avg_order_value_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.avg_order_value_by_region(_tables(spark, data_dir).shop_orders)
+
+
+def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.category_performance(_enriched(_tables(spark, data_dir)))
+
+
+def above_average_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.above_average_orders(_tables(spark, data_dir).shop_orders)
+
+
+def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_revenue_growth(_facts(_tables(spark, data_dir)))
+
+
+def top_products_by_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_products_by_revenue_share(_enriched(_tables(spark, data_dir)))
+
+
+def channel_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return sales.channel_efficiency(_facts(t), t.marketing_channels)
+
+
+def channel_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return sales.channel_month_kpis(_facts(t), t.marketing_channels)
+
+
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.executive_kpis(_facts(_tables(spark, data_dir)))
+
+
+def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return sales.category_month_revenue(_enriched(t), t.shop_orders)
+
+
+def region_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.region_month_revenue(_tables(spark, data_dir).shop_orders)
+
+
+# --- customers ------------------------------------------------------------------------------------------------
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return customers.top_customers(views.customers_dedup(t.customers), _facts(t))
+
+
+def repeat_rate_by_acquisition_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return customers.repeat_rate_by_acquisition_channel(
+        views.customers_dedup(t.customers), _facts(t), t.marketing_channels
+    )
+
+
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_segments(_facts(_tables(spark, data_dir)))
+
+
+def rfm_segments_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_segments(_facts(_tables(spark, data_dir)), recent_scores_high=True)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_rfm_scores(_facts(_tables(spark, data_dir)))
+
+
+def purchase_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.purchase_cadence(_facts(_tables(spark, data_dir)))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_retention(_facts(_tables(spark, data_dir)))
+
+
+def cohort_retention_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_retention_rates(customers.cohort_retention(_facts(_tables(spark, data_dir))))
+
+
+def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_customer_rate(_facts(_tables(spark, data_dir)))
+
+
+def customer_cadence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_cadence_summary(_tables(spark, data_dir).shop_orders)
+
+
+def customer_360_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return customers.customer_360_profile(
+        t.customers, views.customers_dedup(t.customers), t.shop_orders, t.item_returns, t.reviews
+    )
+
+
+def customer_duplicate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return customers.customer_duplicate_merge(t.shop_orders, t.customers, views.customers_dedup(t.customers))
+
+
+# --- operations -----------------------------------------------------------------------------------------------
+
+
+def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return operations.return_rate_by_category(_enriched(t), t.item_returns)
+
+
+def shipping_speed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return operations.shipping_speed_kpis(t.shipments, t.shop_orders)
+
+
+def carrier_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return operations.carrier_delivery_kpis(t.shipments, t.shop_orders)
+
+
+def rating_by_shipping_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return operations.rating_by_shipping_delay(t.reviews, t.shipments, t.shop_orders)
+
+
+def return_reasons_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.return_reasons_ranked(_tables(spark, data_dir).item_returns)
+
+
+def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return operations.product_scorecard(t.products, t.order_items, t.item_returns, t.reviews)
+
+
+def order_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.order_payment_summary(_tables(spark, data_dir).payments)
+
+
+def returns_refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return operations.returns_refund_reconciliation(t.item_returns, t.payments)
+
+
+# --- anomalies ------------------------------------------------------------------------------------------------
+
+
+def orders_above_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.orders_above_percentile(_tables(spark, data_dir).shop_orders)
+
+
+def top_bucket_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.top_bucket_orders(_tables(spark, data_dir).shop_orders)
+
+
+def manual_review_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return anomalies.manual_review_orders(views.order_quality_flags(t.shop_orders, t.payments, t.shipments))
+
+
+def duplicate_order_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.duplicate_order_signatures(_tables(spark, data_dir).shop_orders)
+
+
+def order_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    o = t.shop_orders
+    return anomalies.order_anomaly_report(
+        o,
+        anomalies.orders_above_percentile(o),
+        anomalies.manual_review_orders(views.order_quality_flags(o, t.payments, t.shipments)),
+        anomalies.duplicate_order_signatures(o),
+    )
+
+
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.approx_monthly_active_customers(_tables(spark, data_dir).shop_orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.approx_order_value_quantiles(_tables(spark, data_dir).shop_orders)
+
+
+def approx_orders_above_p99(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.approx_orders_above_p99(_tables(spark, data_dir).shop_orders)

@@ -318,13 +318,16 @@ def order_customer_sequence(orders: DataFrame, payments: DataFrame, shipments: D
 # ---------------------------------------------------------------------------------------------------------------
 
 
-def kpi_aggregates(facts: DataFrame) -> list[Column]:
-    """orders, active_customers, gross, net and average order value over the orders_clean rows of `facts`."""
+def kpi_aggregates(facts: DataFrame, customers_name: str = "active_customers") -> list[Column]:
+    """orders, active_customers, gross, net and average order value over the orders_clean rows of `facts`.
+
+    `facts` has one row per order, so counting rows counts distinct orders.
+    """
     total = F.col("order_total_gbp")
     w = F.col("weight")
     return [
-        F.count_distinct("order_id").cast("bigint").alias("orders"),
-        F.count_distinct("customer_id").cast("bigint").alias("active_customers"),
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.count_distinct("customer_id").cast("bigint").alias(customers_name),
         round_money(F.sum(total * w)).alias("gross_revenue_gbp"),
         round_money(F.sum("net_sum")).alias("net_revenue_gbp"),
         avg_money(F.sum(total * w), F.sum(F.when(total.isNotNull(), w))).alias("avg_order_value_gbp"),
