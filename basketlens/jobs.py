@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.plans import anomalies, customers, operations, quality, sales, views
+from basketlens.plans import anomalies, customers, operations, quality, report, sales, views
+from basketlens.sources import catalog, typed
 from basketlens.sources.tables import Tables, load_tables
 
 
@@ -316,3 +317,22 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_orders_above_p99(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.approx_orders_above_p99(_tables(spark, data_dir).shop_orders)
+
+
+# --- loading, publishing and the full report -------------------------------------------------------------------
+
+
+def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed.load_typed_tables(spark, data_dir)
+
+
+def load_with_constraint_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed.load_with_constraint_quarantine(spark, data_dir)
+
+
+def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.publish_reporting_views(spark, _tables(spark, data_dir))
+
+
+def full_business_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.full_business_report(spark, _tables(spark, data_dir))

@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB) for the published monthly KPI view read back by name."""
+
+from basketlens.plans.views_sql import MONTHLY_KPIS_SQL
+
+PUBLISH_REPORTING_VIEWS_SQL = MONTHLY_KPIS_SQL

@@ -26,11 +26,28 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+CSV_NULL_MARKER = "\u0000"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as CSV with a header, keeping padding; NULL is an empty field, a blank string is ""."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("escape", '"')
+        .csv(path)
+    )
+
+
 def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema.
 
-    CSV files must have a header; padding inside values is kept and an empty quoted field stays an empty string,
-    distinct from NULL (written as an unquoted empty field).
+    CSV files must have a header; padding inside values is kept. An unquoted empty field is NULL and a quoted
+    empty field ("") is an empty string, the convention `write_csv` follows.
     """
     schema = SCHEMAS[name]
     if fmt == "parquet":
@@ -41,7 +58,8 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
             .option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "")
+            # Only an unquoted empty field maps to this marker, so blank strings stay distinct from NULL.
+            .option("nullValue", CSV_NULL_MARKER)
             .option("emptyValue", "")
             .option("mode", "FAILFAST")
             .option("multiLine", True)

@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB) for the typed load: the rows read per table."""
+
+from basketlens.plans.quality_sql import TABLE_ROW_COUNTS_SQL
+
+LOAD_TYPED_TABLES_SQL = TABLE_ROW_COUNTS_SQL
