@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.plans import anomalies, customers, operations, quality, report, sales, views
 from basketlens.sources import catalog, typed
+from basketlens.streaming import queries as streams
 from basketlens.sources.tables import Tables, load_tables
 
 
@@ -336,3 +337,32 @@ def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_business_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.full_business_report(spark, _tables(spark, data_dir))
+
+
+# --- streaming ------------------------------------------------------------------------------------------------
+
+
+def streaming_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.streaming_order_status_counts(
+        spark, streams.table_paths(data_dir)["shop_orders"], streams.default_root(spark, "order-status-stream"))
+
+
+def streaming_duplicate_order_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.streaming_duplicate_order_signatures(
+        spark, streams.table_paths(data_dir)["shop_orders"], streams.default_root(spark, "signature-stream"))
+
+
+def streaming_payment_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = streams.table_paths(data_dir)
+    return streams.streaming_payment_exceptions(
+        spark, paths["payments"], paths["shop_orders"], streams.default_root(spark, "payment-exception-stream"))
+
+
+def streaming_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.streaming_monthly_kpis(
+        spark, streams.table_paths(data_dir), streams.default_root(spark, "monthly-kpi-stream"))
+
+
+def streaming_manual_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.streaming_manual_review_alerts(
+        spark, streams.table_paths(data_dir), streams.default_root(spark, "review-alert-stream"))
