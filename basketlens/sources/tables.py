@@ -51,7 +51,8 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     """
     schema = SCHEMAS[name]
     if fmt == "parquet":
-        return _conform(spark.read.parquet(path), name)
+        # Columns are matched by name and read with the declared types; no file footer is read up front.
+        return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         return (
             spark.read.schema(schema)
