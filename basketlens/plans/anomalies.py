@@ -18,26 +18,46 @@ APPROX_ACCURACY = 10000
 APPROX_DISTINCT_RSD = 0.0065
 
 
-def _percentile_position(n: F.Column, p: float) -> F.Column:
-    """0-based position ceil(p * (n - 1)) in exact integer arithmetic, for p given to 4 decimal places."""
-    scale = 10000
-    k = round(p * scale)
-    return F.floor((F.lit(k) * (n - 1) + (scale - 1)) / scale).cast("bigint")
+# Width, in quantile units, of the candidate band around an approximate threshold. It is twenty times the rank
+# error of the approximate percentile, and the band is verified with exact counts before it is used.
+BAND = 0.002
 
 
-def orders_above_percentile(orders: DataFrame, p: float = 0.99) -> DataFrame:
+def _exact_threshold(totals: DataFrame, pos: int, p: float, accuracy: int) -> DataFrame:
+    """The non-NULL total at ascending position `pos`, as a one-row DataFrame.
+
+    An approximate percentile brackets the position with a narrow band of values; exact counts confirm that the
+    position falls inside the band, and only the band is ranked. If the check fails the whole column is ranked.
+    """
+    spark = totals.sparkSession
+    lo_q, hi_q = max(0.0, p - BAND), min(1.0, p + BAND)
+    lo, hi = totals.agg(F.percentile_approx("order_total_gbp", [lo_q, hi_q], accuracy)).first()[0]
+    v = F.col("order_total_gbp")
+    below, inside = totals.agg(
+        F.count(F.when(v < lo, 1)), F.count(F.when((v >= lo) & (v <= hi), 1))
+    ).first()
+    if below <= pos < below + inside:
+        band = totals.where((v >= lo) & (v <= hi))
+        at = spark.createDataFrame([(pos - below,)], "_pos bigint")
+        return value_at_position(band, "order_total_gbp", at, "_pos")
+    at = spark.createDataFrame([(pos,)], "_pos bigint")
+    return value_at_position(totals, "order_total_gbp", at, "_pos")
+
+
+def orders_above_percentile(orders: DataFrame, p: float = 0.99, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Order rows at or above the linearly interpolated p-th percentile of order total.
 
     Being at or above the interpolated value is the same as being at or above the value at sorted position
-    ceil(p * (n - 1)), so the threshold is an exact order statistic found by the distributed ranking operator,
-    with no floating point.
+    ceil(p * (n - 1)), so the threshold is an exact order statistic, found in integer arithmetic on a narrow,
+    verified band of candidate values rather than by ranking every order.
     """
-    totals = orders.select("order_total_gbp")
-    n = totals.agg(F.count("order_total_gbp").alias("_n"))
-    pos = n.select(_percentile_position(F.col("_n"), p).alias("_pos")).where(F.col("_pos") >= 0)
-    threshold = value_at_position(totals, "order_total_gbp", pos, "_pos").select(
-        F.col("order_total_gbp").alias("_threshold")
-    )
+    totals = orders.select("order_total_gbp").where(F.col("order_total_gbp").isNotNull())
+    n = totals.count()
+    if n == 0:
+        return orders.select(*ORDER_COLUMNS).where(F.lit(False))
+    k = round(p * 10000)
+    pos = (k * (n - 1) + 9999) // 10000
+    threshold = _exact_threshold(totals, pos, p, accuracy).select(F.col("order_total_gbp").alias("_threshold"))
     return (
         orders.select(*ORDER_COLUMNS)
         .crossJoin(F.broadcast(threshold))
@@ -47,20 +67,32 @@ def orders_above_percentile(orders: DataFrame, p: float = 0.99) -> DataFrame:
     )
 
 
-def top_bucket_orders(orders: DataFrame, buckets: int = 100) -> DataFrame:
+def top_bucket_orders(orders: DataFrame, buckets: int = 100, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Order rows in the last of `buckets` equal-count buckets by (total, order id), NULL totals first.
 
-    NTILE puts the larger buckets first, so the last bucket is exactly the last floor(n / buckets) rows.
+    NTILE puts the larger buckets first, so the last bucket is exactly the last floor(n / buckets) rows. Only
+    rows at or above an approximate cut-off below that bucket are ranked: every other row sorts before all of
+    them, so the last rows among the candidates are the last rows overall. If the candidates turn out too few,
+    all rows are ranked.
     """
-    ranked = global_row_number(
-        orders.select(*ORDER_COLUMNS),
-        [F.col("order_total_gbp").asc_nulls_first(), F.col("order_id").asc_nulls_first()],
-        out="_rn", total="_n",
-    )
-    last = F.floor(F.col("_n") / buckets)
+    rows = orders.select(*ORDER_COLUMNS)
+    order = [F.col("order_total_gbp").asc_nulls_first(), F.col("order_id").asc_nulls_first()]
+    n, m = rows.agg(F.count(F.lit(1)), F.count("order_total_gbp")).first()
+    k = n // buckets
+    tag = F.lit(buckets).cast("int").alias("percentile_bucket")
+    if k == 0:
+        return rows.select(*ORDER_COLUMNS, tag).where(F.lit(False))
+    candidates, skipped = rows, 0
+    if k <= m:
+        cut = rows.agg(F.percentile_approx("order_total_gbp", max(0.0, (m - k) / m - BAND), accuracy)).first()[0]
+        pool = rows.where(F.col("order_total_gbp") >= F.lit(cut))
+        size = pool.count()
+        if size >= k:
+            candidates, skipped = pool, n - size
+    ranked = global_row_number(candidates, order, out="_rn", total="_n")
     return (
-        ranked.where(F.col("_rn") > F.col("_n") - last)
-        .select(*ORDER_COLUMNS, F.lit(buckets).cast("int").alias("percentile_bucket"))
+        ranked.where(F.col("_rn") + skipped > n - k)
+        .select(*ORDER_COLUMNS, tag)
         .orderBy(F.col("order_total_gbp").desc())
     )
 

@@ -21,6 +21,11 @@ def build_session(master: str | None = None, app_name: str = "basketlens", **con
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (signature counts, the payment-order join) lives in RocksDB on local disk, not in the
+        # JVM heap, and is checkpointed incrementally.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():

@@ -170,3 +170,21 @@ def test_sequence_numbers_are_a_permutation_per_customer(spark, data_root):
     w = Window.partitionBy("customer_id_clean").orderBy(F.col("order_date").asc_nulls_first(), "order_id")
     assert spans.withColumn("prev_hi", F.lag("hi").over(w)).where(F.col("prev_hi") >= F.col("lo")).count() == 0
     assert seq.count() == views.orders_clean(t.shop_orders, t.payments, t.shipments).count()
+
+
+def test_percentile_candidates_fall_back_when_the_band_misses(spark, data_root):
+    import os
+    from basketlens.sources.tables import load_tables
+    o = load_tables(spark, os.path.join(data_root, "odd")).shop_orders
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+    assert rows(anomalies.orders_above_percentile(o, accuracy=1)) == rows(anomalies.orders_above_percentile(o))
+    assert rows(anomalies.top_bucket_orders(o, accuracy=1)) == rows(anomalies.top_bucket_orders(o))
+
+
+def test_percentile_forms_with_heavy_ties(spark):
+    orders = [_order(i, total="10.00") for i in range(300)] + [_order(1000 + i, total=None) for i in range(50)]
+    t = make_tables(spark, shop_orders=orders)
+    assert anomalies.orders_above_percentile(t.shop_orders).count() == 300
+    top = anomalies.top_bucket_orders(t.shop_orders).collect()
+    assert sorted(r.order_id for r in top) == list(range(297, 300))
