@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.plans import anomalies, customers, operations, quality, report, sales, views
+from basketlens.plans import anomalies, customers, operations, quality, report, sales, segments, views
 from basketlens.sources import catalog, typed
 from basketlens.streaming import queries as streams
 from basketlens.sources.tables import Tables, load_tables
@@ -366,3 +366,10 @@ def streaming_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_manual_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.streaming_manual_review_alerts(
         spark, streams.table_paths(data_dir), streams.default_root(spark, "review-alert-stream"))
+
+
+# --- segmentation ---------------------------------------------------------------------------------------------
+
+
+def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.rfm_kmeans_segments(_facts(_tables(spark, data_dir)))
