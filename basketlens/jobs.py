@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.plans import anomalies, customers, operations, quality, report, sales, segments, views
+from basketlens.plans import anomalies, customers, models, operations, quality, report, sales, segments, views
 from basketlens.sources import catalog, typed
 from basketlens.streaming import queries as streams
 from basketlens.sources.tables import Tables, load_tables
@@ -373,3 +373,13 @@ def streaming_manual_review_alerts(spark: SparkSession, data_dir: str) -> DataFr
 
 def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.rfm_kmeans_segments(_facts(_tables(spark, data_dir)))
+
+
+def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return models.return_risk_model(t.order_items, t.products, t.shop_orders, t.item_returns)
+
+
+def repeat_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return models.repeat_purchase_propensity(t.customers, t.shop_orders, t.item_returns, t.reviews)
