@@ -38,8 +38,12 @@ def load_typed_tables(
 
 
 def _with_stored_order(df: DataFrame) -> DataFrame:
-    """Tag rows with an id that increases in stored (file) order, and fix it by checkpointing."""
-    return df.withColumn(ROW_ORDER, F.monotonically_increasing_id()).checkpoint(eager=True)
+    """Tag rows with an id that increases in stored (file) order.
+
+    The id is assigned right at the scan: file splits and the row order inside each split are fixed, so every
+    evaluation of the scan gives each row the same id.
+    """
+    return df.withColumn(ROW_ORDER, F.monotonically_increasing_id())
 
 
 def _status(spark: SparkSession, name: str, rows: DataFrame, accepted_keys: dict[str, DataFrame]) -> DataFrame:
@@ -85,8 +89,9 @@ def load_with_constraint_quarantine(spark: SparkSession, data_dir: str, out_dir:
         judged = judged.select(*raw.columns, "status").checkpoint(eager=True)
         target = os.path.join(out, "accepted", name)
         judged.where(F.col("status") == "accepted").select(*raw.columns).write.mode("overwrite").parquet(target)
+        # One quarantine table for all ten, partitioned by table_name (the folder supplies that column).
         judged.where(F.col("status") != "accepted").select(
-            F.lit(name).alias("table_name"), "status", F.to_json(F.struct(*raw.columns)).alias("row_json")
+            "status", F.to_json(F.struct(*raw.columns)).alias("row_json")
         ).write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"table_name={name}"))
         accepted[name] = spark.read.parquet(target)
         counts.append(
