@@ -290,7 +290,7 @@ def top_bucket_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manual_review_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return anomalies.manual_review_orders(views.order_quality_flags(t.shop_orders, t.payments, t.shipments))
+    return anomalies.manual_review_orders(views.order_quality_flags_weighted(t.shop_orders, t.payments, t.shipments))
 
 
 def duplicate_order_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +303,7 @@ def order_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.order_anomaly_report(
         o,
         anomalies.orders_above_percentile(o),
-        anomalies.manual_review_orders(views.order_quality_flags(o, t.payments, t.shipments)),
+        anomalies.manual_review_orders(views.order_quality_flags_weighted(o, t.payments, t.shipments)),
         anomalies.duplicate_order_signatures(o),
     )
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators.ranking import global_row_number, value_at_position
+from basketlens.operators.replicate import replicate
+from basketlens.plans.views import ORDER_QUALITY_FLAGS_COLUMNS
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_total_gbp")
 SIGNATURE = ("customer_id", "order_date", "order_total_gbp")
@@ -101,9 +103,16 @@ FLAG_COLUMNS = ("refund_mismatch_flag", "negative_ship_lag_flag", "delivery_sequ
 
 
 def manual_review_orders(flags: DataFrame) -> DataFrame:
-    """order_quality_flags rows that raise any of the four flags, by date then order id."""
+    """order_quality_flags rows that raise any of the four flags, by date then order id.
+
+    Given the weighted form (with a `mult` column), rows are filtered first and only flagged rows are expanded.
+    """
     any_flag = reduce(lambda a, b: a | b, [F.col(c) == 1 for c in FLAG_COLUMNS])
-    return flags.where(any_flag).orderBy(F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first())
+    flagged = flags.where(any_flag)
+    if "mult" in flags.columns:
+        flagged = replicate(flagged, "mult")
+    return flagged.select(*ORDER_QUALITY_FLAGS_COLUMNS).orderBy(
+        F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first())
 
 
 def duplicate_order_signatures(orders: DataFrame) -> DataFrame:

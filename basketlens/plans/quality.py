@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.exprs import equals_ci, missing_count, norm_text
+from basketlens.operators.replicate import replicate
 from basketlens.sources.schemas import FOREIGN_KEYS, TABLE_NAMES, primary_key, string_columns, text_limit
 from basketlens.sources.tables import Tables
 
@@ -130,25 +131,36 @@ def payment_exception_condition() -> F.Column:
     return F.coalesce(over_refund, F.lit(False)) | F.coalesce(failed_paid, F.lit(False))
 
 
+def _order_copies(orders: DataFrame, *cols: str) -> DataFrame:
+    """One row per order id with its number of stored rows; repeated order rows are exact copies."""
+    return orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_copies"), *[F.any_value(c).alias(c) for c in cols])
+
+
 def payment_exceptions(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Exception payments, one row per (payment row, order row) of the same order, with the order total."""
+    """Exception payments, one row per (payment row, order row) of the same order, with the order total.
+
+    Orders are reduced to one row per id with a copy count before the join and expanded after it, so a heavily
+    repeated order does not concentrate the join.
+    """
     flagged = payments.where(payment_exception_condition()).select(
         "order_id", "amount_paid_gbp", "refund_amount_gbp", "payment_status"
     )
-    return flagged.join(orders.select("order_id", "order_total_gbp"), "order_id", "inner").select(
+    j = flagged.join(_order_copies(orders, "order_total_gbp"), "order_id", "inner")
+    return replicate(j, "_copies").select(
         "order_id", "amount_paid_gbp", "refund_amount_gbp", "order_total_gbp", "payment_status"
     )
 
 
 def shipping_sequence_exceptions(shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Shipments dispatched before their order date, or delivered before dispatch."""
+    """Shipments dispatched before their order date, or delivered before dispatch, once per order row."""
     j = shipments.select("shipment_id", "order_id", "shipped_date", "delivered_date").join(
-        orders.select("order_id", "order_date"), "order_id", "inner"
+        _order_copies(orders, "order_date"), "order_id", "inner"
     )
     cond = F.coalesce(F.col("shipped_date") < F.col("order_date"), F.lit(False)) | F.coalesce(
         F.col("delivered_date") < F.col("shipped_date"), F.lit(False)
     )
-    return j.where(cond).select("shipment_id", "order_id", "order_date", "shipped_date", "delivered_date")
+    return replicate(j.where(cond), "_copies").select(
+        "shipment_id", "order_id", "order_date", "shipped_date", "delivered_date")
 
 
 def discount_exceptions(order_items: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def full_business_report(spark: SparkSession, t: Tables, out_dir: str | None = N
     enriched = _materialise(spark, views.order_items_enriched(t.order_items, t.products, cats),
                             os.path.join(shared, "order_items_enriched"))
     survivors = _materialise(spark, views.customers_dedup(t.customers), os.path.join(shared, "customers_dedup"))
-    flags = _materialise(spark, views.order_quality_flags(t.shop_orders, t.payments, t.shipments),
+    flags = _materialise(spark, views.order_quality_flags_weighted(t.shop_orders, t.payments, t.shipments),
                          os.path.join(shared, "order_quality_flags"))
     results = []
     for name, build in report_builders(t, facts, enriched, survivors, flags).items():

@@ -67,15 +67,31 @@ def _ship_flags(order_date: Column) -> tuple[Column, Column]:
     return neg, seq
 
 
-def order_quality_flags(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Every order row with each of its payments and each of its shipments (or none) and four 0/1 flags."""
-    o = orders.select("order_id", "customer_id", "order_date", "order_status", "channel_id", "order_total_gbp")
-    p = payments.select("order_id", "payment_status", "amount_paid_gbp", "refund_amount_gbp")
-    s = shipments.select("order_id", "shipped_date", "delivered_date")
+_FLAG_ORDER_COLS = ("customer_id", "order_date", "order_status", "channel_id", "order_total_gbp")
+ORDER_QUALITY_FLAGS_COLUMNS = (
+    "order_id", "customer_id", "order_date", "order_status", "channel_id", "order_total_gbp",
+    "payment_status", "amount_paid_gbp", "refund_amount_gbp", "shipped_date", "delivered_date",
+    "refund_mismatch_flag", "negative_ship_lag_flag", "delivery_sequence_flag", "cancelled_but_paid_flag",
+)
+
+
+def order_quality_flags_weighted(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
+    """order_quality_flags as distinct rows with a multiplicity `mult`.
+
+    Copies of an order row, of a payment and of a shipment are collapsed before the joins, so the joins see one
+    row per order and per distinct payment or shipment, however many copies the data holds.
+    """
+    o = orders.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_r"), *[F.any_value(c).alias(c) for c in _FLAG_ORDER_COLS])
+    p = payments.where(F.col("order_id").isNotNull()).groupBy(
+        "order_id", "payment_status", "amount_paid_gbp", "refund_amount_gbp").agg(F.count(F.lit(1)).alias("_cp"))
+    s = shipments.where(F.col("order_id").isNotNull()).groupBy(
+        "order_id", "shipped_date", "delivered_date").agg(F.count(F.lit(1)).alias("_cs"))
     joined = o.join(p, "order_id", "left").join(s, "order_id", "left")
     neg, seq = _ship_flags(F.col("order_date"))
+    mult = F.col("_r") * F.coalesce(F.col("_cp"), F.lit(1)) * F.coalesce(F.col("_cs"), F.lit(1))
     return joined.select(
-        "order_id", "customer_id", "order_date", "order_status", "channel_id", "order_total_gbp",
+        "order_id", *_FLAG_ORDER_COLS,
         "payment_status", "amount_paid_gbp", "refund_amount_gbp", "shipped_date", "delivered_date",
         flag(F.col("refund_amount_gbp") > F.col("amount_paid_gbp")).alias("refund_mismatch_flag"),
         neg.alias("negative_ship_lag_flag"),
@@ -83,9 +99,16 @@ def order_quality_flags(orders: DataFrame, payments: DataFrame, shipments: DataF
         flag(equals_ci("order_status", "Cancelled") & equals_ci("payment_status", "Paid")).alias(
             "cancelled_but_paid_flag"
         ),
+        mult.cast("bigint").alias("mult"),
     )
 
 
+def order_quality_flags(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Every order row with each of its payments and each of its shipments (or none) and four 0/1 flags."""
+    return replicate(order_quality_flags_weighted(orders, payments, shipments), "mult").select(
+        *ORDER_QUALITY_FLAGS_COLUMNS)
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Weighted order facts
 # ---------------------------------------------------------------------------------------------------------------

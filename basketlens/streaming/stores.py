@@ -157,7 +157,7 @@ class ManualReviewStore(BatchStore):
         o = _orders_of(self.raw("shop_orders")).join(touched, "order_id", "left_semi")
         pay = self.raw("payments").join(touched, "order_id", "left_semi")
         ship = self.raw("shipments").join(touched, "order_id", "left_semi")
-        fresh = manual_review_orders(views.order_quality_flags(o, pay, ship))
+        fresh = manual_review_orders(views.order_quality_flags_weighted(o, pay, ship))
         if previous is None:
             return fresh
         return previous.join(touched, "order_id", "left_anti").unionByName(fresh)
