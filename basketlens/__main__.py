@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="basketlens", description=__doc__.splitlines()[0])
     p.add_argument("report", nargs="?")
     p.add_argument("data_dir", nargs="?", help="folder with <table>.parquet for the ten retail tables")
-    p.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    p.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     p.add_argument("--master", help="Spark master, e.g. local[8]; default: from the environment")
     p.add_argument("--list", action="store_true", help="list the available reports")
     args = p.parse_args(argv)
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     df = getattr(jobs, args.report)(spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(50, truncate=False)
 

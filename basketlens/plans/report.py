@@ -19,7 +19,7 @@ from basketlens.sources.tables import Tables
 
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -80,7 +80,7 @@ def full_business_report(spark: SparkSession, t: Tables, out_dir: str | None = N
     results = []
     for name, build in report_builders(t, facts, enriched, survivors, flags).items():
         path = os.path.join(out, name)
-        build().write.mode("overwrite").parquet(path)
+        build().write.parquet(path)
         results.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
             .select(F.lit(name).alias("report_name"), "rows", F.lit(path).alias("path"))

@@ -30,9 +30,12 @@ CSV_NULL_MARKER = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header, keeping padding; NULL is an empty field, a blank string is ""."""
+    """Write a table as CSV with a header, keeping padding; NULL is an empty field, a blank string is "".
+
+    Refuses to write over an existing folder.
+    """
     (
-        df.write.mode("overwrite")
+        df.write
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

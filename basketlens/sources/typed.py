@@ -24,12 +24,15 @@ STATUSES = ("null_key", "duplicate_key", "too_long", "orphan_key", "accepted")
 def load_typed_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read the ten tables with their declared schemas, store each unchanged, and count the stored rows."""
+    """Read the ten tables with their declared schemas, store each unchanged, and count the stored rows.
+
+    `out_dir` must not hold the tables yet; without it a new folder under the shared storage root is used.
+    """
     out = out_dir or scratch_path(spark, "typed")
     counts = []
     for name in TABLE_NAMES:
         target = os.path.join(out, name)
-        load_table(spark, name, table_path(data_dir, name, fmt), fmt).write.mode("overwrite").parquet(target)
+        load_table(spark, name, table_path(data_dir, name, fmt), fmt).write.parquet(target)
         counts.append(
             spark.read.parquet(target).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_count")
@@ -88,11 +91,11 @@ def load_with_constraint_quarantine(spark: SparkSession, data_dir: str, out_dir:
         judged = _status(spark, name, rows, accepted)
         judged = judged.select(*raw.columns, "status").checkpoint(eager=True)
         target = os.path.join(out, "accepted", name)
-        judged.where(F.col("status") == "accepted").select(*raw.columns).write.mode("overwrite").parquet(target)
+        judged.where(F.col("status") == "accepted").select(*raw.columns).write.parquet(target)
         # One quarantine table for all ten, partitioned by table_name (the folder supplies that column).
         judged.where(F.col("status") != "accepted").select(
             "status", F.to_json(F.struct(*raw.columns)).alias("row_json")
-        ).write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"table_name={name}"))
+        ).write.parquet(os.path.join(out, "quarantine", f"table_name={name}"))
         accepted[name] = spark.read.parquet(target)
         counts.append(
             judged.groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -10,6 +10,7 @@ a batch store that recomputes only what each micro-batch can have changed.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from basketlens.plans.anomalies import SIGNATURE
 from basketlens.plans.quality import payment_exception_condition
 from basketlens.session import scratch_path
 from basketlens.sources.schemas import SCHEMAS
-from basketlens.streaming.stores import BATCH, BatchStore, ManualReviewStore, MonthlyKpiStore
+from basketlens.streaming.stores import ATTEMPT, BATCH, BatchStore, ManualReviewStore, MonthlyKpiStore
 
 KIND = "_table"
 ORDER_STREAM_TABLES = ("shop_orders", "payments", "shipments")
@@ -44,16 +45,23 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _latest_version(spark: SparkSession, path: str) -> DataFrame:
-    versions = spark.read.parquet(path)
-    last = versions.agg(F.max(BATCH)).first()[0]
-    return versions.where(F.col(BATCH) == last).drop(BATCH)
+    """The complete result of the newest micro-batch whose write finished (its marker was appended)."""
+    marks = spark.read.parquet(os.path.join(path, "_marks"))
+    batch, attempt = marks.orderBy(F.desc(BATCH), ATTEMPT).first()
+    return spark.read.parquet(os.path.join(path, f"{BATCH}={batch}", f"{ATTEMPT}={attempt}"))
 
 
 def _complete_result_sink(path: str):
-    """foreachBatch sink that stores each complete result under its batch id (replays overwrite the same folder)."""
+    """foreachBatch sink storing each micro-batch's complete result in a new folder, then appending a marker.
+
+    A replayed micro-batch writes a second, identical copy under a new attempt id; nothing is overwritten.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(os.path.join(path, f"{BATCH}={batch_id}", f"{ATTEMPT}={attempt}"))
+        batch.sparkSession.createDataFrame([(batch_id, attempt)], f"{BATCH} bigint, {ATTEMPT} string").write.mode(
+            "append").parquet(os.path.join(path, "_marks"))
 
     return write
 

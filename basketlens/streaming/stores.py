@@ -1,15 +1,17 @@
 """Stored tables kept current batch by batch, with restart safety.
 
-Rows arrive in numbered batches (a streaming micro-batch id, or a batch number chosen by a loader). Each batch is
-appended to stored raw tables under a partition named for the batch, so replaying a batch overwrites exactly
-what it wrote before. A derived table is recomputed only where the batch can have changed it and written as a
-new version; a commit marker written last says the batch is complete, and committed batches are skipped.
-Everything lives under one root folder on shared storage.
+Rows arrive in numbered batches (a streaming micro-batch id, or a batch number chosen by a loader). Every attempt
+at a batch appends its raw rows under its own (batch, attempt) partition and writes the recomputed derived table
+as a new version; a commit marker naming the batch and attempt is appended last. Readers only see committed
+attempts (and the attempt in progress), so an attempt cut short by a failure is simply never read, and a
+committed batch is skipped when it is offered again. Nothing is overwritten or deleted. Everything lives under
+one root folder on shared storage.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from basketlens.plans.anomalies import manual_review_orders
 from basketlens.sources.schemas import SCHEMAS
 
 BATCH = "batch"
+ATTEMPT = "attempt"
 ORDER_MONTH = "order_month"
 
 
@@ -40,60 +43,69 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._attempt: str | None = None
 
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def committed(self) -> set[int]:
+    def commits(self) -> dict[int, str]:
+        """Committed batch id -> attempt id (one row per committed batch, a list bounded by the batch count)."""
         marks = _read_or_none(self.spark, self._path("commits"))
         if marks is None:
-            return set()
-        return {r[0] for r in marks.select(BATCH).distinct().collect()}
+            return {}
+        return {r[0]: r[1] for r in marks.select(BATCH, ATTEMPT).collect()}
+
+    def committed(self) -> set[int]:
+        return set(self.commits())
+
+    def _live_attempts(self) -> list[str]:
+        live = list(self.commits().values())
+        if self._attempt:
+            live.append(self._attempt)
+        return live
 
     def _append_raw(self, table: str, df: DataFrame, batch_id: int, by_month: bool = False) -> None:
         cols = [F.col(f.name) for f in SCHEMAS[table].fields]
-        out = df.select(*cols, F.lit(batch_id).cast("bigint").alias(BATCH))
-        parts = [BATCH]
+        out = df.select(*cols, F.lit(batch_id).cast("bigint").alias(BATCH), F.lit(self._attempt).alias(ATTEMPT))
+        parts = [BATCH, ATTEMPT]
         if by_month:
             out = out.withColumn(ORDER_MONTH, month_str("order_date"))
-            parts = [ORDER_MONTH, BATCH]
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
-            .parquet(self._path("raw", table))
-        )
+            parts = [ORDER_MONTH, BATCH, ATTEMPT]
+        out.write.mode("append").partitionBy(*parts).parquet(self._path("raw", table))
 
     def raw(self, table: str) -> DataFrame:
+        """All rows of committed attempts and of the attempt in progress."""
         df = _read_or_none(self.spark, self._path("raw", table))
         if df is None:
             return self.spark.createDataFrame([], SCHEMAS[table])
-        return df
-
-    def _write_version(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(self.derived_name, f"{BATCH}={batch_id}"))
+        return df.where(F.col(ATTEMPT).isin(self._live_attempts()))
 
-    def _commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], f"{BATCH} bigint").write.mode("overwrite").parquet(
-            self._path("commits", f"{BATCH}={batch_id}")
-        )
+    def _version_path(self, batch_id: int, attempt: str) -> str:
+        return self._path(self.derived_name, f"{BATCH}={batch_id}", f"{ATTEMPT}={attempt}")
 
     def current(self) -> DataFrame | None:
-        done = self.committed()
+        done = self.commits()
         if not done:
             return None
-        return self.spark.read.parquet(self._path(self.derived_name, f"{BATCH}={max(done)}"))
+        last = max(done)
+        return self.spark.read.parquet(self._version_path(last, done[last]))
 
     def apply(self, batch_id: int, orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> bool:
         """Process one batch; returns False when the batch was already committed."""
         if batch_id in self.committed():
             return False
-        self._append_raw("shop_orders", orders, batch_id, by_month=True)
-        self._append_raw("payments", payments, batch_id)
-        self._append_raw("shipments", shipments, batch_id)
         previous = self.current()
-        self._write_version(self._recompute(batch_id, orders, payments, shipments, previous), batch_id)
-        self._commit(batch_id)
+        self._attempt = uuid.uuid4().hex
+        try:
+            self._append_raw("shop_orders", orders, batch_id, by_month=True)
+            self._append_raw("payments", payments, batch_id)
+            self._append_raw("shipments", shipments, batch_id)
+            derived = self._recompute(batch_id, orders, payments, shipments, previous)
+            derived.write.parquet(self._version_path(batch_id, self._attempt))
+            self.spark.createDataFrame([(batch_id, self._attempt)], f"{BATCH} bigint, {ATTEMPT} string").write.mode(
+                "append").parquet(self._path("commits"))
+        finally:
+            self._attempt = None
         return True
 
     def _recompute(self, batch_id, orders, payments, shipments, previous):

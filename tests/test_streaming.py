@@ -28,7 +28,7 @@ def _feed(src, folder, parts):
     """Write the given slices as files; payments are written first so some arrive before their orders."""
     for name in ("payments", "shipments", "shop_orders"):
         for i in parts:
-            src[name][i].coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name, f"part-{i:02d}"))
+            src[name][i].coalesce(1).write.parquet(os.path.join(folder, name, f"part-{i:02d}"))
 
 
 def _stream_dirs(folder):
@@ -83,3 +83,21 @@ def test_incremental_merge_is_idempotent_and_resumable(spark, data_root):
     assert _rows(final) == _rows(want)
     again = streams.monthly_kpis_incremental_merge(spark, batches, root)
     assert _rows(again) == _rows(want)
+
+
+def test_interrupted_attempt_is_never_read(spark, data_root):
+    from basketlens.streaming.stores import MonthlyKpiStore
+    t = load_tables(spark, os.path.join(data_root, "odd"))
+    parts = {name: _slices(t.get(name), 3) for name in TABLES}
+    batches = [{name: parts[name][i] for name in TABLES} for i in range(3)]
+    root = tempfile.mkdtemp(prefix="basketlens-merge-crash-")
+    streams.monthly_kpis_incremental_merge(spark, batches[:1], root)
+    # A second batch whose raw rows were written before a failure, with no commit marker.
+    store = MonthlyKpiStore(spark, root)
+    store._attempt = "interrupted"
+    for name in TABLES:
+        store._append_raw(name, batches[1][name], 1, by_month=(name == "shop_orders"))
+    store._attempt = None
+    final = streams.monthly_kpis_incremental_merge(spark, batches, root)
+    want = views.monthly_kpis(views.order_facts(t.shop_orders, t.payments, t.shipments))
+    assert _rows(final) == _rows(want)
