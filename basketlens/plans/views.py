@@ -179,13 +179,13 @@ def order_facts(orders: DataFrame, payments: DataFrame, shipments: DataFrame) ->
     per_payment_sum = F.when(total.isNull(), F.when(failed > 0, F.lit(0))).otherwise(
         total * (p1 - failed) - refund_nf
     )
-    v3_rows = r * p1 * s1
+    flag_rows = r * p1 * s1
     return j.select(
         "order_id", "customer_id", "order_date", "channel_id", "order_total_gbp", "order_status", "ship_region",
         "ship_city", r.alias("r"), p1.alias("p1"), s1.alias("s1"), failed.alias("p_failed"),
         ok_b.alias("p_ok"), ok_c.alias("s_ok"),
-        (r * p1 * v3_rows).alias("weight"),
-        (r * v3_rows * per_payment_sum).alias("net_sum"),
+        (r * p1 * flag_rows).alias("weight"),
+        (r * flag_rows * per_payment_sum).alias("net_sum"),
         (r * p1 * r * (p1 * s1 - ok_b * ok_c)).alias("review_rows"),
     )
 
