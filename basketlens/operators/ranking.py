@@ -96,3 +96,70 @@ def value_at_position(values: DataFrame, value_col: str, position: DataFrame, po
         .where((start <= pos) & (pos < start + F.col("_n")))
         .select(value_col)
     )
+
+
+def grouped_running_sum(
+    df: DataFrame, group: list[str], order: list[Column], weight: str, lag_of: str, out_before: str = "rows_before",
+    out_previous: str = "previous_value",
+) -> DataFrame:
+    """Per row: the sum of `weight` over earlier rows of its group, and `lag_of` from the preceding row of the group.
+
+    Groups (NULL keys form one group) are ordered by `order`. The rows are range-partitioned on (group, order), so
+    a group holding most of the data is spread over many partitions; sums and lags are taken inside each
+    (partition, group) piece, and each partition's first group receives the carry from earlier partitions. The
+    carries come from one summary row per partition, so no task ever holds more than one range partition.
+    """
+    spark = df.sparkSession
+    keys = [F.col(g).asc_nulls_first() for g in group] + order
+    tagged = _sorted_and_tagged(df, keys)
+    piece = Window.partitionBy(_PID, *group).orderBy(_POS)
+    local = tagged.select(
+        "*",
+        F.coalesce(F.sum(weight).over(piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_lb"),
+        F.lag(lag_of).over(piece).alias("_lp"),
+        F.row_number().over(piece).alias("_ln"),
+    )
+    gkey = F.struct(*[F.col(g) for g in group])
+    pieces = tagged.groupBy(_PID, *group).agg(
+        F.sum(weight).alias("_w"), F.min(_POS).alias("_first_pos"), F.max(_POS).alias("_last_pos"),
+        F.max_by(F.col(lag_of), F.col(_POS)).alias("_last_value"),
+    )
+    per_partition = pieces.groupBy(_PID).agg(
+        F.min_by(gkey, F.col("_first_pos")).alias("_first_group"),
+        F.max_by(F.struct(gkey.alias("g"), F.col("_w").alias("w"), F.col("_last_value").alias("v")),
+                 F.col("_last_pos")).alias("_last"),
+        F.count(F.lit(1)).alias("_groups"),
+    ).collect()
+    # One summary row per partition: walk them in order and carry the open group across boundaries.
+    carries = []
+    open_group, open_weight, open_value, seen = None, 0, None, False
+    for row in sorted(per_partition, key=lambda r: r[_PID]):
+        first = tuple(row["_first_group"])
+        continues = seen and first == open_group
+        carries.append((row[_PID], list(first), open_weight if continues else 0,
+                        open_value if continues else None, continues))
+        last_group = tuple(row["_last"]["g"])
+        if row["_groups"] == 1 and continues:
+            open_weight += row["_last"]["w"]
+        else:
+            open_weight = row["_last"]["w"]
+        open_group, open_value, seen = last_group, row["_last"]["v"], True
+    lag_type = df.schema[lag_of].dataType.simpleString()
+    group_types = ", ".join(f"{g} {df.schema[g].dataType.simpleString()}" for g in group)
+    carry_df = spark.createDataFrame(
+        [(p, tuple(g), w, v, c) for p, g, w, v, c in carries],
+        f"{_PID} int, _cg struct<{group_types}>, _cw bigint, _cv {lag_type}, _cont boolean",
+    )
+    j = local.join(F.broadcast(carry_df), _PID)
+    same = F.col("_cont") & reduce_and([F.col(g).eqNullSafe(F.col(f"_cg.{g}")) for g in group])
+    before = F.col("_lb") + F.when(same, F.col("_cw")).otherwise(F.lit(0))
+    previous = F.when(F.col("_ln") > 1, F.col("_lp")).when(same, F.col("_cv"))
+    return j.select(*[F.col(c) for c in df.columns], before.cast("bigint").alias(out_before),
+                    previous.alias(out_previous))
+
+
+def reduce_and(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out

@@ -22,6 +22,7 @@ from basketlens.functions.exprs import (
     norm_text,
     round_money,
 )
+from basketlens.operators.ranking import grouped_running_sum
 from basketlens.operators.replicate import replicate
 
 # Known raw category spellings (lower-cased, trimmed) and the standard display name each one maps to.
@@ -283,37 +284,15 @@ def order_items_enriched(order_items: DataFrame, products: DataFrame, categories
 
 
 def _sequence_starts(facts: DataFrame) -> DataFrame:
-    """Per order: rows of the same customer that come before it in (order_date, order_id) order.
+    """Per order: rows of the same customer that come before it in (order_date, order_id) order, and the date of
+    the customer's preceding order.
 
-    Computed in two levels so that no window holds a whole customer: first over the customer's distinct order
-    dates (bounded by the calendar), then over the orders of one customer-day.
+    Uses the distributed grouped running sum, so a customer with a large share of all orders is still split
+    over many tasks.
     """
-    cust, date = F.col("customer_id"), F.col("order_date")
-    per_day = facts.groupBy("customer_id", "order_date").agg(F.sum("weight").alias("day_weight"))
-    w_days = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_first())
-    days = per_day.select(
-        F.col("customer_id").alias("_c"),
-        F.col("order_date").alias("_d"),
-        F.coalesce(
-            F.sum("day_weight").over(w_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("rows_before_day"),
-        F.lag("order_date").over(w_days).alias("previous_day"),
-    )
-    w_in_day = Window.partitionBy("customer_id", "order_date").orderBy("order_id")
-    in_day = facts.select(
-        "*",
-        F.coalesce(F.sum("weight").over(w_in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "rows_before_in_day"
-        ),
-        F.row_number().over(w_in_day).alias("_nth_in_day"),
-    )
-    joined = in_day.join(days, cust.eqNullSafe(F.col("_c")) & date.eqNullSafe(F.col("_d")), "inner")
-    return joined.select(
-        *[F.col(c) for c in facts.columns],
-        (F.col("rows_before_day") + F.col("rows_before_in_day")).alias("rows_before"),
-        F.when(F.col("_nth_in_day") > 1, F.col("order_date")).otherwise(F.col("previous_day")).alias(
-            "previous_order_date"
-        ),
+    return grouped_running_sum(
+        facts, ["customer_id"], [F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first()],
+        weight="weight", lag_of="order_date", out_before="rows_before", out_previous="previous_order_date",
     )
 
 

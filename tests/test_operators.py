@@ -48,3 +48,21 @@ def test_replicate_repeats_rows_and_indexes_copies(spark):
     assert counts == {2: 1, 3: CHUNK * 2 + 5}
     idx = sorted(r.i for r in out.where("k = 3").collect())
     assert idx == list(range(CHUNK * 2 + 5))
+
+
+def test_grouped_running_sum_matches_a_per_group_window(spark):
+    from basketlens.operators.ranking import grouped_running_sum
+    rng = random.Random(5)
+    rows = []
+    for i in range(4000):
+        # One group holds most rows, so it spans several range partitions; NULL is a group too.
+        g = rng.choice([1] * 12 + [2, 3, None])
+        rows.append((g, rng.randint(0, 40), i, rng.randint(1, 3)))
+    df = spark.createDataFrame(rows, "g bigint, d int, id bigint, w bigint")
+    order = [F.col("d").asc_nulls_first(), F.col("id")]
+    got = {r.id: (r.rows_before, r.previous_value)
+           for r in grouped_running_sum(df, ["g"], order, "w", "d").collect()}
+    win = Window.partitionBy("g").orderBy(*order)
+    ref = df.select("id", F.coalesce(F.sum("w").over(win.rowsBetween(Window.unboundedPreceding, -1)),
+                                      F.lit(0)).alias("b"), F.lag("d").over(win).alias("p"))
+    assert got == {r.id: (r.b, r.p) for r in ref.collect()}
