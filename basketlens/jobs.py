@@ -254,6 +254,11 @@ def carrier_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.carrier_delivery_kpis(t.shipments, t.shop_orders)
 
 
+def carrier_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return operations.carrier_month_kpis(t.shipments, t.shop_orders)
+
+
 def rating_by_shipping_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return operations.rating_by_shipping_delay(t.reviews, t.shipments, t.shop_orders)

@@ -77,6 +77,18 @@ def carrier_delivery_kpis(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def carrier_month_kpis(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    """The shipping speed KPIs per carrier (as in carrier_delivery_kpis) and 'yyyy-MM' order month, for trends."""
+    pairs = _shipment_pairs(shipments, orders)
+    carrier = norm_text("carrier")
+    return (
+        pairs.groupBy(F.when(carrier != "", carrier).alias("carrier"),
+                      F.date_format("order_date", "yyyy-MM").alias("order_month"))
+        .agg(F.count_distinct("shipment_id").cast("bigint").alias("shipments"), *_speed_aggregates())
+        .orderBy(F.col("carrier").asc_nulls_first(), F.col("order_month").asc_nulls_first())
+    )
+
+
 def ship_lag_bucket(lag: Column) -> Column:
     out: Column = F.lit(SHIP_LAG_BUCKETS[-1][0])
     for label, upper in reversed(SHIP_LAG_BUCKETS[:-1]):

@@ -30,6 +30,16 @@ SELECT CASE WHEN lower(trim(carrier)) = '' THEN NULL ELSE lower(trim(carrier)) E
 FROM p GROUP BY 1 ORDER BY shipments DESC
 """
 
+CARRIER_MONTH_KPIS_SQL = f"""
+WITH p AS (SELECT s.shipment_id, s.carrier, o.order_date, datediff('day', o.order_date, s.shipped_date) AS lag,
+                  datediff('day', s.shipped_date, s.delivered_date) AS transit
+           FROM shipments s JOIN shop_orders o ON o.order_id = s.order_id)
+SELECT CASE WHEN lower(trim(carrier)) = '' THEN NULL ELSE lower(trim(carrier)) END AS carrier,
+       strftime(order_date, '%Y-%m') AS order_month,
+       CAST(count(DISTINCT shipment_id) AS BIGINT) AS shipments, {_SPEED}
+FROM p GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
 RATING_BY_SHIPPING_DELAY_SQL = f"""
 WITH b AS (
   SELECT r.rating,
