@@ -9,6 +9,7 @@ earlier partitions, a table with one row per partition that is safe to broadcast
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +26,19 @@ def _partitions(df: DataFrame) -> int:
 
 def _sorted_and_tagged(df: DataFrame, order: list[Column]) -> DataFrame:
     storage_root(df.sparkSession)
-    tagged = (
-        df.repartitionByRange(_partitions(df), *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id())
-    )
-    return tagged.checkpoint(eager=True)
+    # Range partitioning samples its input in one job and shuffles it in the next; keep the input between the two
+    # so the plan that produces it runs once.
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = (
+            src.repartitionByRange(_partitions(df), *order)
+            .sortWithinPartitions(*order)
+            .withColumn(_PID, F.spark_partition_id())
+            .withColumn(_POS, F.monotonically_increasing_id())
+        )
+        return tagged.checkpoint(eager=True)
+    finally:
+        src.unpersist()
 
 
 def _partition_offsets(tagged: DataFrame, weight: Column | None = None) -> DataFrame:

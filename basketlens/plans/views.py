@@ -24,6 +24,7 @@ from basketlens.functions.exprs import (
 )
 from basketlens.operators.ranking import grouped_running_sum
 from basketlens.operators.replicate import replicate
+from basketlens.session import storage_root
 
 # Known raw category spellings (lower-cased, trimmed) and the standard display name each one maps to.
 DEFAULT_CATEGORY_ALIASES: Mapping[str, str] = {
@@ -298,7 +299,9 @@ def _sequence_starts(facts: DataFrame) -> DataFrame:
 
 def order_customer_sequence(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
     """orders_clean rows numbered 1..n within each customer by order_date, then order_id (NULLs first)."""
-    weighted = orders_clean_weighted(orders, payments, shipments)
+    # Both the per-order weights and the numbered rows come from the weighted rows: store them once.
+    storage_root(orders.sparkSession)
+    weighted = orders_clean_weighted(orders, payments, shipments).checkpoint(eager=True)
     per_order = weighted.groupBy(
         F.col("order_id"), F.col("customer_id_clean").alias("customer_id"), "order_date"
     ).agg(F.sum("mult").alias("weight"))
