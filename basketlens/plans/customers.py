@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.exprs import avg2, month_str, norm_text, ratio, round_money
 from basketlens.operators.ranking import with_ntile
 from basketlens.operators.replicate import replicate
-from basketlens.plans.views import _sequence_starts
+from basketlens.plans.views import sequence_starts
 
 # RFM recency is measured in days up to this date.
 RFM_AS_OF = dt.date(2025, 12, 31)
@@ -110,7 +110,7 @@ def purchase_cadence(weighted_per_order: DataFrame) -> DataFrame:
     order follows the customer's previous order; its other rows are copies that follow a row of the same order,
     so their gap is 0.
     """
-    starts = _sequence_starts(weighted_per_order)
+    starts = sequence_starts(weighted_per_order)
     first = starts.select(
         "customer_id", "order_id", "order_date", "previous_order_date", F.lit(1).cast("bigint").alias("_n")
     )

@@ -284,7 +284,7 @@ def order_items_enriched(order_items: DataFrame, products: DataFrame, categories
 # ---------------------------------------------------------------------------------------------------------------
 
 
-def _sequence_starts(facts: DataFrame) -> DataFrame:
+def sequence_starts(facts: DataFrame) -> DataFrame:
     """Per order: rows of the same customer that come before it in (order_date, order_id) order, and the date of
     the customer's preceding order.
 
@@ -305,7 +305,7 @@ def order_customer_sequence(orders: DataFrame, payments: DataFrame, shipments: D
     per_order = weighted.groupBy(
         F.col("order_id"), F.col("customer_id_clean").alias("customer_id"), "order_date"
     ).agg(F.sum("mult").alias("weight"))
-    starts = _sequence_starts(per_order).select(
+    starts = sequence_starts(per_order).select(
         "order_id", F.col("rows_before").alias("_before")
     )
     w_order = Window.partitionBy("order_id").orderBy(
