@@ -35,3 +35,11 @@ def make_tables(spark, **rows):
         data = [tuple(r.get(f.name) for f in schema.fields) for r in rows.get(name, [])]
         frames[name] = spark.createDataFrame(data, schema)
     return Tables(**frames)
+
+
+def odd_folder(data_root):
+    """The small copy of the tables with NULLs, repeated rows and repeated keys; skip when it is not there."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale-factor folders")
+    return path

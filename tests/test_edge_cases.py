@@ -6,7 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from basketlens.plans import anomalies, customers, quality, sales, views
-from conftest import make_tables
+from conftest import make_tables, odd_folder
 
 
 def _d(s):
@@ -155,7 +155,7 @@ def test_missing_emails_collapse_to_one_survivor_each(spark):
 def test_sequence_numbers_are_a_permutation_per_customer(spark, data_root):
     import os
     from basketlens.sources.tables import load_tables
-    folder = os.path.join(data_root, "odd")
+    folder = odd_folder(data_root)
     t = load_tables(spark, folder)
     seq = views.order_customer_sequence(t.shop_orders, t.payments, t.shipments)
     per = seq.groupBy("customer_id_clean").agg(
@@ -175,7 +175,7 @@ def test_sequence_numbers_are_a_permutation_per_customer(spark, data_root):
 def test_percentile_candidates_fall_back_when_the_band_misses(spark, data_root):
     import os
     from basketlens.sources.tables import load_tables
-    o = load_tables(spark, os.path.join(data_root, "odd")).shop_orders
+    o = load_tables(spark, odd_folder(data_root)).shop_orders
     def rows(df):
         return sorted((tuple(r) for r in df.collect()), key=repr)
     assert rows(anomalies.orders_above_percentile(o, accuracy=1)) == rows(anomalies.orders_above_percentile(o))

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from basketlens import jobs
 from basketlens.plans import customers, sales, views
 from basketlens.sources.tables import load_tables
+from conftest import odd_folder
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_root):
+    if request.param == "odd":
+        return odd_folder(data_root)
     return os.path.join(data_root, request.param)
 
 
@@ -64,7 +67,7 @@ def test_customer_scores_roll_up_to_segments(spark, folder):
 @pytest.mark.parametrize("name", ["monthly_kpis", "customer_rfm_scores", "top_bucket_orders", "purchase_cadence",
                                   "order_anomaly_report", "return_reasons_ranked"])
 def test_results_do_not_depend_on_partition_count(spark, data_root, name):
-    folder = os.path.join(data_root, "odd")
+    folder = odd_folder(data_root)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")

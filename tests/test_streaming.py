@@ -9,6 +9,7 @@ from basketlens.operators.ranking import global_row_number
 from basketlens.plans import anomalies, quality, sales, views
 from basketlens.sources.tables import load_tables
 from basketlens.streaming import queries as streams
+from conftest import odd_folder
 
 TABLES = ("shop_orders", "payments", "shipments")
 
@@ -36,7 +37,7 @@ def _stream_dirs(folder):
 
 
 def test_streams_survive_restart_and_late_rows(spark, data_root):
-    t = load_tables(spark, os.path.join(data_root, "odd"))
+    t = load_tables(spark, odd_folder(data_root))
     src = {name: _slices(t.get(name), 4) for name in TABLES}
     folder = tempfile.mkdtemp(prefix="basketlens-stream-in-")
     root = tempfile.mkdtemp(prefix="basketlens-stream-state-")
@@ -62,7 +63,7 @@ def test_streams_survive_restart_and_late_rows(spark, data_root):
 
 
 def test_signature_stream_matches_batch(spark, data_root):
-    t = load_tables(spark, os.path.join(data_root, "odd"))
+    t = load_tables(spark, odd_folder(data_root))
     folder = tempfile.mkdtemp(prefix="basketlens-sig-in-")
     for i, part in enumerate(_slices(t.shop_orders, 3)):
         part.coalesce(1).write.parquet(os.path.join(folder, f"part-{i}"))
@@ -72,7 +73,7 @@ def test_signature_stream_matches_batch(spark, data_root):
 
 
 def test_incremental_merge_is_idempotent_and_resumable(spark, data_root):
-    t = load_tables(spark, os.path.join(data_root, "odd"))
+    t = load_tables(spark, odd_folder(data_root))
     parts = {name: _slices(t.get(name), 4) for name in TABLES}
     batches = [{name: parts[name][i] for name in TABLES} for i in range(4)]
     root = tempfile.mkdtemp(prefix="basketlens-merge-")
@@ -87,7 +88,7 @@ def test_incremental_merge_is_idempotent_and_resumable(spark, data_root):
 
 def test_interrupted_attempt_is_never_read(spark, data_root):
     from basketlens.streaming.stores import MonthlyKpiStore
-    t = load_tables(spark, os.path.join(data_root, "odd"))
+    t = load_tables(spark, odd_folder(data_root))
     parts = {name: _slices(t.get(name), 3) for name in TABLES}
     batches = [{name: parts[name][i] for name in TABLES} for i in range(3)]
     root = tempfile.mkdtemp(prefix="basketlens-merge-crash-")
