@@ -10,10 +10,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlens.functions.exprs import equals_ci, missing_count, norm_text
 from basketlens.operators.replicate import replicate
-from basketlens.sources.schemas import FOREIGN_KEYS, TABLE_NAMES, primary_key, string_columns, text_limit
+from basketlens.sources.schemas import FOREIGN_KEYS, SCHEMAS, TABLE_NAMES, primary_key, string_columns, text_limit
 from basketlens.sources.tables import Tables
 
 
@@ -92,6 +93,34 @@ def type_violations(tables: Tables) -> DataFrame:
     return _union(frames)
 
 
+def staged_type_violations(staged: dict[str, DataFrame]) -> DataFrame:
+    """On all-text staged tables: per (table, column, check), values too long for their width or not castable.
+
+    `check` is 'too_long' for text columns and 'not_castable' for the others (a non-NULL value that does not
+    convert to the declared type). One aggregate pass per table; only non-zero counts are returned.
+    """
+    frames = []
+    for name, df in staged.items():
+        checks = []
+        for f in SCHEMAS[name].fields:
+            if isinstance(f.dataType, T.StringType):
+                checks.append((f.name, "too_long", too_long(name, f.name)))
+            else:
+                bad = F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()
+                checks.append((f.name, "not_castable", bad))
+        counts = df.agg(*[F.count(F.when(c, 1)).cast("bigint").alias(f"{col}__{kind}") for col, kind, c in checks])
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(col).alias("column_name"), F.lit(kind).alias("check"),
+                     F.col(f"{col}__{kind}").alias("violations"))
+            for col, kind, _ in checks
+        ])).alias("_p")
+        frames.append(
+            counts.select(pairs).select(F.lit(name).alias("table_name"), "_p.column_name", "_p.check",
+                                        "_p.violations").where(F.col("violations") > 0)
+        )
+    return _union(frames)
+
+
 def duplicate_customer_emails(customers: DataFrame) -> DataFrame:
     """Normalised emails held by more than one account (NULL and blank each form one group)."""
     return (

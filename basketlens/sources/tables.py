@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlens.sources.schemas import SCHEMAS, TABLE_NAMES
 
@@ -73,6 +74,22 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     return _conform(spark.read.format(fmt).load(path), name)
 
 
+def load_staged_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read a table's CSV with every declared column as text, to audit values before they are typed."""
+    staged = T.StructType([T.StructField(f.name, T.StringType(), True) for f in SCHEMAS[name].fields])
+    return (
+        spark.read.schema(staged)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", CSV_NULL_MARKER)
+        .option("emptyValue", "")
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv(path)
+    )
+
+
 @dataclass(frozen=True)
 class Tables:
     """The ten retail tables as typed DataFrames."""

@@ -79,3 +79,21 @@ def test_published_views_read_back(spark, data_root):
     total = spark.sql("SELECT sum(gross_revenue_gbp) AS g FROM vw_monthly_kpis").first().g
     assert total == spark.table("vw_orders_clean").agg(F.sum("order_total_gbp")).first()[0]
     assert D(total) > 0 and isinstance(dt.date.today(), dt.date)
+
+
+def test_staged_audit_finds_uncastable_and_too_long_values(spark):
+    from basketlens.plans.quality import staged_type_violations
+    from basketlens.sources.tables import load_staged_csv
+    folder = tempfile.mkdtemp(prefix="basketlens-staged-")
+    path = os.path.join(folder, "customers.csv")
+    # Made-up rows for the test: a bad date, a bad key and an over-long country.
+    with open(path, "w") as fh:
+        fh.write("customer_id,first_name,last_name,email,signup_date,city,region,country,acquisition_channel_id,"
+                 "customer_type,is_duplicate_seed\n")
+        fh.write("1,Ann,Lee,a@x.com,2024-02-30,York,North,UK,1,Retail,0\n")
+        fh.write("x2,Bo,Ng,b@x.com,2024-01-01,York,North," + "U" * 51 + ",1,Retail,0\n")
+        fh.write("3,Cy,Ho,c@x.com,2024-01-02,,North,UK,,Retail,\n")
+    staged = {"customers": load_staged_csv(spark, "customers", path)}
+    got = {(r.column_name, r.check): r.violations for r in staged_type_violations(staged).collect()}
+    assert got == {("signup_date", "not_castable"): 1, ("customer_id", "not_castable"): 1,
+                   ("country", "too_long"): 1}
