@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.exprs import avg2, month_str, norm_text, ratio, round_money
+from basketlens.functions.exprs import avg2, norm_text, ratio, round_money
 from basketlens.operators.ranking import with_ntile
 from basketlens.operators.replicate import replicate
 from basketlens.plans.views import sequence_starts

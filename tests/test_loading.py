@@ -1,6 +1,5 @@
 """Typed loading, constraint quarantine, view publishing and the CSV round trip."""
 
-import datetime as dt
 import os
 import tempfile
 from decimal import Decimal as D
@@ -78,7 +77,7 @@ def test_published_views_read_back(spark, data_root):
     assert spark.table("vw_orders_clean").count() == spark.sql("SELECT * FROM vw_order_customer_sequence").count()
     total = spark.sql("SELECT sum(gross_revenue_gbp) AS g FROM vw_monthly_kpis").first().g
     assert total == spark.table("vw_orders_clean").agg(F.sum("order_total_gbp")).first()[0]
-    assert D(total) > 0 and isinstance(dt.date.today(), dt.date)
+    assert D(total) > 0
 
 
 def test_staged_audit_finds_uncastable_and_too_long_values(spark):
