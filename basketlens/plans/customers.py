@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.exprs import avg2, norm_text, ratio, round_money
 from basketlens.operators.ranking import with_ntile
 from basketlens.operators.replicate import replicate
-from basketlens.plans.views import sequence_starts
+from basketlens.plans.views import sequence_starts, surviving_account_map
 
 # RFM recency is measured in days up to this date.
 RFM_AS_OF = dt.date(2025, 12, 31)
@@ -257,16 +257,12 @@ def customer_duplicate_merge(orders: DataFrame, customers: DataFrame, survivors:
 
     Guest orders (NULL customer) can never match and skip the join, so they do not pile up in one partition.
     """
-    emails = customers.select("customer_id", norm_text("email").alias("_email")).where(
-        F.col("_email").isNotNull() & (F.col("_email") != "")
-    )
-    winners = survivors.select(F.col("email_norm").alias("_email"), F.col("customer_id").alias("_survivor"))
-    mapping = emails.join(winners, "_email", "inner").select("customer_id", "_survivor")
+    mapping = surviving_account_map(customers, survivors)
     o = orders.select("order_id", "customer_id")
     guests = o.where(F.col("customer_id").isNull()).select(
         "order_id", "customer_id", F.col("customer_id").alias("merged_customer_id")
     )
     known = o.where(F.col("customer_id").isNotNull()).join(mapping, "customer_id", "left").select(
-        "order_id", "customer_id", F.coalesce(F.col("_survivor"), F.col("customer_id")).alias("merged_customer_id")
+        "order_id", "customer_id", F.coalesce(F.col("survivor_id"), F.col("customer_id")).alias("merged_customer_id")
     )
     return known.unionByName(guests)

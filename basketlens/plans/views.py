@@ -63,6 +63,29 @@ def customers_dedup(customers: DataFrame) -> DataFrame:
     )
 
 
+def surviving_account_map(customers: DataFrame, survivors: DataFrame | None = None) -> DataFrame:
+    """customer_id -> survivor customer_id, for accounts whose normalised email is neither NULL nor blank."""
+    survivors = customers_dedup(customers) if survivors is None else survivors
+    emails = customers.select("customer_id", norm_text("email").alias("_email")).where(
+        F.col("_email").isNotNull() & (F.col("_email") != "")
+    )
+    winners = survivors.select(F.col("email_norm").alias("_email"), F.col("customer_id").alias("survivor_id"))
+    return emails.join(winners, "_email", "inner").select("customer_id", "survivor_id")
+
+
+def merge_duplicate_accounts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with customer_id replaced by the surviving account of its normalised email (others unchanged).
+
+    Guest orders (NULL customer) skip the join, so they do not pile up in one partition.
+    """
+    mapping = surviving_account_map(customers)
+    guests = orders.where(F.col("customer_id").isNull())
+    known = orders.where(F.col("customer_id").isNotNull()).join(mapping, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce(F.col("survivor_id"), F.col("customer_id"))
+    ).drop("survivor_id")
+    return known.select(*orders.columns).unionByName(guests)
+
+
 def _ship_flags(order_date: Column) -> tuple[Column, Column]:
     neg = flag(F.col("shipped_date") < order_date)
     seq = flag(F.col("delivered_date") < F.col("shipped_date"))
@@ -156,9 +179,13 @@ def _shipment_counts(shipments: DataFrame, order_dates: DataFrame) -> DataFrame:
     )
 
 
-def order_facts(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
+def order_facts(orders: DataFrame, payments: DataFrame, shipments: DataFrame,
+                customers: DataFrame | None = None, merge_duplicates: bool = False) -> DataFrame:
     """One row per order_id with the exact totals over its orders_clean rows.
 
+    With `merge_duplicates=True` (and `customers`), each order is credited to the surviving account of its
+    customer's normalised email, so duplicate accounts count as one customer in every report built on it.
+
     Columns: order_id, customer_id, order_date, channel_id, order_total_gbp, order_status, ship_region, plus
       r          copies of the order row
       p1, s1     payments and shipments, counting "none" as one
@@ -166,6 +193,8 @@ def order_facts(orders: DataFrame, payments: DataFrame, shipments: DataFrame) ->
       net_sum    sum of net_revenue_gbp over those rows (NULL when every row's net revenue is NULL)
       review_rows rows whose needs_review_flag is 1
     """
+    if merge_duplicates:
+        orders = merge_duplicate_accounts(orders, customers)
     o = _orders_by_id(orders, _ORDER_COLS)
     pc = _payment_counts(payments)
     sc = _shipment_counts(shipments, o)
@@ -192,14 +221,18 @@ def order_facts(orders: DataFrame, payments: DataFrame, shipments: DataFrame) ->
     )
 
 
-def orders_clean_weighted(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
+def orders_clean_weighted(orders: DataFrame, payments: DataFrame, shipments: DataFrame,
+                          customers: DataFrame | None = None, merge_duplicates: bool = False) -> DataFrame:
     """orders_clean as distinct rows with a multiplicity `mult`; expanding it gives orders_clean exactly.
 
     A row of orders_clean is (order row, payment row, flags row). Its content depends on the order, on the
     payment's status and amounts, and on whether the flags row raises a review; so distinct rows are
     (order, distinct payment content, review flag), and the multiplicity is
     r (order copy) * payment copies * r * (flags rows of the order with that review flag).
+    `merge_duplicates` credits orders to surviving accounts, as in `order_facts`.
     """
+    if merge_duplicates:
+        orders = merge_duplicate_accounts(orders, customers)
     o = _orders_by_id(orders, _ORDER_COLS)
     pay_groups = (
         payments.where(F.col("order_id").isNotNull())
@@ -253,9 +286,15 @@ ORDERS_CLEAN_COLUMNS = (
 )
 
 
-def orders_clean(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The central cleaned order fact, one row per (order row, payment or none, flags row or none)."""
-    return replicate(orders_clean_weighted(orders, payments, shipments), "mult").select(*ORDERS_CLEAN_COLUMNS)
+def orders_clean(orders: DataFrame, payments: DataFrame, shipments: DataFrame,
+                 customers: DataFrame | None = None, merge_duplicates: bool = False) -> DataFrame:
+    """The central cleaned order fact, one row per (order row, payment or none, flags row or none).
+
+    customer_id_clean equals customer_id unless `merge_duplicates=True`, which maps it to the surviving account
+    of the customer's normalised email (`customers` is then required).
+    """
+    weighted = orders_clean_weighted(orders, payments, shipments, customers, merge_duplicates)
+    return replicate(weighted, "mult").select(*ORDERS_CLEAN_COLUMNS)
 
 
 def order_items_enriched(order_items: DataFrame, products: DataFrame, categories_clean_df: DataFrame) -> DataFrame:

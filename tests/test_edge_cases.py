@@ -185,3 +185,22 @@ def test_percentile_forms_with_heavy_ties(spark):
     assert anomalies.orders_above_percentile(t.shop_orders).count() == 300
     top = anomalies.top_bucket_orders(t.shop_orders).collect()
     assert sorted(r.order_id for r in top) == list(range(297, 300))
+
+
+def test_duplicate_accounts_merge_only_when_asked(spark):
+    # Invented accounts for the test: 1 and 2 share an email, 2 is the known duplicate.
+    t = make_tables(
+        spark,
+        customers=[dict(customer_id=1, email="a@x.com", is_duplicate_seed=0, first_name="A", last_name="B"),
+                   dict(customer_id=2, email=" A@X.com", is_duplicate_seed=1, first_name="A", last_name="B")],
+        shop_orders=[_order(1, cust=1), _order(2, cust=2), _order(3, cust=None)],
+    )
+    survivors = views.customers_dedup(t.customers)
+    plain = views.order_facts(t.shop_orders, t.payments, t.shipments)
+    merged = views.order_facts(t.shop_orders, t.payments, t.shipments, t.customers, merge_duplicates=True)
+    assert [r.orders for r in customers.top_customers(survivors, plain).collect()] == [1]
+    assert [r.orders for r in customers.top_customers(survivors, merged).collect()] == [2]
+    assert sales.executive_kpis(plain).first().active_customers == 2
+    assert sales.executive_kpis(merged).first().active_customers == 1
+    rows = views.orders_clean(t.shop_orders, t.payments, t.shipments, t.customers, merge_duplicates=True)
+    assert sorted((r.order_id, r.customer_id_clean) for r in rows.collect()) == [(1, 1), (2, 1), (3, None)]
