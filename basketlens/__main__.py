@@ -29,7 +29,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--list", action="store_true", help="list the available reports")
     args = p.parse_args(argv)
     if args.list or not args.report:
-        print("\n".join(available()))
+        for name in available():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:40s} {doc[0] if doc else ''}")
         return
     if args.report not in available() or not args.data_dir:
         p.error("give a report from --list and the data folder")
