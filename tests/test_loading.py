@@ -96,3 +96,15 @@ def test_staged_audit_finds_uncastable_and_too_long_values(spark):
     got = {(r.column_name, r.check): r.violations for r in staged_type_violations(staged).collect()}
     assert got == {("signup_date", "not_castable"): 1, ("customer_id", "not_castable"): 1,
                    ("country", "too_long"): 1}
+
+
+def test_command_line_lists_every_job(capsys):
+    import inspect
+
+    from basketlens import jobs
+    from basketlens.__main__ import main
+    main(["--list"])
+    listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
+    names = {n for n, f in inspect.getmembers(jobs, inspect.isfunction)
+             if not n.startswith("_") and f.__module__ == jobs.__name__}
+    assert listed == names
