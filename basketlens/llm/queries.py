@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.llm.benchmarkleaks import find_leaks
+from basketlens.llm.chosenpath import similar_documents
 from basketlens.llm.hostgraph import judge_urls
 from basketlens.llm.packing import pack_sequences
 from basketlens.llm.qualityrules import keep_good_documents
@@ -45,3 +47,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def certified_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document and whether rules of certified risk keep it."""
     return keep_good_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels"))
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, with its links to other texts."""
+    return similar_documents(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("key")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, one row for each item found in one."""
+    return find_leaks(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
