@@ -135,6 +135,31 @@ def _search(benchmark: Benchmark, least: float, item_type: pa.DataType) -> Calla
     return run
 
 
+def _keep_clean(benchmark: Benchmark, least: float) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in blocks(batches, size=500_000):
+            clean = np.ones(batch.num_rows, dtype=bool)
+            clean[[text for text, _ in benchmark.search(find_words(batch.column("text")), least)]] = False
+            yield batch.select(["carried"]).filter(pa.array(clean))
+    return run
+
+
+def _parts(benchmark: DataFrame) -> Iterator[Benchmark]:
+    """The benchmark's distinct items in parts of about half of `MOST_ITEMS`, split by hash."""
+    items = benchmark.select(F.col("item_id").alias("id"), plain_words(in_text()).alias("text")).distinct()
+    parts = -(-items.count() // (MOST_ITEMS // 2)) or 1
+    for part in range(parts):
+        yield Benchmark(items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect())
+
+
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The rows of `docs`, unchanged, that hold no item of the benchmark as `find_leaks` finds them."""
+    for part in _parts(benchmark):
+        texts = docs.select(F.struct(*docs.columns).alias("carried"), plain_words(in_text()).alias("text"))
+        docs = texts.mapInArrow(_keep_clean(part, similarity), texts.select("carried").schema).select("carried.*")
+    return docs
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Every benchmark item that a document holds a copy or near copy of.
 
@@ -147,14 +172,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     made = ["item_id", "first_word", "n_words", "similarity"]
     carried = F.struct(*(c for c in docs.columns if c not in ("text", *made))).alias("carried")
     texts = docs.select(carried, plain_words(in_text()).alias("text"))
-    items = benchmark.select(F.col("item_id").alias("id"), plain_words(in_text()).alias("text")).distinct()
-    parts = -(-items.count() // (MOST_ITEMS // 2)) or 1
-    kind, id_type = texts.schema["carried"].dataType.simpleString(), items.schema["id"].dataType
+    kind, id_type = texts.schema["carried"].dataType.simpleString(), benchmark.schema["item_id"].dataType
+    item_type = pa.string() if id_type.typeName() == "string" else pa.int64()
     out = None
-    for part in range(parts):
-        rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
-        item_type = pa.string() if id_type.typeName() == "string" else pa.int64()
-        found = texts.mapInArrow(_search(Benchmark(rows), similarity, item_type),
+    for part in _parts(benchmark):
+        found = texts.mapInArrow(_search(part, similarity, item_type),
                                  f"carried {kind}, item_id {id_type.simpleString()}, first_word long, n_words long, similarity double")
         out = found if out is None else out.unionByName(found)
     return out.select("carried.*", *made)

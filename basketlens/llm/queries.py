@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.benchmarkleaks import find_leaks
+from basketlens.llm.bytelanguage import name_languages
+from basketlens.llm.bytequality import score_quality
 from basketlens.llm.chosenpath import similar_documents
 from basketlens.llm.hostgraph import judge_urls
 from basketlens.llm.packing import pack_sequences
 from basketlens.llm.qualityrules import keep_good_documents
 from basketlens.llm.substrings import cut_repeated_passages
+from basketlens.llm.weaktoxicity import score_toxicity
 from basketlens.llm.wordpieces import count_word_pieces
 
 URL_RULES = (
@@ -57,3 +60,29 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold benchmark items, one row for each item found in one."""
     return find_leaks(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
+
+
+def _fold(folds: int) -> Column:
+    """The part of the rows that a document belongs to, by the checksum of its id's text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def byte_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = name_languages(docs.select("doc_id", "text"), docs.filter(_fold(3) != 1))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def weak_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    labels = _table(spark, data_dir, "labels").filter(_fold(5) != 0)
+    found = score_toxicity(_table(spark, data_dir, "documents").select("doc_id", "text"), labels)
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def byte_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from four fifths of the labelled ones."""
+    labels = _table(spark, data_dir, "labels").filter(_fold(5) != 0)
+    found = score_quality(_table(spark, data_dir, "documents").select("doc_id", "text"), labels)
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
