@@ -4,9 +4,9 @@ A suffix is the text from one word on. Two suffixes that agree for `window` word
 in the corpus's suffix tree, so a passage is repeated exactly where such a node has two leaves or more. The tree is
 never built whole. Its top is cut by content: every window contains one *anchor*, its word sequence with the
 smallest hash, and equal windows have equal anchors. Anchors found once lead to single leaves and are dropped;
-suffixes below the others are split by a prefix whose length depends on how crowded the anchor is, and each group is
-sorted, which puts the leaves of every deep node side by side. The leaves of crowded nodes are counted before they
-are moved, so a passage in a third of all documents does not meet in one task.
+suffixes below the others are grouped by it, and each group is small enough to build its subtree in memory. Below
+crowded anchors the prefix is lengthened to the whole window, whose leaves are counted before they are moved, so a
+passage in a third of all documents does not meet in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import in_text, row_key
+from basketlens.llm.tables import in_text, row_key, spread_again
 from basketlens.llm.wordarrays import Words, blocks, find_words, window_hashes
 
 Batches = Iterator[pa.RecordBatch]
@@ -57,47 +57,62 @@ def _anchor_rows(window: int, width: int) -> Callable[[Batches], Batches]:
 
 
 def _suffix_rows(window: int, width: int, crowd: int) -> Callable[[Batches], Batches]:
-    """The suffixes below repeated anchors, with the hash of their first `window` words and the prefix to group by."""
+    """The suffixes below repeated anchors: one row per anchor, with the hashes of the windows it governs in order."""
     def run(batches: Batches) -> Batches:
         for batch in blocks(batches):
             words = find_words(batch.column("text"))
             starts, governing, short = _anchors(words, window, width)
+            if not len(starts):
+                continue
             marks = batch.column("anchors")
             owner = np.repeat(np.arange(batch.num_rows), marks.value_lengths().to_numpy(zero_copy_only=False))
             entry = marks.flatten()
             size = np.zeros(len(words.hash) + 1, dtype=np.int64)
             size[words.first[owner] + entry.field("position").to_numpy()] = entry.field("suffixes").to_numpy()
-            size = size[governing] if len(governing) else governing
-            starts, size = starts[size > 1], size[size > 1]
-            full = window_hashes(words.hash, window)[starts] if len(starts) else short[:0]
-            text = words.text[starts]
-            crowded = size > crowd
+            repeated = size[governing] > 1
+            starts, governing = starts[repeated], governing[repeated]
+            first = np.flatnonzero(np.append(True, governing[1:] != governing[:-1])) if len(starts) else starts
+            full = window_hashes(words.hash, window)[starts]
+            anchor, text = governing[first], words.text[starts[first]]
+            offsets = pa.array(np.append(first, len(starts)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(crowded, full, short[starts]).view(np.int64)), pa.array(full.view(np.int64)),
-                 pa.array(crowded), batch.column("key").take(pa.array(text)),
-                 pa.array((starts - words.first[text]).astype(np.int32))],
-                ["prefix", "suffix", "crowded", "key", "position"])
+                [pa.array(short[anchor].view(np.int64)), pa.array(size[anchor] > crowd), batch.column("key").take(pa.array(text)),
+                 pa.array((starts[first] - words.first[text]).astype(np.int32)),
+                 pa.ListArray.from_arrays(offsets, pa.array(full.view(np.int64)))],
+                ["prefix", "crowded", "key", "position", "suffixes"])
     return run
 
 
-def _deep_leaves(batches: Batches) -> Batches:
-    """Of suffixes in sorted order, those that share a deep node with a neighbour; holds back one row between batches."""
-    held: pa.RecordBatch | None = None
-    shared = False
+def _shared(group: pa.RecordBatch) -> pa.RecordBatch:
+    """Of whole groups of suffixes, the start positions of those that end in a node with other suffixes."""
+    count = group.column("suffixes").value_lengths().to_numpy()
+    row = np.repeat(np.arange(group.num_rows), count)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    _, node, leaves = np.unique(group.column("suffixes").flatten().to_numpy(), return_inverse=True, return_counts=True)
+    deep = leaves[node] > 1
+    position = (group.column("position").to_numpy()[row] + nth)[deep].astype(np.int32)
+    offsets = np.append(0, np.cumsum(np.bincount(row[deep], minlength=group.num_rows))).astype(np.int32)
+    starts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(position))
+    return pa.RecordBatch.from_arrays([group.column("key"), starts], ["key", "starts"]).filter(pa.array(np.diff(offsets) > 0))
+
+
+def _subtrees(batches: Batches) -> Batches:
+    """Build the subtree below each prefix from rows sorted by prefix; the last, perhaps unfinished group waits."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        if held is not None:
-            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-        suffix = batch.column("suffix").to_numpy()
-        equal = suffix[1:] == suffix[:-1]
-        keep = np.append(False, equal) | np.append(equal, False)
-        keep[0] |= shared
-        shared = bool(keep[-1])
-        held = batch.slice(batch.num_rows - 1)
-        yield batch.slice(0, batch.num_rows - 1).filter(pa.array(keep[:-1])).select(["key", "position"])
-    if held is not None and shared:
-        yield held.select(["key", "position"])
+        prefix = batch.column("prefix").to_numpy()
+        last = int(np.flatnonzero(prefix == prefix[-1])[0])
+        if held and (last or prefix[0] != held[-1].column("prefix")[-1].as_py()):
+            held.append(batch.slice(0, last))
+            yield _shared(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+            held = []
+        elif last:
+            yield _shared(batch.slice(0, last))
+        held.append(batch.slice(last))
+    if held:
+        yield _shared(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
 
 
 def _cut(window: int) -> Callable[[Batches], Batches]:
@@ -135,32 +150,31 @@ def _joined(words: Words, kept: np.ndarray, rows: int) -> pa.Array:
 
 
 def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", window: int = 35, anchor: int = 8,
-                          crowd: int = 10_000) -> DataFrame:
+                          crowd: int = 50_000) -> DataFrame:
     """Remove every word that lies in a run of `window` words occurring more than once in the corpus.
 
     Occurrences count within one text as well as across texts, and all of them go. Returns the rows of `docs` with
     `text` replaced by the kept words, one space between two, and the counts `n_words` and `n_removed` added. NULL
     and blank texts become empty strings with zero counts; texts shorter than the window lose nothing; rows that
     repeat an earlier row are copies of it, so longer ones end up empty. Existing columns named like the two counts
-    are replaced. `anchor` is the length of the sequences that the tree is cut at; prefixes found more than `crowd`
+    are replaced. `anchor` is the length of the sequences that the tree is cut at; those found more than `crowd`
     times are lengthened to the window itself. Neither changes the result.
     """
     carried = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    texts = docs.select(row_key(id_column).alias("key"), in_text().alias("text"))
-    anchors = texts.mapInArrow(_anchor_rows(window, anchor), "anchor long, key long, position int")
+    whole = docs.select(row_key(id_column).alias("key"), in_text().alias("text"), F.struct(*carried).alias("carried"))
+    anchors = whole.select("key", "text").mapInArrow(_anchor_rows(window, anchor), "anchor long, key long, position int")
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("suffixes")).filter("suffixes > 1")
-    per_text = (anchors.join(repeated, "anchor").groupBy("key")
+    per_text = (anchors.join(spread_again(repeated, "anchor"), "anchor").groupBy("key")
                 .agg(F.collect_set(F.struct("position", "suffixes")).alias("anchors")))
-    suffixes = texts.join(per_text, "key").mapInArrow(
-        _suffix_rows(window, anchor, crowd), "prefix long, suffix long, crowded boolean, key long, position int")
-    alone = suffixes.filter("not crowded").select("prefix", "suffix", "key", "position")
-    leaves = (alone.repartition("prefix").sortWithinPartitions("prefix", "suffix")
-              .mapInArrow(_deep_leaves, "key long, position int"))
-    dense = suffixes.filter("crowded").select("suffix", "key", "position")
+    # Both joins take the same columns of the texts, so Spark moves the texts only once.
+    suffixes = whole.join(per_text, "key").mapInArrow(
+        _suffix_rows(window, anchor, crowd), "prefix long, crowded boolean, key long, position int, suffixes array<long>")
+    leaves = (suffixes.filter("not crowded").select("prefix", "key", "position", "suffixes")
+              .repartition("prefix").sortWithinPartitions("prefix").mapInArrow(_subtrees, "key long, starts array<int>"))
+    dense = suffixes.filter("crowded").select("key", "position", F.posexplode("suffixes").alias("nth", "suffix"))
     nodes = dense.groupBy("suffix").agg(F.count("*").alias("n")).filter("n > 1").select("suffix")
-    starts = (leaves.unionByName(dense.join(nodes, "suffix").select("key", "position"))
-              .groupBy("key").agg(F.collect_set("position").alias("starts")))
-    whole = docs.select(row_key(id_column).alias("key"), in_text().alias("text"), F.struct(*carried).alias("carried"))
+    met = dense.join(spread_again(nodes, "suffix"), "suffix").select("key", F.array(F.col("position") + F.col("nth")).alias("starts"))
+    starts = leaves.unionByName(met).groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     schema = whole.drop("key").withColumn("n_words", F.lit(0).cast("long")).withColumn("n_removed", F.lit(0).cast("long")).schema
     done = whole.join(starts, "key", "left").drop("key").mapInArrow(_cut(window), schema)
     return done.select(*(F.col("text") if c == "text" else F.col("carried")[c].alias(c)

@@ -23,3 +23,11 @@ def row_key(id_column: str, text_column: str = "text") -> Column:
 def in_text(column: str = "text") -> Column:
     """The text column as a string whatever its type, NULL as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def spread_again(df: DataFrame, key: str) -> DataFrame:
+    """Hide that `df` is already partitioned by its 64-bit `key`, as it is after a grouping.
+
+    A join then shuffles both sides by itself, and only such joins have their crowded partitions split at run time.
+    """
+    return df.withColumn(key, F.bitwise_not(F.bitwise_not(key)))
