@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import component_labels
-from basketlens.llm.tables import in_text, row_key, stored
+from basketlens.llm.tables import in_text, row_key, spread_again, stored
 from basketlens.llm.wordarrays import blocks, find_words, mix, window_hashes
 
 Batches = Iterator[pa.RecordBatch]
@@ -88,28 +88,27 @@ def _alike(a: Column, b: Column, least: float) -> Column:
 def candidate_pairs(nodes: DataFrame, runs: int, similarity: float, small: int) -> DataFrame:
     """Pairs `a` < `b` of nodes that meet in some run; `nodes` has `node` and its tokens `drawn`."""
     least = similarity - 4 * (similarity * (1 - similarity) / (runs * DEEPEST)) ** 0.5
-    member = F.struct("node", "drawn")
-    left = nodes.select("node", "drawn", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
+    left = nodes.select("node", "drawn", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")).select(
+        "node", "run", F.slice("drawn", F.col("run") * DEEPEST + 1, DEEPEST).alias("tokens"))
     pairs = []
     for depth in range(SHALLOWEST, DEEPEST + 1):
-        path = F.xxhash64("run", F.slice("drawn", F.col("run") * DEEPEST + 1, depth))
-        placed = left.select("node", "drawn", "run", path.alias("path"))
-        groups = placed.groupBy("path").agg(F.count("*").alias("n"), F.min(member).alias("head")).filter("n > 1")
-        met = stored(placed.join(groups, "path"), "path-groups")
-        few = met.filter(F.col("n") <= small).groupBy("path").agg(F.sort_array(F.collect_list(member)).alias("members"))
-        each = few.select("members", F.posexplode("members").alias("i", "x")).select(
-            "x", F.explode(F.slice("members", F.col("i") + 2, F.size("members"))).alias("y"))
+        placed = left.withColumn("path", F.xxhash64("run", F.slice("tokens", 1, depth)))
+        groups = placed.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("head")).filter("n > 1")
+        met = stored(placed.join(spread_again(groups, "path"), "path"), "path-groups")
+        few = met.filter(F.col("n") <= small).groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("members"))
+        pairs.append(few.select("members", F.posexplode("members").alias("i", "a")).select(
+            "a", F.explode(F.slice("members", F.col("i") + 2, F.size("members"))).alias("b")))
         crowd = met.filter(F.col("n") > small)
-        for found in (each, crowd.filter("head.node != node").select(F.col("head").alias("x"), member.alias("y"))):
-            pairs.append(found.filter(_alike(F.col("x.drawn"), F.col("y.drawn"), least))
-                         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-        left = crowd.select("node", "drawn", "run")
+        pairs.append(crowd.filter("head != node").select(F.col("head").alias("a"), F.col("node").alias("b")))
         if not crowd.take(1):
             break
-    out = pairs[0]
+        left = crowd.select("node", "run", "tokens")
+    met = pairs[0]
     for more in pairs[1:]:
-        out = out.unionByName(more)
-    return out.distinct()
+        met = met.unionByName(more)
+    tokens = lambda end: nodes.select(F.col("node").alias(end), F.col("drawn").alias(f"drawn_{end}"))
+    return (met.distinct().join(tokens("a"), "a").join(tokens("b"), "b")
+            .filter(_alike(F.col("drawn_a"), F.col("drawn_b"), least)).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", similarity: float = 0.8, size: int = 5,
@@ -130,11 +129,13 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", similarity: fl
                    .select("whole", F.col("x.key").alias("node"), F.col("x.drawn").alias("drawn"), "n", "least"), "text-sets")
     pairs = stored(candidate_pairs(nodes.select("node", "drawn"), runs, similarity, small), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    needed = stored(texts.select("key", "text").join(involved, "key", "left_semi").dropDuplicates(["key"]), "pair-texts")
+    # Near copies grow with the corpus, so their keys are never broadcast, however few they may be today.
+    needed = stored(texts.select("key", "text").join(involved.hint("merge"), "key", "left_semi"), "pair-texts")
     links = stored(
         pairs.join(needed.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
         .join(needed.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(_compare(size), "a long, b long, similarity double").filter(F.col("similarity") >= similarity), "links")
+        .mapInArrow(_compare(size), "a long, b long, similarity double").filter(F.col("similarity") >= similarity)
+        .dropDuplicates(["a", "b"]), "links")
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     member = nodes.drop("drawn").join(component_labels(links), "node", "left").join(ends, "node", "left").select(
         "whole", "n", "least", F.coalesce("label", "node").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
