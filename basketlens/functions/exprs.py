@@ -46,14 +46,16 @@ def flag(cond: Column) -> Column:
 def ratio(num: Column, den: Column, places: int, num_scale: int = 0, den_scale: int = 0) -> Column:
     """num / den as an exact decimal quotient, rounded once half away from zero; NULL when den is 0 or NULL.
 
-    The operands are narrowed to decimal(18, num_scale) and decimal(19, den_scale) so that Spark keeps about
-    twenty fractional digits in the quotient; rounding that to `places` is then the same as rounding the exact
-    fraction. `num_scale`/`den_scale` are the scales of the inputs (0 for counts, 2 for money).
+    `num_scale`/`den_scale` are the scales of the inputs (0 for counts, 2 for money). The whole part and the
+    remainder are divided apart: a large sum would otherwise leave Spark too few fractional digits to round by.
     """
-    n = num.cast(T.DecimalType(18, num_scale))
-    d = den.cast(T.DecimalType(19 if den_scale == 0 else 18, den_scale))
-    q = F.try_divide(n, F.when(d != 0, d))
-    return F.round(q, places).cast(T.DecimalType(38, places))
+    n = F.abs(num.cast(T.DecimalType(38, num_scale)))
+    d = F.abs(den.cast(T.DecimalType(19 if den_scale == 0 else 18, den_scale)))
+    d = F.when(d != 0, d)
+    whole = F.floor(F.try_divide(n, d)).cast(T.DecimalType(38 - places, 0))
+    rest = (n - whole * d).cast(T.DecimalType(21, max(num_scale, den_scale)))
+    size = whole + F.round(F.try_divide(rest, d), places)
+    return F.when((num < 0) != (den < 0), -size).otherwise(size).cast(T.DecimalType(38, places))
 
 
 def avg_money(values_sum: Column, values_count: Column) -> Column:

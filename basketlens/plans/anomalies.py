@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+from math import ceil
+
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,7 +20,7 @@ SIGNATURE = ("customer_id", "order_date", "order_total_gbp")
 APPROX_ACCURACY = 10000
 # Relative standard deviation of the approximate distinct counts (HyperLogLog++ with 2^15 registers, so
 # the 2% error bound is about 3.5 standard deviations).
-APPROX_DISTINCT_RSD = 0.0065
+APPROX_DISTINCT_RSD = 0.004
 
 
 # Width, in quantile units, of the candidate band around an approximate threshold. It is twenty times the rank
@@ -57,8 +60,7 @@ def orders_above_percentile(orders: DataFrame, p: float = 0.99, accuracy: int =
     n = totals.count()
     if n == 0:
         return orders.select(*ORDER_COLUMNS).where(F.lit(False))
-    k = round(p * 10000)
-    pos = (k * (n - 1) + 9999) // 10000
+    pos = ceil(Fraction(str(p)) * (n - 1))
     threshold = _exact_threshold(totals, pos, p, accuracy).select(F.col("order_total_gbp").alias("_threshold"))
     return (
         orders.select(*ORDER_COLUMNS)

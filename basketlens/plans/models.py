@@ -131,7 +131,10 @@ _CUSTOMER_CATEGORICAL = ["customer_type_key"]
 
 def customer_features(customers: DataFrame, orders: DataFrame, returns: DataFrame, reviews: DataFrame,
                       cut: dt.date, horizon_days: int = REPEAT_HORIZON_DAYS) -> DataFrame:
-    """Per customer, history up to `cut` and whether they order within `horizon_days` after it."""
+    """Per customer, history up to `cut` and whether they order within `horizon_days` after it.
+
+    Nothing dated after `cut` counts as history: orders, returns and reviews are filtered by their own dates.
+    """
     one_order = orders.where(F.col("customer_id").isNotNull()).groupBy("order_id").agg(
         F.any_value("customer_id").alias("customer_id"), F.any_value("order_date").alias("order_date"),
         F.any_value("order_total_gbp").alias("order_total_gbp"))
@@ -143,7 +146,7 @@ def customer_features(customers: DataFrame, orders: DataFrame, returns: DataFram
         F.sum("order_total_gbp").cast("double").alias("spend_before"),
         F.max("order_date").alias("_last"), F.min("order_date").alias("_first"))
     future = after.select("customer_id").distinct().withColumn("ordered_again", F.lit(1.0))
-    ret = returns.join(before.select("order_id", "customer_id"), "order_id", "inner").groupBy("customer_id").agg(
+    ret = returns.where(F.col("return_date") <= F.lit(cut)).join(before.select("order_id", "customer_id"), "order_id", "inner").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("returns_before"))
     rev = reviews.where(F.col("review_date") <= F.lit(cut)).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("reviews_before"), F.avg("rating").alias("avg_rating_before"))
@@ -180,8 +183,12 @@ def repeat_purchase_propensity(customers: DataFrame, orders: DataFrame, returns:
     if last is None:
         return customers.select("customer_id", F.lit(None).cast("double").alias("propensity"))
     step = dt.timedelta(days=horizon_days)
-    train = customer_features(customers, orders, returns, reviews, last - 2 * step, horizon_days)
-    check = customer_features(customers, orders, returns, reviews, last - step, horizon_days)
+
+    def known_at(cut: dt.date) -> DataFrame:
+        there = customers.where(F.col("signup_date").isNull() | (F.col("signup_date") <= F.lit(cut)))
+        return customer_features(there, orders, returns, reviews, cut, horizon_days)
+
+    train, check = known_at(last - 2 * step), known_at(last - step)
     if train.select("ordered_again").distinct().count() < 2:
         return customers.select("customer_id", F.lit(None).cast("double").alias("propensity"))
     model = _fit(train, _CUSTOMER_NUMERIC, _CUSTOMER_CATEGORICAL, "ordered_again")

@@ -357,6 +357,18 @@ def order_customer_sequence(orders: DataFrame, payments: DataFrame, shipments: D
     return rows.select(*ORDERS_CLEAN_COLUMNS, seq.alias("customer_order_sequence"))
 
 
+def order_customer_sequence_view(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
+    """`order_customer_sequence` as one lazy query, for a view that follows later changes of the tables.
+
+    Each customer's rows are sorted in one task, so a customer with tens of millions of orders takes that task long;
+    use `order_customer_sequence` for such tables.
+    """
+    within = Window.partitionBy("customer_id_clean").orderBy(
+        F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first(),
+        "payment_status", "amount_paid_gbp", "refund_amount_gbp", "needs_review_flag")
+    return orders_clean(orders, payments, shipments).withColumn("customer_order_sequence", F.row_number().over(within))
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Monthly KPIs
 # ---------------------------------------------------------------------------------------------------------------

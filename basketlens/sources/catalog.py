@@ -22,7 +22,7 @@ def view_frames(t: Tables) -> dict[str, DataFrame]:
         "order_quality_flags": views.order_quality_flags(t.shop_orders, t.payments, t.shipments),
         "orders_clean": views.orders_clean(t.shop_orders, t.payments, t.shipments),
         "order_items_enriched": views.order_items_enriched(t.order_items, t.products, cats),
-        "order_customer_sequence": views.order_customer_sequence(t.shop_orders, t.payments, t.shipments),
+        "order_customer_sequence": views.order_customer_sequence_view(t.shop_orders, t.payments, t.shipments),
         "monthly_kpis": views.monthly_kpis(views.order_facts(t.shop_orders, t.payments, t.shipments)),
     }
 

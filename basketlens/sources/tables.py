@@ -47,47 +47,56 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, declared: T.StructType, multi_line: bool, mode: str) -> DataFrame:
+    """Read CSV files with a header, matching the declared columns by name; other columns are left out.
+
+    The files of one folder must share one header. Lines are read one by one, so that Spark can split a large file;
+    values that hold line breaks need `multi_line`, which reads each file in one task.
+    """
+    header = spark.read.option("header", True).csv(path).columns
+    kinds = {f.name.lower(): f.dataType for f in declared.fields}
+    missing = kinds.keys() - {h.strip().lower() for h in header}
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    stored = T.StructType([T.StructField(h, kinds.get(h.strip().lower(), T.StringType()), True) for h in header])
+    df = (
+        spark.read.schema(stored)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        # Only an unquoted empty field maps to this marker, so blank strings stay distinct from NULL.
+        .option("nullValue", CSV_NULL_MARKER)
+        .option("emptyValue", "")
+        .option("mode", mode)
+        .option("multiLine", multi_line)
+        .option("escape", '"')
+        .csv(path)
+    )
+    by_name = {h.strip().lower(): h for h in header}
+    return df.select(*(F.col(f"`{by_name[f.name.lower()]}`").alias(f.name) for f in declared.fields))
+
+
+def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
-    CSV files must have a header; padding inside values is kept. An unquoted empty field is NULL and a quoted
-    empty field ("") is an empty string, the convention `write_csv` follows.
+    CSV files must have a header, whose names may come in any order; padding inside values is kept. An unquoted
+    empty field is NULL and a quoted empty field ("") is an empty string, the convention `write_csv` follows. Set
+    `multi_line` if values hold line breaks.
     """
     schema = SCHEMAS[name]
     if fmt == "parquet":
         # Columns are matched by name and read with the declared types; no file footer is read up front.
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            # Only an unquoted empty field maps to this marker, so blank strings stay distinct from NULL.
-            .option("nullValue", CSV_NULL_MARKER)
-            .option("emptyValue", "")
-            .option("mode", "FAILFAST")
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(path)
-        )
+        return _read_csv(spark, path, schema, multi_line, "FAILFAST")
     return _conform(spark.read.format(fmt).load(path), name)
 
 
-def load_staged_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
+def load_staged_csv(spark: SparkSession, name: str, path: str, multi_line: bool = False) -> DataFrame:
     """Read a table's CSV with every declared column as text, to audit values before they are typed."""
     staged = T.StructType([T.StructField(f.name, T.StringType(), True) for f in SCHEMAS[name].fields])
-    return (
-        spark.read.schema(staged)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", CSV_NULL_MARKER)
-        .option("emptyValue", "")
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    return _read_csv(spark, path, staged, multi_line, "PERMISSIVE")
 
 
 @dataclass(frozen=True)

@@ -41,12 +41,8 @@ def load_typed_tables(
 
 
 def _with_stored_order(df: DataFrame) -> DataFrame:
-    """Tag rows with an id that increases in stored (file) order.
-
-    The id is assigned right at the scan: file splits and the row order inside each split are fixed, so every
-    evaluation of the scan gives each row the same id.
-    """
-    return df.withColumn(ROW_ORDER, F.monotonically_increasing_id())
+    """Tag rows with their place in the stored table: the file's path, then the row's number in the file."""
+    return df.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(ROW_ORDER))
 
 
 def _status(spark: SparkSession, name: str, rows: DataFrame, accepted_keys: dict[str, DataFrame]) -> DataFrame:
@@ -60,7 +56,9 @@ def _status(spark: SparkSession, name: str, rows: DataFrame, accepted_keys: dict
             continue
         flag = f"_has_{column}"
         parent_keys = accepted_keys[parent].select(F.col(key).alias(f"_pk_{column}")).distinct()
-        tagged = tagged.join(parent_keys, F.col(column) == F.col(f"_pk_{column}"), "left").withColumn(
+        # Rows without a parent key look for an arbitrary one, so that they don't all meet in one partition.
+        wanted = F.coalesce(F.col(column), F.xxhash64(ROW_ORDER))
+        tagged = tagged.join(parent_keys, wanted == F.col(f"_pk_{column}"), "left").withColumn(
             flag, F.col(f"_pk_{column}").isNotNull()
         ).drop(f"_pk_{column}")
         orphan = orphan | (F.col(column).isNotNull() & ~F.col(flag))
