@@ -1,6 +1,5 @@
 """Reference SQL (DuckDB) for the anomaly reports."""
 
-from basketlens.plans.sql_helpers import ORDER_QUALITY_FLAGS_CTE
 
 ORDERS_ABOVE_PERCENTILE_SQL = """
 SELECT order_id, customer_id, order_date, order_total_gbp FROM shop_orders
@@ -17,34 +16,9 @@ SELECT order_id, customer_id, order_date, order_total_gbp, percentile_bucket FRO
 WHERE percentile_bucket = 100 ORDER BY order_total_gbp DESC
 """
 
-MANUAL_REVIEW_ORDERS_SQL = f"""
-WITH {ORDER_QUALITY_FLAGS_CTE}
-SELECT * FROM order_quality_flags
-WHERE refund_mismatch_flag = 1 OR negative_ship_lag_flag = 1 OR delivery_sequence_flag = 1
-   OR cancelled_but_paid_flag = 1
-ORDER BY order_date ASC NULLS FIRST, order_id ASC
-"""
 
 DUPLICATE_ORDER_SIGNATURES_SQL = """
 SELECT customer_id, order_date, order_total_gbp, CAST(count(*) AS BIGINT) AS duplicate_count
 FROM shop_orders GROUP BY customer_id, order_date, order_total_gbp HAVING count(*) > 1
 ORDER BY duplicate_count DESC, order_date ASC NULLS FIRST
 """
-
-ORDER_ANOMALY_REPORT_SQL = f"""
-WITH h AS (SELECT DISTINCT order_id FROM ({ORDERS_ABOVE_PERCENTILE_SQL})),
-r AS (SELECT DISTINCT order_id FROM ({MANUAL_REVIEW_ORDERS_SQL})),
-s AS ({DUPLICATE_ORDER_SIGNATURES_SQL}),
-d AS (SELECT DISTINCT o.order_id FROM shop_orders o JOIN s
-        ON o.customer_id IS NOT DISTINCT FROM s.customer_id AND o.order_date IS NOT DISTINCT FROM s.order_date
-       AND o.order_total_gbp IS NOT DISTINCT FROM s.order_total_gbp),
-ids AS (SELECT DISTINCT order_id FROM shop_orders),
-f AS (SELECT ids.order_id,
-             CAST(CASE WHEN h.order_id IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS high_value,
-             CAST(CASE WHEN r.order_id IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS needs_review,
-             CAST(CASE WHEN d.order_id IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS duplicate_signature
-      FROM ids LEFT JOIN h ON h.order_id = ids.order_id LEFT JOIN r ON r.order_id = ids.order_id
-      LEFT JOIN d ON d.order_id = ids.order_id)
-SELECT *, CAST(high_value + needs_review + duplicate_signature AS INTEGER) AS flags FROM f
-WHERE high_value + needs_review + duplicate_signature >= 1
-"""

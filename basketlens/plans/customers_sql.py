@@ -1,59 +1,6 @@
 """Reference SQL (DuckDB) for the customer reports."""
 
-from basketlens.plans.sql_helpers import (
-    CUSTOMERS_DEDUP_CTE,
-    ORDERS_CLEAN_CTE,
-    exact_round,
-    money,
-)
-
-TOP_CUSTOMERS_SQL = f"""
-WITH {CUSTOMERS_DEDUP_CTE}, {ORDERS_CLEAN_CTE}
-SELECT d.customer_id, d.first_name || ' ' || d.last_name AS customer_name,
-       count(DISTINCT oc.order_id) AS orders, {money('sum(oc.net_revenue_gbp)')} AS net_revenue_gbp
-FROM customers_dedup d JOIN orders_clean oc ON oc.customer_id_clean = d.customer_id
-GROUP BY d.customer_id, d.first_name, d.last_name
-ORDER BY net_revenue_gbp DESC NULLS LAST, d.customer_id ASC LIMIT 20
-"""
-
-REPEAT_RATE_BY_ACQUISITION_CHANNEL_SQL = f"""
-WITH {CUSTOMERS_DEDUP_CTE}, {ORDERS_CLEAN_CTE},
-co AS (SELECT customer_id_clean, count(DISTINCT order_id) AS n FROM orders_clean GROUP BY 1),
-j AS (SELECT d.customer_id, mc.channel_name, coalesce(co.n, 0) AS n
-      FROM customers_dedup d
-      LEFT JOIN co ON co.customer_id_clean = d.customer_id
-      LEFT JOIN marketing_channels mc ON mc.channel_id = d.acquisition_channel_id)
-SELECT channel_name, CAST(count(*) AS BIGINT) AS customers,
-       {exact_round('sum(CASE WHEN n > 1 THEN 1 ELSE 0 END)', 'count(*)', 4)} AS repeat_purchase_rate
-FROM j GROUP BY channel_name ORDER BY repeat_purchase_rate DESC NULLS LAST
-"""
-
-
-def _rfm_scores_sql(recency_order: str) -> str:
-    return f"""
-WITH {ORDERS_CLEAN_CTE},
-cm AS (SELECT customer_id_clean AS customer_id,
-              CAST(datediff('day', max(order_date), DATE '2025-12-31') AS INTEGER) AS recency_days,
-              CAST(count(DISTINCT order_id) AS BIGINT) AS frequency,
-              CAST(sum(net_revenue_gbp) AS DECIMAL(38,2)) AS monetary_gbp
-       FROM orders_clean GROUP BY 1),
-q AS (SELECT *,
-        CAST(ntile(4) OVER (ORDER BY recency_days {recency_order}, customer_id ASC NULLS FIRST) AS INTEGER)
-          AS recency_quartile,
-        CAST(ntile(4) OVER (ORDER BY frequency ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS INTEGER)
-          AS frequency_quartile,
-        CAST(ntile(4) OVER (ORDER BY monetary_gbp ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS INTEGER)
-          AS monetary_quartile
-      FROM cm),
-s AS (SELECT *, CAST((5 - recency_quartile) + frequency_quartile + monetary_quartile AS INTEGER) AS rfm_score FROM q)
-SELECT customer_id, recency_days, frequency, monetary_gbp, recency_quartile, frequency_quartile,
-       monetary_quartile, rfm_score,
-       CASE WHEN rfm_score >= 10 THEN 'Champions' WHEN rfm_score >= 8 THEN 'Loyal'
-            WHEN rfm_score >= 6 THEN 'Promising' ELSE 'At-Risk' END AS customer_segment
-FROM s"""
-
-
-CUSTOMER_RFM_SCORES_SQL = _rfm_scores_sql("DESC NULLS LAST")
+from basketlens.plans.sql_helpers import exact_round, money
 
 
 def _rfm_segments_sql(scores: str) -> str:
@@ -65,54 +12,6 @@ FROM ({scores}) t GROUP BY customer_segment ORDER BY total_value_gbp DESC NULLS
 """
 
 
-RFM_SEGMENTS_SQL = _rfm_segments_sql(CUSTOMER_RFM_SCORES_SQL)
-RFM_SEGMENTS_CORRECTED_SQL = _rfm_segments_sql(_rfm_scores_sql("ASC NULLS FIRST"))
-
-PURCHASE_CADENCE_SQL = f"""
-WITH {ORDERS_CLEAN_CTE},
-l AS (SELECT customer_id_clean, order_id, order_date,
-             lag(order_date) OVER (PARTITION BY customer_id_clean
-                                   ORDER BY order_date ASC NULLS FIRST, order_id ASC NULLS FIRST)
-               AS previous_order_date
-      FROM orders_clean)
-SELECT customer_id_clean, order_id, order_date, previous_order_date,
-       CAST(datediff('day', previous_order_date, order_date) AS INTEGER) AS days_since_previous_order
-FROM l WHERE previous_order_date IS NOT NULL
-ORDER BY days_since_previous_order DESC NULLS LAST, customer_id_clean ASC NULLS FIRST
-"""
-
-COHORT_RETENTION_SQL = f"""
-WITH {ORDERS_CLEAN_CTE},
-a AS (SELECT DISTINCT customer_id_clean AS c, CAST(date_trunc('month', order_date) AS DATE) AS m
-      FROM orders_clean WHERE customer_id_clean IS NOT NULL),
-f AS (SELECT c, min(m) AS cohort FROM a GROUP BY c)
-SELECT strftime(f.cohort, '%Y-%m-01') AS cohort_month,
-       CAST(datediff('month', f.cohort, a.m) AS BIGINT) AS months_since_first_purchase,
-       CAST(count(DISTINCT a.c) AS BIGINT) AS active_customers
-FROM a JOIN f ON f.c = a.c
-GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
-"""
-
-COHORT_RETENTION_RATES_SQL = f"""
-WITH r AS ({COHORT_RETENTION_SQL}),
-k AS (SELECT * FROM r WHERE cohort_month IS NOT NULL AND months_since_first_purchase IS NOT NULL),
-b AS (SELECT cohort_month, active_customers AS base FROM k WHERE months_since_first_purchase = 0)
-SELECT k.cohort_month, k.months_since_first_purchase, k.active_customers,
-       {exact_round('k.active_customers', 'b.base', 4)} AS retention_rate
-FROM k LEFT JOIN b ON b.cohort_month = k.cohort_month
-ORDER BY 1, 2
-"""
-
-REPEAT_CUSTOMER_RATE_SQL = f"""
-WITH {ORDERS_CLEAN_CTE},
-c AS (SELECT customer_id_clean, count(DISTINCT order_id) AS n FROM orders_clean
-      WHERE customer_id_clean IS NOT NULL GROUP BY 1)
-SELECT CAST(count(*) AS BIGINT) AS active_customers,
-       CAST(sum(CASE WHEN n > 1 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_customers,
-       {exact_round('sum(CASE WHEN n > 1 THEN 1 ELSE 0 END)', 'count(*)', 4)} AS repeat_customer_rate
-FROM c
-"""
-
 CUSTOMER_CADENCE_SUMMARY_SQL = f"""
 WITH d AS (SELECT DISTINCT customer_id, order_id, order_date FROM shop_orders
            WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
@@ -125,38 +24,3 @@ SELECT d.customer_id, CAST(count(DISTINCT d.order_id) AS BIGINT) AS orders,
        CAST((SELECT max(gap) FROM g WHERE g.customer_id = d.customer_id) AS INTEGER) AS max_gap_days
 FROM d GROUP BY d.customer_id HAVING count(DISTINCT d.order_id) >= 2
 """
-
-CUSTOMER_360_PROFILE_SQL = f"""
-WITH {CUSTOMERS_DEDUP_CTE},
-o AS (SELECT DISTINCT * FROM shop_orders WHERE customer_id IS NOT NULL),
-oa AS (SELECT customer_id, count(DISTINCT order_id) AS orders, min(order_date) AS first_order_date,
-              max(order_date) AS last_order_date, sum(order_total_gbp) AS gross
-       FROM o GROUP BY customer_id),
-ow AS (SELECT DISTINCT order_id, customer_id FROM o),
-ra AS (SELECT ow.customer_id, count(*) AS returns FROM item_returns r JOIN ow ON ow.order_id = r.order_id
-       GROUP BY ow.customer_id),
-va AS (SELECT customer_id, count(*) AS reviews,
-              {exact_round('sum(rating)', 'count(rating)', 2)} AS avg_rating
-       FROM reviews WHERE customer_id IS NOT NULL GROUP BY customer_id)
-SELECT c.customer_id, lower(trim(c.email)) AS email_norm,
-       CAST(CASE WHEN d.customer_id IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS is_survivor,
-       CAST(coalesce(oa.orders, 0) AS BIGINT) AS orders, oa.first_order_date, oa.last_order_date,
-       CAST(coalesce(oa.gross, 0) AS DECIMAL(38,2)) AS gross_spend_gbp,
-       CAST(coalesce(ra.returns, 0) AS BIGINT) AS returns,
-       CAST(coalesce(va.reviews, 0) AS BIGINT) AS reviews, va.avg_rating
-FROM customers c
-LEFT JOIN customers_dedup d ON d.customer_id = c.customer_id
-LEFT JOIN oa ON oa.customer_id = c.customer_id
-LEFT JOIN ra ON ra.customer_id = c.customer_id
-LEFT JOIN va ON va.customer_id = c.customer_id
-"""
-
-CUSTOMER_DUPLICATE_MERGE_SQL = f"""
-WITH {CUSTOMERS_DEDUP_CTE}
-SELECT o.order_id, o.customer_id,
-       CASE WHEN lower(trim(c.email)) IS NOT NULL AND lower(trim(c.email)) <> '' THEN d.customer_id
-            ELSE o.customer_id END AS merged_customer_id
-FROM shop_orders o
-LEFT JOIN customers c ON c.customer_id = o.customer_id
-LEFT JOIN customers_dedup d ON d.email_norm = lower(trim(c.email))
-"""

@@ -1,15 +1,7 @@
 """Reference SQL (DuckDB) for the fulfilment, returns and payment reconciliation reports."""
 
-from basketlens.plans.sql_helpers import ORDER_ITEMS_ENRICHED_CTE, exact_round, money
+from basketlens.plans.sql_helpers import exact_round, money
 
-RETURN_RATE_BY_CATEGORY_SQL = f"""
-WITH {ORDER_ITEMS_ENRICHED_CTE}
-SELECT e.category_name, CAST(count(DISTINCT r.return_id) AS BIGINT) AS returns_count,
-       CAST(count(DISTINCT e.order_item_id) AS BIGINT) AS sold_order_items,
-       {exact_round('count(DISTINCT r.return_id)', 'count(DISTINCT e.order_item_id)', 4)} AS return_rate
-FROM order_items_enriched e LEFT JOIN item_returns r ON r.order_item_id = e.order_item_id
-GROUP BY e.category_name ORDER BY return_rate DESC NULLS LAST, returns_count DESC
-"""
 
 _PAIRS = """
 p AS (SELECT s.shipment_id, s.carrier, datediff('day', o.order_date, s.shipped_date) AS lag,
@@ -40,19 +32,6 @@ SELECT CASE WHEN lower(trim(carrier)) = '' THEN NULL ELSE lower(trim(carrier)) E
 FROM p GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
 """
 
-RATING_BY_SHIPPING_DELAY_SQL = f"""
-WITH b AS (
-  SELECT r.rating,
-         CASE WHEN datediff('day', o.order_date, s.shipped_date) <= 1 THEN '0-1 days'
-              WHEN datediff('day', o.order_date, s.shipped_date) <= 3 THEN '2-3 days'
-              WHEN datediff('day', o.order_date, s.shipped_date) <= 7 THEN '4-7 days'
-              ELSE '8+ days' END AS ship_lag_bucket
-  FROM reviews r JOIN shipments s ON s.order_id = r.order_id JOIN shop_orders o ON o.order_id = r.order_id)
-SELECT ship_lag_bucket, CAST(count(*) AS BIGINT) AS reviews,
-       {exact_round('sum(rating)', 'count(rating)', 2)} AS avg_rating
-FROM b GROUP BY 1
-ORDER BY list_position(['0-1 days', '2-3 days', '4-7 days', '8+ days'], ship_lag_bucket)
-"""
 
 RETURN_REASONS_RANKED_SQL = f"""
 WITH g AS (SELECT return_reason, CAST(count(*) AS BIGINT) AS returns_count,

@@ -1,12 +1,7 @@
 """Reference SQL (DuckDB) for the revenue, order and product reports."""
 
-from basketlens.plans.sql_helpers import (
-    ORDER_CUSTOMER_SEQUENCE_CTE,
-    ORDER_ITEMS_ENRICHED_CTE,
-    ORDERS_CLEAN_CTE,
-    exact_round,
-    money,
-)
+from basketlens.plans.sql_helpers import exact_round, money
+
 
 TOP_ORDERS_SQL = """
 SELECT order_id, customer_id, order_date, order_total_gbp FROM shop_orders
@@ -28,12 +23,6 @@ SELECT ship_region, {exact_round('sum(order_total_gbp)', 'count(order_total_gbp)
 FROM shop_orders GROUP BY ship_region ORDER BY avg_order_value_gbp DESC NULLS LAST
 """
 
-CATEGORY_PERFORMANCE_SQL = f"""
-WITH {ORDER_ITEMS_ENRICHED_CTE}
-SELECT category_name, {money('sum(line_total_gbp)')} AS revenue_gbp, CAST(sum(quantity) AS BIGINT) AS units_sold,
-       {money('sum(gross_profit_proxy_gbp)')} AS gross_profit_proxy_gbp
-FROM order_items_enriched GROUP BY category_name ORDER BY revenue_gbp DESC NULLS LAST
-"""
 
 ABOVE_AVERAGE_ORDERS_SQL = """
 SELECT order_id, customer_id, order_total_gbp FROM shop_orders
@@ -42,26 +31,6 @@ WHERE order_total_gbp * (SELECT count(order_total_gbp) FROM shop_orders)
 ORDER BY order_total_gbp DESC
 """
 
-MONTHLY_REVENUE_GROWTH_SQL = f"""
-WITH {ORDERS_CLEAN_CTE},
-m AS (SELECT strftime(order_date, '%Y-%m') AS order_month, {money('sum(net_revenue_gbp)')} AS net_revenue_gbp
-      FROM orders_clean GROUP BY 1),
-g AS (SELECT *, lag(net_revenue_gbp) OVER (ORDER BY order_month ASC NULLS FIRST) AS prev FROM m)
-SELECT order_month, net_revenue_gbp,
-       {exact_round('(net_revenue_gbp - prev) * 100', 'prev', 2, 2, 2)} AS mom_growth_pct
-FROM g ORDER BY order_month NULLS FIRST
-"""
-
-TOP_PRODUCTS_BY_REVENUE_SHARE_SQL = f"""
-WITH {ORDER_ITEMS_ENRICHED_CTE},
-p AS (SELECT product_id, product_name, {money('round(sum(line_total_gbp), 2)')} AS revenue_gbp
-      FROM order_items_enriched GROUP BY product_id, product_name),
-r AS (SELECT *, sum(revenue_gbp) OVER () AS total_rev,
-             CAST(dense_rank() OVER (ORDER BY revenue_gbp DESC NULLS LAST) AS INTEGER) AS revenue_rank FROM p)
-SELECT product_id, product_name, revenue_gbp,
-       {exact_round('revenue_gbp * 100', 'total_rev', 2, 2, 2)} AS revenue_share_pct, revenue_rank
-FROM r WHERE revenue_rank <= 15 ORDER BY revenue_rank, product_id
-"""
 
 _KPI_SELECT = f"""
        count(DISTINCT order_id) AS orders,
@@ -70,41 +39,6 @@ _KPI_SELECT = f"""
        {money('sum(net_revenue_gbp)')} AS net_revenue_gbp,
        {exact_round('sum(order_total_gbp)', 'count(order_total_gbp)', 2, 2)} AS avg_order_value_gbp"""
 
-CHANNEL_EFFICIENCY_SQL = f"""
-WITH {ORDERS_CLEAN_CTE}
-SELECT mc.channel_name, {_KPI_SELECT}
-FROM orders_clean oc JOIN marketing_channels mc ON mc.channel_id = oc.channel_id
-GROUP BY mc.channel_name ORDER BY net_revenue_gbp DESC NULLS LAST
-"""
-
-CHANNEL_MONTH_KPIS_SQL = f"""
-WITH {ORDERS_CLEAN_CTE}
-SELECT mc.channel_name, strftime(oc.order_date, '%Y-%m') AS order_month, {_KPI_SELECT}
-FROM orders_clean oc JOIN marketing_channels mc ON mc.channel_id = oc.channel_id
-GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
-"""
-
-EXECUTIVE_KPIS_SQL = f"""
-WITH {ORDER_CUSTOMER_SEQUENCE_CTE}
-SELECT count(DISTINCT order_id) AS total_orders,
-       count(DISTINCT customer_id_clean) AS active_customers,
-       {money('sum(order_total_gbp)')} AS gross_revenue_gbp,
-       {money('sum(net_revenue_gbp)')} AS net_revenue_gbp,
-       {exact_round('sum(order_total_gbp)', 'count(order_total_gbp)', 2, 2)} AS avg_order_value_gbp,
-       {exact_round('sum(CASE WHEN customer_order_sequence > 1 THEN 1 ELSE 0 END)', 'count(*)', 4)}
-         AS repeat_order_share
-FROM order_customer_sequence
-"""
-
-CATEGORY_MONTH_REVENUE_SQL = f"""
-WITH {ORDER_ITEMS_ENRICHED_CTE},
-od AS (SELECT DISTINCT order_id, order_date FROM shop_orders)
-SELECT e.category_name, strftime(od.order_date, '%Y-%m') AS order_month,
-       {money('sum(e.line_total_gbp)')} AS revenue_gbp, CAST(sum(e.quantity) AS BIGINT) AS units_sold,
-       CAST(count(*) AS BIGINT) AS lines
-FROM order_items_enriched e LEFT JOIN od ON od.order_id = e.order_id
-GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
-"""
 
 REGION_MONTH_REVENUE_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM shop_orders)
