@@ -2,8 +2,9 @@
 
 An item is fingerprinted over its first and over its last words, as many as the largest power of two that fits in it.
 Every run of that many words in a text gets a fingerprint too. Fingerprints that differ in at most seven of 64 bits
-agree in one of eight blocks of eight bits, so looking up the blocks finds all of them. For each find, the n-grams of
-the item and of as long a stretch of the text are compared exactly.
+differ in at most one bit of one of four blocks of 16 bits, so looking up each block among the items' blocks and their
+one-bit neighbours finds all of them. For each find, the n-grams of the item and of as long a stretch of the text are
+compared exactly.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from basketlens.llm.wordarrays import Words, blocks, find_words, mix, window_has
 Batches = Iterator[pa.RecordBatch]
 
 SIZE = 5  # words in an n-gram
-BLOCKS = 8
-RADIUS = BLOCKS - 1
+BLOCKS, BLOCK_BITS = 4, 16
+RADIUS = 2 * BLOCKS - 1
 MOST_ITEMS = 20_000  # items searched for at once; a larger benchmark takes several passes
 
 
@@ -32,17 +33,28 @@ def plain_words(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
 
 
-def _bit_sums(hashes: np.ndarray) -> np.ndarray:
-    """Running counts, modulo 2**16, of the set bits of word hashes."""
-    bits = np.unpackbits(mix(hashes).view(np.uint8)).reshape(-1, 64)
-    total = np.zeros((len(hashes) + 1, 64), dtype=np.uint16)
-    np.cumsum(bits, axis=0, dtype=np.uint16, out=total[1:])
-    return total
+def fingerprints(hashes: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
+    """For each power of two in `sizes`, which bits most of that many words from each position on have set.
+
+    `digits` holds the binary digits of 64 counts side by side: bit i of digits[k] is digit k of how many words of a
+    window have bit i set. Adding the counts of two neighbouring windows gives those of one twice as long.
+    """
+    digits, size, found = [mix(hashes)], 1, {}
+    while size < max(sizes, default=0) and 2 * size <= len(hashes):
+        carry, double = np.uint64(0), []
+        for digit in digits:
+            a, b = digit[:-size], digit[size:]
+            differ = a ^ b
+            double.append(differ ^ carry)
+            carry = (a & b) | (differ & carry)
+        digits, size = [*double, carry], 2 * size
+        if size in sizes:
+            found[size] = digits[-1] | (digits[-2] & np.bitwise_or.reduce(digits[:-2])) if size > 2 else digits[-1]
+    return found
 
 
-def _fingerprints(total: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
-    """The majority of each bit over `size` words from each start on, as eight bytes."""
-    return np.packbits((total[start + size] - total[start]) * 2 > size, axis=1)
+def _block(prints: np.ndarray, b: int) -> np.ndarray:
+    return (prints >> np.uint64(b * BLOCK_BITS)).astype(np.uint16)
 
 
 @dataclass
@@ -53,7 +65,7 @@ class Target:
     item: np.ndarray
     skip: np.ndarray
     print: np.ndarray
-    lookup: list[tuple[np.ndarray, np.ndarray]]  # per block: fingerprints ordered by its value, and where a value starts
+    lookup: list[tuple[np.ndarray, np.ndarray]]  # per block: fingerprints ordered by its value or a neighbour, and where a value starts
 
 
 class Benchmark:
@@ -72,16 +84,19 @@ class Benchmark:
         weight = 1.0 / found[inverse]
         first = np.searchsorted(pairs["item"], np.arange(len(rows) + 1))
         self.grams = [dict(zip(pairs["gram"][a:b].tolist(), weight[a:b].tolist())) for a, b in zip(first[:-1], first[1:])]
-        total = _bit_sums(words.hash)
         power = np.where(self.length >= SIZE, 1 << np.floor(np.log2(np.maximum(self.length, 1))).astype(int), 0)
         self.targets = []
-        for size in np.unique(power[power > 0]).tolist():
+        changes = np.append(0, 1 << np.arange(BLOCK_BITS)).astype(np.uint16)
+        for size, prints in fingerprints(words.hash, np.unique(power[power > 0]).tolist()).items():
             items = np.flatnonzero(power == size)
             item, skip = np.tile(items, 2), np.append(np.zeros(len(items), int), self.length[items] - size)
-            prints = _fingerprints(total, words.first[item] + skip, size)
-            orders = [np.argsort(prints[:, b], kind="stable") for b in range(BLOCKS)]
-            self.targets.append(Target(size, item, skip, prints, [
-                (o, np.searchsorted(prints[o, b], np.arange(257))) for b, o in enumerate(orders)]))
+            prints, lookup = prints[words.first[item] + skip], []
+            for b in range(BLOCKS):
+                values = (_block(prints, b)[:, None] ^ changes).ravel()
+                order = np.argsort(values, kind="stable")
+                first = np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1))
+                lookup.append(((order // len(changes)).astype(np.int32), first.astype(np.int32)))
+            self.targets.append(Target(size, item, skip, prints, lookup))
 
     def similarity(self, item: int, grams: np.ndarray) -> float:
         """Weighted Jaccard similarity of an item and a stretch of text; n-grams of the text alone weigh 1."""
@@ -96,7 +111,7 @@ class Benchmark:
         n = len(words.hash)
         at = np.minimum(np.searchsorted(self.known, words.hash), len(self.known) - 1)
         familiar = np.append(0, np.cumsum(self.known[at] == words.hash))
-        total, grams = None, window_hashes(words.hash, SIZE)
+        grams, prints = window_hashes(words.hash, SIZE), fingerprints(words.hash, [t.size for t in self.targets])
         for target in self.targets:
             size = target.size
             # Where half of the words occur nowhere in the benchmark, no item can be similar enough.
@@ -104,16 +119,15 @@ class Benchmark:
             start = start[(familiar[start + size] - familiar[start]) * 2 > size]
             if not len(start):
                 continue
-            total = _bit_sums(words.hash) if total is None else total
-            seen = _fingerprints(total, start, size)
-            near = []
+            seen, near = prints[size][start], []
             for b, (order, first) in enumerate(target.lookup):
-                value = seen[:, b].astype(int)
-                found = first[value + 1] - first[value]
-                window = np.repeat(np.arange(len(start)), found)
-                entry = order[np.arange(len(window)) + np.repeat(first[value] - (np.cumsum(found) - found), found)]
-                apart = np.bitwise_count(seen.view(np.uint64)[window, 0] ^ target.print.view(np.uint64)[entry, 0])
-                close = apart <= RADIUS
+                value = _block(seen, b).astype(int)
+                hit = np.flatnonzero(first[value + 1] > first[value])
+                begin = first[value[hit]]
+                found = first[value[hit] + 1] - begin
+                window = np.repeat(hit, found)
+                entry = order[np.arange(len(window)) + np.repeat(begin - (np.cumsum(found) - found), found)]
+                close = np.bitwise_count(seen[window] ^ target.print[entry]) <= RADIUS
                 near.append(np.stack([start[window[close]] - target.skip[entry[close]], target.item[entry[close]], words.text[start[window[close]]]]))
             for begin, item, text in np.unique(np.concatenate(near, axis=1), axis=1).T.tolist():
                 a = max(begin, int(words.first[text]))
