@@ -149,9 +149,11 @@ def streaming_monthly_kpis(spark: SparkSession, paths: dict[str, str], root: str
 
 def streaming_manual_review_alerts(spark: SparkSession, paths: dict[str, str], root: str,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Review alerts for flagged order rows, kept exact as matching payments and shipments stream in."""
+    """Review alerts for flagged order rows, each logged once when the waiting input has been read to its end."""
     store = ManualReviewStore(spark, os.path.join(root, "store"))
-    return _maintained(spark, store, paths, root, max_files_per_trigger)
+    _maintained(spark, store, paths, root, max_files_per_trigger)
+    store.emit()
+    return store.current()
 
 
 def table_paths(data_dir: str) -> dict[str, str]:

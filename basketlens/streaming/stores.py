@@ -1,8 +1,8 @@
 """Stored tables kept current batch by batch, with restart safety.
 
 Rows arrive in numbered batches (a streaming micro-batch id, or a batch number chosen by a loader). Every attempt
-at a batch appends its raw rows under its own (batch, attempt) partition and writes the recomputed derived table
-as a new version; a commit marker naming the batch and attempt is appended last. Readers only see committed
+at a batch appends its raw rows under its own (batch, attempt) partition and writes what it derives from them in a
+folder of its own; a commit marker naming the batch and attempt is appended last. Readers only see committed
 attempts (and the attempt in progress), so an attempt cut short by a failure is simply never read, and a
 committed batch is skipped when it is offered again. Nothing is overwritten or deleted. Everything lives under
 one root folder on shared storage.
@@ -14,11 +14,12 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from basketlens.functions.exprs import month_str
+from basketlens.operators.replicate import replicate
 from basketlens.plans import views
 from basketlens.plans.anomalies import manual_review_orders
 from basketlens.sources.schemas import SCHEMAS
@@ -26,6 +27,7 @@ from basketlens.sources.schemas import SCHEMAS
 BATCH = "batch"
 ATTEMPT = "attempt"
 ORDER_MONTH = "order_month"
+MARK = f"{BATCH} bigint, {ATTEMPT} string"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -48,21 +50,16 @@ class BatchStore:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def commits(self) -> dict[int, str]:
-        """Committed batch id -> attempt id (one row per committed batch, a list bounded by the batch count)."""
-        marks = _read_or_none(self.spark, self._path("commits"))
-        if marks is None:
-            return {}
-        return {r[0]: r[1] for r in marks.select(BATCH, ATTEMPT).collect()}
+    def _marks(self, name: str = "commits") -> DataFrame:
+        """The finished batches (or other numbered steps) with the attempt that finished each."""
+        marks = _read_or_none(self.spark, self._path(name))
+        return self.spark.createDataFrame([], MARK) if marks is None else marks.select(BATCH, ATTEMPT)
 
-    def committed(self) -> set[int]:
-        return set(self.commits())
+    def _mark(self, batch_id: int, name: str = "commits") -> None:
+        self.spark.createDataFrame([(batch_id, self._attempt)], MARK).write.mode("append").parquet(self._path(name))
 
-    def _live_attempts(self) -> list[str]:
-        live = list(self.commits().values())
-        if self._attempt:
-            live.append(self._attempt)
-        return live
+    def last(self, name: str = "commits") -> Row | None:
+        return self._marks(name).orderBy(F.desc(BATCH)).first()
 
     def _append_raw(self, table: str, df: DataFrame, batch_id: int, by_month: bool = False) -> None:
         cols = [F.col(f.name) for f in SCHEMAS[table].fields]
@@ -77,39 +74,37 @@ class BatchStore:
         """All rows of committed attempts and of the attempt in progress."""
         df = _read_or_none(self.spark, self._path("raw", table))
         if df is None:
-            return self.spark.createDataFrame([], SCHEMAS[table])
-        return df.where(F.col(ATTEMPT).isin(self._live_attempts()))
+            none = F.lit(None).cast("string")
+            return self.spark.createDataFrame([], SCHEMAS[table]).withColumns({BATCH: none.cast("bigint"), ORDER_MONTH: none})
+        live = self._marks().select(ATTEMPT)
+        if self._attempt:
+            live = live.unionByName(self.spark.createDataFrame([(self._attempt,)], f"{ATTEMPT} string"))
+        return df.join(live, ATTEMPT, "left_semi")
 
     def _version_path(self, batch_id: int, attempt: str) -> str:
         return self._path(self.derived_name, f"{BATCH}={batch_id}", f"{ATTEMPT}={attempt}")
 
     def current(self) -> DataFrame | None:
-        done = self.commits()
-        if not done:
-            return None
-        last = max(done)
-        return self.spark.read.parquet(self._version_path(last, done[last]))
+        last = self.last()
+        return None if last is None else self.spark.read.parquet(self._version_path(*last))
 
     def apply(self, batch_id: int, orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> bool:
         """Process one batch; returns False when the batch was already committed."""
-        if batch_id in self.committed():
+        if self._marks().where(F.col(BATCH) == batch_id).take(1):
             return False
-        previous = self.current()
         self._attempt = uuid.uuid4().hex
         try:
             self._append_raw("shop_orders", orders, batch_id, by_month=True)
             self._append_raw("payments", payments, batch_id)
             self._append_raw("shipments", shipments, batch_id)
-            derived = self._recompute(batch_id, orders, payments, shipments, previous)
-            derived.write.parquet(self._version_path(batch_id, self._attempt))
-            self.spark.createDataFrame([(batch_id, self._attempt)], f"{BATCH} bigint, {ATTEMPT} string").write.mode(
-                "append").parquet(self._path("commits"))
+            self._derive(batch_id, orders, payments, shipments)
+            self._mark(batch_id)
         finally:
             self._attempt = None
         return True
 
-    def _recompute(self, batch_id, orders, payments, shipments, previous):
-        raise NotImplementedError
+    def _derive(self, batch_id: int, orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> None:
+        """Write what follows from the stored rows and this batch's; a store may leave that for later."""
 
 
 def _orders_of(raw_orders: DataFrame) -> DataFrame:
@@ -126,7 +121,8 @@ class MonthlyKpiStore(BatchStore):
 
     derived_name = "kpis"
 
-    def _recompute(self, batch_id, orders, payments, shipments, previous):
+    def _derive(self, batch_id, orders, payments, shipments):
+        previous = super().current()
         raw_orders = self.raw("shop_orders")
         new_ids = payments.select("order_id").unionByName(shipments.select("order_id")).where(
             F.col("order_id").isNotNull()).distinct()
@@ -144,12 +140,10 @@ class MonthlyKpiStore(BatchStore):
         pay = self.raw("payments").join(ids, "order_id", "left_semi")
         ship = self.raw("shipments").join(ids, "order_id", "left_semi")
         fresh = views.monthly_kpis(views.order_facts(_orders_of(month_orders), pay, ship))
-        if previous is None:
-            return fresh
-        keep = previous.join(
-            touched, previous[ORDER_MONTH].eqNullSafe(touched[ORDER_MONTH]), "left_anti"
-        )
-        return keep.unionByName(fresh)
+        if previous is not None:
+            fresh = fresh.unionByName(previous.join(
+                touched, previous[ORDER_MONTH].eqNullSafe(touched[ORDER_MONTH]), "left_anti"))
+        fresh.write.parquet(self._version_path(batch_id, self._attempt))
 
     def current(self) -> DataFrame | None:
         df = super().current()
@@ -157,19 +151,47 @@ class MonthlyKpiStore(BatchStore):
 
 
 class ManualReviewStore(BatchStore):
-    """Flagged order_quality_flags rows, with every order a batch can touch recomputed whole."""
+    """An append-only log of review alerts, one row per flagged order_quality_flags row.
+
+    An order's payments and shipments may come in any order, so batches only store rows. Orders are judged when the
+    waiting input has been read to its end: `emit` then logs the alerts of every order touched since it last ran, each
+    once, with `change` 1. If rows that come later alter an alert, the next `emit` logs the new one and takes the old
+    one back by the same row with `change` -1.
+    """
 
     derived_name = "alerts"
+    emitted = "emitted"
 
-    def _recompute(self, batch_id, orders, payments, shipments, previous):
-        touched = reduce(
-            lambda a, b: a.unionByName(b),
-            [orders.select("order_id"), payments.select("order_id"), shipments.select("order_id")],
-        ).where(F.col("order_id").isNotNull()).distinct()
-        o = _orders_of(self.raw("shop_orders")).join(touched, "order_id", "left_semi")
-        pay = self.raw("payments").join(touched, "order_id", "left_semi")
-        ship = self.raw("shipments").join(touched, "order_id", "left_semi")
-        fresh = manual_review_orders(views.order_quality_flags_weighted(o, pay, ship))
-        if previous is None:
-            return fresh
-        return previous.join(touched, "order_id", "left_anti").unionByName(fresh)
+    def log(self) -> DataFrame | None:
+        """All alerts and corrections of finished emissions; None before the first."""
+        rows = _read_or_none(self.spark, self._path(self.derived_name))
+        return None if rows is None else rows.join(self._marks(self.emitted).select(ATTEMPT), ATTEMPT, "left_semi").drop(BATCH, ATTEMPT)
+
+    def emit(self) -> bool:
+        """Log what the batches since the last emission changed; False if there were none."""
+        last, done = self.last(), self.last(self.emitted)
+        if last is None or (done is not None and done[BATCH] >= last[BATCH]):
+            return False
+        new = F.lit(True) if done is None else F.col(BATCH) > done[BATCH]
+        raw = {name: self.raw(name) for name in ("shop_orders", "payments", "shipments")}
+        touched = reduce(DataFrame.unionByName, [df.where(new).select("order_id") for df in raw.values()]).dropna().distinct()
+        orders, payments, shipments = (df.join(touched, "order_id", "left_semi") for df in raw.values())
+        flags = views.order_quality_flags_weighted(_orders_of(orders), payments, shipments)
+        change, logged = manual_review_orders(flags).withColumn("change", F.lit(1)), self.log()
+        if logged is not None:
+            change = change.unionByName(logged.join(touched, "order_id", "left_semi").withColumn("change", -F.col("change")))
+        change = change.groupBy(*views.ORDER_QUALITY_FLAGS_COLUMNS).agg(F.sum("change").alias("n")).where("n != 0")
+        rows = replicate(change.select("*", F.signum("n").cast("int").alias("change"), F.abs("n").alias("copies")).drop("n"), "copies")
+        self._attempt = uuid.uuid4().hex
+        try:
+            rows.write.parquet(self._version_path(last[BATCH], self._attempt))
+            self._mark(last[BATCH], self.emitted)
+        finally:
+            self._attempt = None
+        return True
+
+    def current(self) -> DataFrame | None:
+        """The alerts that stand: those logged and not taken back."""
+        log = self.log()
+        return None if log is None else replicate(
+            log.groupBy(*views.ORDER_QUALITY_FLAGS_COLUMNS).agg(F.sum("change").alias("copies")), "copies")

@@ -9,6 +9,7 @@ from basketlens.operators.ranking import global_row_number
 from basketlens.plans import anomalies, quality, sales, views
 from basketlens.sources.tables import load_tables
 from basketlens.streaming import queries as streams
+from basketlens.streaming.stores import ManualReviewStore
 from conftest import odd_folder
 
 TABLES = ("shop_orders", "payments", "shipments")
@@ -47,6 +48,9 @@ def test_streams_survive_restart_and_late_rows(spark, data_root):
     streams.streaming_manual_review_alerts(spark, paths, os.path.join(root, "alerts"), max_files_per_trigger=1)
     streams.streaming_order_status_counts(spark, paths["shop_orders"], os.path.join(root, "status"), 1)
     streams.streaming_payment_exceptions(spark, paths["payments"], paths["shop_orders"], os.path.join(root, "pay"), 1)
+    log = ManualReviewStore(spark, os.path.join(root, "alerts", "store")).log
+    first = log().groupBy().agg(F.count("*"), F.sum("change")).first()
+    assert first[0] == first[1] > 0
     # Restart every query from its checkpoint after the rest of the input has arrived.
     _feed(src, folder, [2, 3])
     kpis = streams.streaming_monthly_kpis(spark, paths, os.path.join(root, "kpi"), max_files_per_trigger=1)
@@ -58,6 +62,11 @@ def test_streams_survive_restart_and_late_rows(spark, data_root):
     assert _rows(kpis) == _rows(views.monthly_kpis(facts))
     assert _rows(alerts) == _rows(anomalies.manual_review_orders(
         views.order_quality_flags(t.shop_orders, t.payments, t.shipments)))
+    # Alerts of the first run stay in the log; a run without new input adds nothing.
+    size = log().count()
+    assert size >= first[0]
+    streams.streaming_manual_review_alerts(spark, paths, os.path.join(root, "alerts"), max_files_per_trigger=1)
+    assert log().count() == size
     assert _rows(status) == _rows(sales.orders_by_status(t.shop_orders))
     assert _rows(pay) == _rows(quality.payment_exceptions(t.payments, t.shop_orders))
 
