@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.bytequality import Adam
-from basketlens.llm.tables import in_text
+from basketlens.llm.tables import in_text, lowest
 from basketlens.llm.wordarrays import blocks, string_bytes
 
 Batches = Iterator[pa.RecordBatch]
@@ -150,8 +150,8 @@ def labelled_pieces(docs: DataFrame, rows: int, pieces: int) -> DataFrame:
     """`pieces` stretches spread over each of up to `rows` texts of known language, by the hash of their ids."""
     spread = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substring(
         F.col("text"), (F.length("text") * i / pieces).cast("int") + 1, F.lit(STRETCH)))
-    return (docs.filter("lang is not null and text rlike '\\\\p{L}'").select("lang", F.xxhash64("doc_id").alias("order"), spread.alias("pieces"))
-            .orderBy("order", "lang").limit(rows))
+    known = docs.filter("lang is not null and text rlike '\\\\p{L}'")
+    return lowest(known.select("lang", F.xxhash64("doc_id").alias("order"), spread.alias("pieces")), rows, "lang")
 
 
 def _label(model: LanguageModel | None) -> Callable[[Batches], Batches]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import in_text
+from basketlens.llm.tables import in_text, lowest
 from basketlens.llm.wordarrays import blocks, string_bytes
 
 Batches = Iterator[pa.RecordBatch]
@@ -127,10 +127,9 @@ def train(texts: list[np.ndarray], labels: np.ndarray, updates: int = 1000, batc
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, longest: int) -> DataFrame:
     """Up to `rows` labelled texts of at most `longest` characters, by the hash of their id: `text`, `label`."""
-    known = (labels.select("doc_id", F.col(label).cast("double").alias("label")).filter("label is not null")
-             .orderBy(F.xxhash64("doc_id"), "label").limit(rows))
+    known = labels.select("doc_id", F.col(label).cast("double").alias("label"), F.xxhash64("doc_id").alias("order")).filter("label is not null")
     return (docs.filter(F.length("text") <= longest).select("doc_id", "text")
-            .join(F.broadcast(known), "doc_id").select("doc_id", "text", "label"))
+            .join(F.broadcast(lowest(known, rows, "label")), "doc_id").select("doc_id", "text", "label"))
 
 
 def _score(model: ByteFilters) -> Callable[[Batches], Batches]:

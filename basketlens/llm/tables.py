@@ -25,6 +25,17 @@ def in_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def lowest(df: DataFrame, rows: int, *ties: str) -> DataFrame:
+    """The `rows` rows with the lowest 64-bit hash `order`.
+
+    A count comes first and tells how low about twice as many hashes lie. Rows above are dropped where they are, so what
+    the tasks send to be ordered doesn't grow with the table.
+    """
+    different = df.agg(F.approx_count_distinct("order")).first()[0]
+    share = (2 * rows + 100) / max(different, 1)
+    return (df if share >= 1 else df.filter(F.col("order") < int((share - 0.5) * 2**64))).orderBy("order", *ties).limit(rows)
+
+
 def spread_again(df: DataFrame, key: str) -> DataFrame:
     """Hide that `df` is already partitioned by its 64-bit `key`, as it is after a grouping.
 
