@@ -6,9 +6,11 @@ These are the entry points a scheduler or the command line calls. The DataFrame-
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.plans import anomalies, customers, models, operations, quality, report, sales, segments, views
+from basketlens.plans import anomalies, baskets, customers, ledger, models, operations, quality, report, sales, segments, views
 from basketlens.sources import catalog, typed
 from basketlens.streaming import queries as streams
 from basketlens.sources.tables import Tables, load_tables
@@ -452,6 +454,35 @@ def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.rfm_kmeans_segments(_facts(_tables(spark, data_dir)))
 
 
+def rfm_kmeans_segments_fixed_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's k-means segment from fixed starting centres, the same in every run."""
+    return segments.rfm_segments_from_seeds(_facts(_tables(spark, data_dir)))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that share orders, and how much more often than chance, for cross-selling."""
+    return baskets.products_bought_together(_tables(spark, data_dir).order_items)
+
+
+def order_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose header disagrees with their lines, their own total or the money paid."""
+    t = _tables(spark, data_dir)
+    return ledger.order_ledger_reconciliation(t.shop_orders, t.order_items, t.payments)
+
+
+def return_risk_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line's return risk from what was known at checkout, held out from July 2025 on."""
+    t = _tables(spark, data_dir)
+    checkout = spark.read.parquet(f"{data_dir}/checkout_context.parquet")
+    return models.return_risk_by_date(t.order_items, t.products, t.shop_orders, t.item_returns, checkout, dt.date(2025, 7, 1))
+
+
+def repeat_purchase_propensity_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known customer's chance of ordering in the last quarter of 2025, learned from earlier history."""
+    t = _tables(spark, data_dir)
+    return models.repeat_purchase_by_date(t.customers, t.shop_orders, t.item_returns, t.reviews, dt.date(2025, 10, 1), 92)
+
+
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's predicted return risk, from a model trained on earlier orders."""
     t = _tables(spark, data_dir)

@@ -14,10 +14,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.exprs import norm_text
+from basketlens.session import written
 
 # Share of the order-date range used for training; later orders are held out.
 TRAIN_SHARE = 0.8
@@ -107,7 +108,7 @@ def return_risk_model(order_items: DataFrame, products: DataFrame, orders: DataF
     feats = line_features(order_items, products, orders, returns)
     cut = _date_cut(orders, train_share)
     split = F.when(F.col("order_date") <= F.lit(cut), "train").otherwise("holdout") if cut else F.lit("holdout")
-    feats = feats.withColumn("_split", split)
+    feats = written(feats.withColumn("_split", split), "line-features")
     train = feats.where(F.col("_split") == "train")
     if cut is None or train.select("returned").distinct().count() < 2:
         return feats.select("order_item_id", F.lit(None).cast("double").alias("return_risk"),
@@ -122,6 +123,41 @@ def return_risk_model(order_items: DataFrame, products: DataFrame, orders: DataF
     )
 
 
+_CHECKOUT_NUMERIC = ["variants_in_basket", "seconds_on_page", "size_guide_opened"]
+
+
+def _scores(train: DataFrame, rows: DataFrame, numeric: list[str], categorical: list[str], label: str) -> tuple[DataFrame, Column]:
+    """`rows` ready for scoring and their probability of label 1; a constant where the training labels are all alike."""
+    low, high = train.agg(F.min(label), F.max(label)).first()
+    if low == high:
+        return rows, F.lit(float(low or 0))
+    return _fit(train, numeric, categorical, label).transform(rows), vector_to_array("probability")[1]
+
+
+def return_risk_by_date(order_items: DataFrame, products: DataFrame, orders: DataFrame, returns: DataFrame,
+                        checkout: DataFrame, cut: dt.date) -> DataFrame:
+    """Every order line's return risk as known at its checkout, learned from orders and returns dated before `cut`.
+
+    `checkout` tells how the buyer hesitated (variants in the basket, time on the page, size guide). Lines of orders
+    from `cut` on are the holdout that proves the scores; lines without an order date belong to neither part.
+    """
+    early = returns.where(F.col("return_date") < F.lit(cut))
+    context = checkout.select(
+        "order_item_id", norm_text("device").alias("device"), "size_guide_opened", "variants_in_basket",
+        F.log1p(F.greatest(F.col("seconds_on_page"), F.lit(0)).cast("double")).alias("seconds_on_page"))
+    lines = line_features(order_items, products, orders, early).join(context, "order_item_id", "left")
+    known = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in _CHECKOUT_NUMERIC}
+    missing = {f"no_{c}": F.col(c).isNull().cast("double") for c in _CHECKOUT_NUMERIC}
+    lines = written(lines.withColumns(missing).withColumns(known).withColumns({
+        "device": F.coalesce("device", F.lit("none")),
+        "split": F.when(F.col("order_date") < F.lit(cut), "train").when(F.col("order_date") >= F.lit(cut), "holdout"),
+    }), "line-features")
+    scored, risk = _scores(lines.where("split = 'train'"), lines, [*_LINE_NUMERIC, *known, *missing], [*_LINE_CATEGORICAL, "device"], "returned")
+    ever = returns.select("order_item_id").dropna().distinct().withColumn("ever", F.lit(1))
+    return scored.select("order_item_id", "split", risk.alias("return_risk")).join(ever, "order_item_id", "left").select(
+        "order_item_id", "split", F.coalesce("ever", F.lit(0)).alias("returned"), "return_risk")
+
+
 # --- repeat purchase propensity -------------------------------------------------------------------------------
 
 _CUSTOMER_NUMERIC = ["orders_before", "spend_before", "days_since_last", "days_since_first", "returns_before",
@@ -188,7 +224,7 @@ def repeat_purchase_propensity(customers: DataFrame, orders: DataFrame, returns:
         there = customers.where(F.col("signup_date").isNull() | (F.col("signup_date") <= F.lit(cut)))
         return customer_features(there, orders, returns, reviews, cut, horizon_days)
 
-    train, check = known_at(last - 2 * step), known_at(last - step)
+    train, check = written(known_at(last - 2 * step), "customer-features"), known_at(last - step)
     if train.select("ordered_again").distinct().count() < 2:
         return customers.select("customer_id", F.lit(None).cast("double").alias("propensity"))
     model = _fit(train, _CUSTOMER_NUMERIC, _CUSTOMER_CATEGORICAL, "ordered_again")
@@ -200,6 +236,22 @@ def repeat_purchase_propensity(customers: DataFrame, orders: DataFrame, returns:
     return scored_now.join(checked, "customer_id", "left")
 
 
+def repeat_purchase_by_date(customers: DataFrame, orders: DataFrame, returns: DataFrame, reviews: DataFrame,
+                            cut: dt.date, horizon_days: int) -> DataFrame:
+    """For customers who ordered before `cut`, the chance of another order in the `horizon_days` from then on.
+
+    Learned one horizon earlier, from outcomes that were known at `cut`; `ordered_again` tells what then happened.
+    """
+    def known_before(day: dt.date) -> DataFrame:
+        eve = day - dt.timedelta(days=1)
+        there = customers.where(F.col("signup_date").isNull() | (F.col("signup_date") <= F.lit(eve)))
+        return written(customer_features(there, orders, returns, reviews, eve, horizon_days).where("orders_before > 0"), "customer-features")
+
+    train = known_before(cut - dt.timedelta(days=horizon_days))
+    scored, chance = _scores(train, known_before(cut), _CUSTOMER_NUMERIC, _CUSTOMER_CATEGORICAL, "ordered_again")
+    return scored.select("customer_id", F.col("ordered_again").cast("int").alias("ordered_again"), chance.alias("propensity"))
+
+
 def propensity_check_auc(scored: DataFrame) -> float | None:
     """Held-out AUC of the propensity model on the check period."""
     test = scored.where(F.col("ordered_again_in_check").isNotNull()).select(

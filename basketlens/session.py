@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "basketlens", **conf: str) -> SparkSession:
@@ -57,3 +57,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared storage root for one job's written tables."""
     root = storage_root(spark)
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """`df` written once under the storage root and read back, for tables that several later steps need."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,15 +3,16 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from pyspark.sql import functions as F
 
 from basketlens.functions.exprs import ratio
-from basketlens.plans import anomalies, customers, models, quality, sales, views
+from basketlens.plans import anomalies, baskets, customers, ledger, models, quality, sales, segments, views
 from basketlens.sources.schemas import TABLE_NAMES
-from basketlens.sources.tables import load_table
+from basketlens.sources.tables import load_table, load_tables
 from basketlens.sources.typed import load_with_constraint_quarantine
 from conftest import make_tables
 
@@ -49,7 +50,7 @@ def shop(spark):
 
 
 def _rows(df, *columns):
-    return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
+    return sorted((tuple(r) for r in df.select(*(columns or ["*"])).collect()), key=repr)
 
 
 def _facts(t):
@@ -104,6 +105,46 @@ def test_later_returns_are_not_history(spark, shop):
     assert (before.returns_before, after.returns_before) == (1.0, 0.0)
 
 
+def test_ledger_gaps(spark):
+    good = dict(order_id=1, subtotal_gbp=D("10.00"), discount_gbp=D("1.00"), shipping_fee_gbp=D("2.00"), order_total_gbp=D("11.00"))
+    paid = dict(payment_id=1, order_id=1, amount_paid_gbp=D("11.00"))
+    t = make_tables(spark, shop_orders=[good, good, dict(order_id=2, order_total_gbp=D("5.00")), dict(good, order_id=3)], payments=[paid, paid],
+                    order_items=[dict(order_item_id=i, order_id=o, line_total_gbp=D("5.00")) for i, o in enumerate((1, 1, 3, 9))])
+    assert _rows(ledger.order_ledger_reconciliation(t.shop_orders, t.order_items, t.payments), "order_id", "lines_gap_gbp", "total_gap_gbp", "paid_gap_gbp") == [
+        (2, D("0.00"), D("5.00"), D("5.00")), (3, D("5.00"), D("0.00"), D("11.00"))]
+
+
+def test_products_that_share_orders(spark):
+    lines = [(1, 10), (1, 20), (1, 10), (2, 10), (3, 20), (3, 30), (None, 10), (4, None)]
+    found = baskets.products_bought_together(spark.createDataFrame(lines, "order_id long, product_id long"))
+    assert sorted(map(tuple, found.collect())) == [(10, 20, 1, 2, 0.5, 0.75), (20, 10, 1, 2, 0.5, 0.75), (20, 30, 1, 2, 0.5, 1.5), (30, 20, 1, 1, 1.0, 1.5)]
+
+
+def test_scores_use_only_what_was_known(spark, shop):
+    cut = _d("2024-03-01")
+    late = spark.createDataFrame([(1, 3, _d("2024-05-01"))], "return_id long, order_item_id long, return_date date")
+    checkout = spark.createDataFrame([(1, "Phone", None, 5, 0)], "order_item_id long, device string, variants_in_basket int, seconds_on_page int, size_guide_opened int")
+    risks = models.return_risk_by_date(shop.order_items, shop.products, shop.shop_orders, late, checkout, cut)
+    assert _rows(risks) == [(1, "train", 0, 0.0), (2, "train", 0, 0.0), (3, "holdout", 1, 0.0), (4, "train", 0, 0.0)]
+    again = models.repeat_purchase_by_date(shop.customers, shop.shop_orders, late.withColumn("order_id", F.lit(1)), shop.reviews, cut, 60)
+    assert _rows(again) == [(1, 1, 0.0), (2, 0, 0.0)]
+
+
+def test_segments_from_fixed_seeds_match_brute_force(spark, data_root):
+    t = load_tables(spark, f"{data_root}/sf0.001")
+    rows = [r for r in segments.rfm_segments_from_seeds(_facts(t)).collect() if r.segment]
+    x = np.array([(r.recency_days, np.log1p(r.frequency), np.log1p(max(float(r.monetary_gbp), 0))) for r in rows])
+    x = (x - x.mean(0)) / x.std(0)
+    centres, label = np.array(segments.SEEDS), None
+    while True:
+        nearest = ((x[:, None] - centres) ** 2).sum(2).argmin(1)
+        if label is not None and (nearest == label).all():
+            break
+        label = nearest
+        centres = np.array([x[label == i].mean(0) if (label == i).any() else c for i, c in enumerate(centres)])
+    assert [r.segment - 1 for r in rows] == label.tolist()
+
+
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "c.csv").write_text("category_name,category_id,category_name_raw,category_code\nToys,7,toys,T\n")
     row = load_table(spark, "categories", str(tmp_path / "c.csv"), "csv").first()
