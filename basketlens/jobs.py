@@ -365,13 +365,8 @@ def duplicate_order_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per suspicious order: high value, flagged, or duplicate-looking."""
     t = _tables(spark, data_dir)
-    o = t.shop_orders
     return anomalies.order_anomaly_report(
-        o,
-        anomalies.orders_above_percentile(o),
-        anomalies.manual_review_orders(views.order_quality_flags_weighted(o, t.payments, t.shipments)),
-        anomalies.duplicate_order_signatures(o),
-    )
+        t.shop_orders, views.order_quality_flags_weighted(t.shop_orders, t.payments, t.shipments))
 
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

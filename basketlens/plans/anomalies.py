@@ -49,8 +49,8 @@ def _exact_threshold(totals: DataFrame, pos: int, p: float, accuracy: int) -> Da
     return value_at_position(totals, "order_total_gbp", at, "_pos")
 
 
-def orders_above_percentile(orders: DataFrame, p: float = 0.99, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Order rows at or above the linearly interpolated p-th percentile of order total.
+def _above_percentile(orders: DataFrame, p: float = 0.99, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """`orders_above_percentile` in no order.
 
     Being at or above the interpolated value is the same as being at or above the value at sorted position
     ceil(p * (n - 1)), so the threshold is an exact order statistic, found in integer arithmetic on a narrow,
@@ -67,10 +67,14 @@ def orders_above_percentile(orders: DataFrame, p: float = 0.99, accuracy: int =
         .crossJoin(F.broadcast(threshold))
         .where(F.col("order_total_gbp") >= F.col("_threshold"))
         .select(*ORDER_COLUMNS)
-        .orderBy(F.col("order_total_gbp").desc())
     )
 
 
+def orders_above_percentile(orders: DataFrame, p: float = 0.99, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """Order rows at or above the linearly interpolated p-th percentile of order total, largest first."""
+    return _above_percentile(orders, p, accuracy).orderBy(F.col("order_total_gbp").desc())
+
+
 def top_bucket_orders(orders: DataFrame, buckets: int = 100, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Order rows in the last of `buckets` equal-count buckets by (total, order id), NULL totals first.
 
@@ -104,32 +108,42 @@ def top_bucket_orders(orders: DataFrame, buckets: int = 100, accuracy: int = APP
 FLAG_COLUMNS = ("refund_mismatch_flag", "negative_ship_lag_flag", "delivery_sequence_flag", "cancelled_but_paid_flag")
 
 
+def _flagged(flags: DataFrame) -> DataFrame:
+    return flags.where(reduce(lambda a, b: a | b, [F.col(c) == 1 for c in FLAG_COLUMNS]))
+
+
 def manual_review_orders(flags: DataFrame) -> DataFrame:
     """order_quality_flags rows that raise any of the four flags, by date then order id.
 
     Given the weighted form (with a `mult` column), rows are filtered first and only flagged rows are expanded.
     """
-    any_flag = reduce(lambda a, b: a | b, [F.col(c) == 1 for c in FLAG_COLUMNS])
-    flagged = flags.where(any_flag)
+    flagged = _flagged(flags)
     if "mult" in flags.columns:
         flagged = replicate(flagged, "mult")
     return flagged.select(*ORDER_QUALITY_FLAGS_COLUMNS).orderBy(
         F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first())
 
 
-def duplicate_order_signatures(orders: DataFrame) -> DataFrame:
-    """(customer, date, total) combinations on more than one order row; NULLs group together."""
+def _repeated_signatures(orders: DataFrame) -> DataFrame:
     return (
         orders.groupBy(*SIGNATURE)
         .agg(F.count(F.lit(1)).cast("bigint").alias("duplicate_count"))
         .where(F.col("duplicate_count") > 1)
-        .orderBy(F.col("duplicate_count").desc(), F.col("order_date").asc_nulls_first())
     )
 
 
-def order_anomaly_report(orders: DataFrame, high_value: DataFrame, review: DataFrame, signatures: DataFrame) -> DataFrame:
-    """One row per order raising at least one of: high value, manual review, duplicate signature."""
-    sig = signatures.select(*[F.col(c).alias("_s_" + c) for c in SIGNATURE])
+def duplicate_order_signatures(orders: DataFrame) -> DataFrame:
+    """(customer, date, total) combinations on more than one order row; NULLs group together."""
+    return _repeated_signatures(orders).orderBy(F.col("duplicate_count").desc(), F.col("order_date").asc_nulls_first())
+
+
+def order_anomaly_report(orders: DataFrame, flags: DataFrame) -> DataFrame:
+    """One row per order raising at least one of: high value, manual review, duplicate signature.
+
+    `flags` is order_quality_flags in its weighted or its expanded form.
+    """
+    high_value, review = _above_percentile(orders), _flagged(flags)
+    sig = _repeated_signatures(orders).select(*[F.col(c).alias("_s_" + c) for c in SIGNATURE])
     match = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col("_s_" + c)) for c in SIGNATURE])
     dup_ids = orders.select("order_id", *SIGNATURE).join(sig, match, "left_semi")
     tagged = reduce(

@@ -131,11 +131,13 @@ def duplicate_customer_emails(customers: DataFrame) -> DataFrame:
     )
 
 
+def names_differ() -> F.Column:
+    return norm_text("category_name") != norm_text("category_name_raw")
+
+
 def category_name_mismatches(categories: DataFrame) -> DataFrame:
     """Categories whose curated and raw names differ beyond case and outer spaces (NULL names not reported)."""
-    return categories.where(norm_text("category_name") != norm_text("category_name_raw")).select(
-        "category_id", "category_name", "category_name_raw"
-    )
+    return categories.where(names_differ()).select("category_id", "category_name", "category_name_raw")
 
 
 def missing_customer_fields(customers: DataFrame) -> DataFrame:
@@ -165,65 +167,79 @@ def _order_copies(orders: DataFrame, *cols: str) -> DataFrame:
     return orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_copies"), *[F.any_value(c).alias(c) for c in cols])
 
 
+def _exception_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Exception payments with their order's total and its number of stored rows, `_copies`."""
+    flagged = payments.where(payment_exception_condition()).select(
+        "order_id", "amount_paid_gbp", "refund_amount_gbp", "payment_status"
+    )
+    return flagged.join(_order_copies(orders, "order_total_gbp"), "order_id", "inner")
+
+
 def payment_exceptions(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Exception payments, one row per (payment row, order row) of the same order, with the order total.
 
     Orders are reduced to one row per id with a copy count before the join and expanded after it, so a heavily
     repeated order does not concentrate the join.
     """
-    flagged = payments.where(payment_exception_condition()).select(
-        "order_id", "amount_paid_gbp", "refund_amount_gbp", "payment_status"
-    )
-    j = flagged.join(_order_copies(orders, "order_total_gbp"), "order_id", "inner")
-    return replicate(j, "_copies").select(
+    return replicate(_exception_payments(payments, orders), "_copies").select(
         "order_id", "amount_paid_gbp", "refund_amount_gbp", "order_total_gbp", "payment_status"
     )
 
 
-def shipping_sequence_exceptions(shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Shipments dispatched before their order date, or delivered before dispatch, once per order row."""
+def _exception_shipments(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Shipments out of sequence with their order's date and its number of stored rows, `_copies`."""
     j = shipments.select("shipment_id", "order_id", "shipped_date", "delivered_date").join(
         _order_copies(orders, "order_date"), "order_id", "inner"
     )
     cond = F.coalesce(F.col("shipped_date") < F.col("order_date"), F.lit(False)) | F.coalesce(
         F.col("delivered_date") < F.col("shipped_date"), F.lit(False)
     )
-    return replicate(j.where(cond), "_copies").select(
+    return j.where(cond)
+
+
+def shipping_sequence_exceptions(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Shipments dispatched before their order date, or delivered before dispatch, once per order row."""
+    return replicate(_exception_shipments(shipments, orders), "_copies").select(
         "shipment_id", "order_id", "order_date", "shipped_date", "delivered_date")
 
 
+def discount_too_large() -> F.Column:
+    return F.col("discount_gbp") > F.col("quantity") * F.col("unit_price_gbp")
+
+
 def discount_exceptions(order_items: DataFrame) -> DataFrame:
     """Lines whose discount is strictly larger than quantity times unit price."""
-    return order_items.where(F.col("discount_gbp") > F.col("quantity") * F.col("unit_price_gbp")).select(
+    return order_items.where(discount_too_large()).select(
         "order_item_id", "order_id", "quantity", "unit_price_gbp", "discount_gbp"
     )
 
 
 def quality_scorecard(tables: Tables) -> DataFrame:
-    """How many rows or values each data-quality check flags, all twelve checks in one job."""
-
-    def rows(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("bigint").alias("flagged")).select(
-            F.lit(name).alias("check_name"), "flagged")
-
-    def value(name: str, df: DataFrame, column: str) -> DataFrame:
-        return df.select(F.lit(name).alias("check_name"), F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias(
-            "flagged"))
+    """How many rows or values each data-quality check flags, all twelve checks in one job.
 
+    Checks that look at one row at a time share one pass over their table.
+    """
     t = tables
-    type_total = type_violations(t).agg(F.sum("violations").alias("v"))
-    cust = missing_customer_fields(t.customers)
-    return _union([
-        rows("primary_key_violations", primary_key_violations(t)),
-        rows("foreign_key_violations", foreign_key_violations(t)),
-        value("type_violations", type_total, "v"),
-        rows("duplicate_customer_emails", duplicate_customer_emails(t.customers)),
-        rows("category_name_mismatches", category_name_mismatches(t.categories)),
-        rows("payment_exceptions", payment_exceptions(t.payments, t.shop_orders)),
-        rows("shipping_sequence_exceptions", shipping_sequence_exceptions(t.shipments, t.shop_orders)),
-        rows("discount_exceptions", discount_exceptions(t.order_items)),
-        value("missing_customer_city", cust, "customers_missing_city"),
-        value("missing_customer_email", cust, "customers_missing_email"),
-        value("missing_payment_method", missing_payment_methods(t.payments), "payments_missing_method"),
-        value("missing_review_text", missing_review_text(t.reviews), "reviews_missing_text"),
-    ])
+    passes = {name: [("type_violations", F.count_if(too_long(name, c))) for c in string_columns(name)]
+              for name in TABLE_NAMES}
+    passes["categories"].append(("category_name_mismatches", F.count_if(names_differ())))
+    passes["order_items"].append(("discount_exceptions", F.count_if(discount_too_large())))
+    passes["customers"] += [("missing_customer_city", missing_count("city")), ("missing_customer_email", missing_count("email"))]
+    passes["payments"].append(("missing_payment_method", missing_count("payment_method")))
+    passes["reviews"].append(("missing_review_text", missing_count("review_text")))
+
+    def counts(df: DataFrame, checks: list[tuple[str, F.Column]]) -> DataFrame:
+        return df.agg(F.array(*[
+            F.struct(F.lit(name).alias("check_name"), F.coalesce(n, F.lit(0)).cast("bigint").alias("flagged"))
+            for name, n in checks]).alias("_c")).select(F.inline("_c"))
+
+    rows = F.count(F.lit(1))
+    copies = F.sum("_copies")
+    found = [counts(t.get(name), checks) for name, checks in passes.items() if checks] + [
+        counts(primary_key_violations(t), [("primary_key_violations", rows)]),
+        counts(foreign_key_violations(t), [("foreign_key_violations", rows)]),
+        counts(duplicate_customer_emails(t.customers), [("duplicate_customer_emails", rows)]),
+        counts(_exception_payments(t.payments, t.shop_orders), [("payment_exceptions", copies)]),
+        counts(_exception_shipments(t.shipments, t.shop_orders), [("shipping_sequence_exceptions", copies)]),
+    ]
+    return _union(found).groupBy("check_name").agg(F.sum("flagged").alias("flagged"))
