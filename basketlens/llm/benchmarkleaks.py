@@ -108,6 +108,8 @@ class Benchmark:
     def search(self, words: Words, least: float) -> dict[tuple[int, int], tuple[float, int]]:
         """Per (text, item) found, the highest similarity and the word it starts at."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
+        if not self.targets:
+            return best
         n = len(words.hash)
         at = np.minimum(np.searchsorted(self.known, words.hash), len(self.known) - 1)
         familiar = np.append(0, np.cumsum(self.known[at] == words.hash))
@@ -180,8 +182,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     Returns the columns of `docs` except `text`, with `item_id`, the word where the passage starts, the item's length
     in words and the weighted similarity of their word 5-grams added (or replaced); one row per document and item,
     none for clean documents. Case and punctuation don't count. Items of fewer than five words, NULL ones included,
-    are too short to tell from chance and are not searched for; NULL texts hold nothing; repeated rows are searched
-    alike. The benchmark is taken to the workers in parts of at most `MOST_ITEMS` items, each part one pass.
+    are too short to tell from chance and are not searched for; a benchmark without others finds nothing.
+    NULL texts hold nothing; repeated rows are searched alike. The benchmark is taken to the workers in parts of at most
+    `MOST_ITEMS` items, each part one pass.
     """
     made = ["item_id", "first_word", "n_words", "similarity"]
     carried = F.struct(*(c for c in docs.columns if c not in ("text", *made))).alias("carried")

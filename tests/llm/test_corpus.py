@@ -173,3 +173,16 @@ def test_models_on_held_out_rows(spark, docs, data_root):
     odd = {r.doc_id: r for r in name_languages(docs, rows).collect()}
     assert [odd[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and 0 < odd[7].score <= 1
     assert name_languages(docs, rows.limit(0)).filter("lang_pred = 'und'").count() == 3
+
+
+def test_empty_tables(spark, docs):
+    none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    items = spark.createDataFrame([], "item_id long, text string")
+    wordless = spark.createDataFrame([(1, None), (2, "")], "item_id long, text string")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    for empty in (cut_repeated_passages(none), packing.pack_sequences(none), wordpieces.count_word_pieces(none), find_leaks(none, items),
+                  find_leaks(docs, items), find_leaks(docs, wordless), judge_urls(pages, [("allow", "com/")]), keep_good_documents(none, labels),
+                  score_quality(none, labels), score_toxicity(none, labels)):
+        assert empty.count() == 0 and empty.collect() == []
+    for whole in (drop_leaking(docs, items), keep_good_documents(docs, labels), score_quality(docs, labels), score_toxicity(docs, labels)):
+        assert len(whole.collect()) == 14
