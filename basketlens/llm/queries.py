@@ -33,7 +33,8 @@ def lexical_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words kept and removed per document when every passage of 35 words found twice is cut out."""
     kept = cut_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))  # the same words give the same checksum, however spaced
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.tables import in_text, row_key, spread_again
-from basketlens.llm.wordarrays import Words, blocks, find_words, window_hashes
+from basketlens.llm.wordarrays import Words, blocks, find_words, string_bytes, window_hashes
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -129,24 +129,23 @@ def _cut(window: int) -> Callable[[Batches], Batches]:
             n_words = np.diff(words.first)
             removed = np.bincount(words.text[~kept], minlength=batch.num_rows)
             out = batch.drop_columns(["starts"])
-            out = out.set_column(out.schema.get_field_index("text"), "text", _joined(words, kept, batch.num_rows))
+            out = out.set_column(out.schema.get_field_index("text"), "text", _without(batch.column("text"), words, kept))
             yield out.append_column("n_words", pa.array(n_words)).append_column("n_removed", pa.array(removed))
     return run
 
 
-def _joined(words: Words, kept: np.ndarray, rows: int) -> pa.Array:
-    """The kept words of each text, one space between two."""
-    start, text = words.start[kept], words.text[kept]
-    size = words.end[kept] - start + 1
-    stop = np.cumsum(size)
-    source = np.append(words.data, np.uint8(32))
-    out = source[np.arange(stop[-1] if len(stop) else 0) + np.repeat(start - (stop - size), size)]
-    out[stop - 1] = 32
-    last = np.flatnonzero(np.append(text[1:] != text[:-1], True)) if len(text) else text
-    out = np.delete(out, stop[last] - 1)  # no space after a text's last word
-    length = np.bincount(text, weights=size, minlength=rows).astype(np.int64)
-    offsets = np.append(0, np.cumsum(np.maximum(length - 1, 0))).astype(np.int32)
-    return pa.Array.from_buffers(pa.string(), rows, [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(out.tobytes())])
+def _without(column: pa.Array, words: Words, kept: np.ndarray) -> pa.Array:
+    """The texts without their runs of unkept words; what stands before and after a run stays as it is."""
+    _, offsets = string_bytes(column)
+    gone, apart = ~kept, words.text[1:] != words.text[:-1]
+    first = gone & np.append(True, kept[:-1] | apart)[: len(gone)]
+    last = gone & np.append(kept[1:] | apart, True)[: len(gone)]
+    change = np.zeros(len(words.data) + 1, dtype=np.int8)
+    change[words.start[first]] += 1
+    change[words.end[last]] -= 1
+    stays = np.cumsum(change[:-1], dtype=np.int8) == 0
+    left = np.append(0, np.cumsum(stays))[offsets].astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(column), [None, pa.py_buffer(left.tobytes()), pa.py_buffer(words.data[stays].tobytes())])
 
 
 def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", window: int = 35, anchor: int = 8,
@@ -154,9 +153,9 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", window: in
     """Remove every word that lies in a run of `window` words occurring more than once in the corpus.
 
     Occurrences count within one text as well as across texts, and all of them go. Returns the rows of `docs` with
-    `text` replaced by the kept words, one space between two, and the counts `n_words` and `n_removed` added. NULL
-    and blank texts become empty strings with zero counts; texts shorter than the window lose nothing; rows that
-    repeat an earlier row are copies of it, so longer ones end up empty. Existing columns named like the two counts
+    these passages cut out of `text` and the counts `n_words` and `n_removed` added. All else in a text stays, line breaks
+    and indentation included. NULL texts become empty strings; texts shorter than the window lose nothing; rows that
+    repeat an earlier row are copies of it, so longer ones end up without words. Existing columns named like the two counts
     are replaced. `anchor` is the length of the sequences that the tree is cut at; those found more than `crowd`
     times are lengthened to the window itself. Neither changes the result.
     """

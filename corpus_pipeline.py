@@ -34,7 +34,7 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 35 words that occur more than once; a document with nothing else goes."""
-    cut = cut_repeated_passages(docs).filter("text != ''")
+    cut = cut_repeated_passages(docs).filter("n_removed < n_words")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

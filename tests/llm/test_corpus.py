@@ -45,23 +45,41 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "clash", None) for i, t in texts], SCHEMA).repartition(3).persist()
 
 
+def _cut_out(text, keep):
+    """The text without each run of words not to keep, from the run's first character to its last."""
+    spans, out, at = [m.span() for m in WORDS.finditer(text)], "", 0
+    for i, (start, end) in enumerate(spans):
+        if not keep[i]:
+            out += text[at:start] if i == 0 or keep[i - 1] else ""
+            at = end
+    return out + text[at:]
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     windows = Counter()
     split = [WORDS.findall(t or "") for _, t in texts]
     for words in split:
         windows.update(tuple(words[i : i + 35]) for i in range(len(words) - 34))
     want = []
-    for (doc_id, _), words in zip(texts, split):
+    for (doc_id, text), words in zip(texts, split):
         keep = [True] * len(words)
         for i in range(len(words) - 34):
             if windows[tuple(words[i : i + 35])] > 1:
                 keep[i : i + 35] = [False] * 35
-        want.append((doc_id, len(words), keep.count(False), " ".join(w for w, k in zip(words, keep) if k)))
+        want.append((doc_id, len(words), keep.count(False), _cut_out(text or "", keep)))
     for crowd in (50_000, 1):
         rows = cut_repeated_passages(docs, crowd=crowd).select("doc_id", "n_words", "n_removed", "text").collect()
         assert sorted(map(tuple, rows), key=repr) == sorted(want, key=repr)
 
 
+def test_cutting_keeps_the_layout_of_a_text(spark):
+    rng = np.random.default_rng(4)
+    passage, clean = _prose(rng, 40), "def f(x):\n\tif x:\n\t    return  1\n\n"
+    texts = [(1, clean), (2, f"{clean}{passage}\n\n  the end\n"), (3, passage)]
+    cut = {r.doc_id: r.text for r in cut_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert cut == {1: clean, 2: f"{clean}\n\n  the end\n", 3: ""}
+
+
 def test_near_copies_share_a_class(docs):
     rows = {r.doc_id: r for r in similar_documents(docs).collect()}
     assert [rows[i].class_id for i in (8, 9, 10, 11)] == [8] * 4
