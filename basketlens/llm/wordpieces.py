@@ -30,11 +30,14 @@ def default_vocabulary() -> str:
 
 
 def read_vocabulary(model_file: str) -> tuple[list[str], list[str]]:
-    """The pieces of a SentencePiece model that begin a word (without their mark) and those that continue one."""
+    """The pieces of a SentencePiece model that begin a word (without their mark) and those that continue one.
+
+    The mark alone is a piece too, given as an empty one: it begins words whose first letters have no marked piece.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
               if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-    return [p[1:] for p in pieces if len(p) > 1 and p[0] == "▁"], [p for p in pieces if "▁" not in p]
+    return [p[1:] for p in pieces if p[0] == "▁"], [p for p in pieces if "▁" not in p]
 
 
 class PieceCounter(dict):
@@ -55,9 +58,11 @@ class PieceCounter(dict):
                         self.next.append({})
                         ends.append(False)
                     node = self.next[node][char]
-                ends[node] = node > self.CONTINUE
+                ends[node] = node != self.CONTINUE
         self.link: list[int] = [-1] * len(self.next)
         self.settled = [0] * len(self.next)
+        if ends[self.BEGIN]:
+            self.link[self.BEGIN], self.settled[self.BEGIN] = self.CONTINUE, 1
         queue = deque([self.BEGIN, self.CONTINUE])
         while queue:
             parent = queue.popleft()

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -123,10 +124,13 @@ def test_neighbours_share_words():
 
 
 def test_word_pieces_equal_the_reference_tokenizer(docs, texts):
-    begin, further = wordpieces.read_vocabulary(wordpieces.default_vocabulary())
-    vocabulary = {p: i for i, p in enumerate([*begin, *("##" + p for p in further), "[UNK]"])}
+    model = sentencepiece.SentencePieceProcessor(model_file=wordpieces.default_vocabulary())
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+    vocabulary = {p: i for i, p in enumerate([*(p if p[0] == "▁" else "##" + p for p in pieces), "[UNK]"])}
     reference = Tokenizer(models.WordPiece(vocabulary, unk_token="[UNK]", max_input_chars_per_word=10**6))
-    reference.pre_tokenizer = pre_tokenizers.Whitespace()
+    reference.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Whitespace(), pre_tokenizers.Metaspace(prepend_scheme="always", split=False)])
+    texts = [*texts, (13, "In 2024 ñandú 12345 x1 ñ 7")]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(texts[-1:], "doc_id long, text string"))
     want = sorted(((i, len(reference.encode(t or "").ids)) for i, t in texts), key=repr)
     assert sorted(((r.doc_id, r.n_tokens) for r in wordpieces.count_word_pieces(docs).collect()), key=repr) == want
 
