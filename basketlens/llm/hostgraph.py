@@ -2,7 +2,8 @@
 
 Hosts form a graph: links between pages, and each host's ties with the domain it belongs to. Trust starts at hosts
 whose pages the rules allow and follows edges forwards; distrust starts at hosts whose pages they block and follows
-edges backwards, since who links to a bad host is suspect. Both are personalised PageRank walks.
+edges backwards, since who links to a bad host is suspect. Both are personalised PageRank walks. A third walk takes the same
+way as distrust but starts at all hosts alike; it tells how much of what reaches a host is distrust.
 """
 
 from __future__ import annotations
@@ -63,36 +64,42 @@ def host_edges(pages: DataFrame) -> DataFrame:
 def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 10) -> DataFrame:
     """Personalised PageRank of `trust` along the edges and of `distrust` against them, from the seeds' own values.
 
-    `seeds` has one row per host with `trust` and `distrust`; each column is scaled to the sum 1. Returns one row
-    per host that either walk reaches within `steps` edges.
+    `seeds` has one row per host with `trust` and `distrust`; each column is scaled to the sum 1. `company` is the
+    PageRank against the edges from a start of 1 at every host, scaled like `distrust`: what distrust would be if all
+    hosts were bad. A host's own start is left out of it where the host has neither trust nor distrust to start with,
+    since that says nothing about the host. Returns one row per host that a walk reaches within `steps` edges.
     """
     both = (edges.select(F.lit("trust").alias("kind"), "source", "target", "weight")
-            .unionByName(edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"),
+            .unionByName(edges.select(F.explode(F.array(F.lit("distrust"), F.lit("company"))).alias("kind"), F.col("target").alias("source"),
                                       F.col("source").alias("target"), "weight")))
     out = both.groupBy("kind", "source").agg(F.sum("weight").alias("out"))
     moves = stored(both.join(out, ["kind", "source"]).select("kind", "source", "target", (F.col("weight") / F.col("out")).alias("part")),
                    "host-moves")
-    values = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "value")).filter("value > 0")
-    total = values.groupBy("kind").agg(F.sum("value").alias("total"))
-    start = stored(values.join(F.broadcast(total), "kind").select("host", "kind", (F.col("value") / F.col("total")).alias("value")),
+    started = F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust", F.lit("company"), F.lit(1.0))
+    values = (seeds.select("host", (F.col("trust") + F.col("distrust") > 0).alias("known"), F.explode(started).alias("kind", "value"))
+              .filter("value > 0").withColumn("scale", F.when(F.col("kind") == "company", "distrust").otherwise(F.col("kind"))))
+    total = values.filter("kind = scale").groupBy("scale").agg(F.sum("value").alias("total"))
+    start = stored(values.join(F.broadcast(total), "scale").select("host", "kind", "known", (F.col("value") / F.col("total")).alias("value")),
                    "host-seeds")
-    rank = start
+    rank = start.drop("known")
     for step in range(1, steps + 1):
         moved = (rank.withColumnRenamed("host", "source").join(moves, ["kind", "source"])
                  .select(F.col("target").alias("host"), "kind", (F.col("value") * F.col("part") * damping).alias("value")))
-        rank = (moved.unionByName(start.withColumn("value", F.col("value") * (1 - damping)))
+        own = start if step < steps else start.filter("known")
+        rank = (moved.unionByName(own.select("host", "kind", (F.col("value") * (1 - damping)).alias("value")))
                 .groupBy("host", "kind").agg(F.sum("value").alias("value")))
         if step % 5 == 0 and step < steps:
             rank = stored(rank, "host-ranks")
     return rank.groupBy("host").agg(*(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("value"))), F.lit(0.0)).alias(k)
-                                      for k in ("trust", "distrust")))
+                                      for k in ("trust", "distrust", "company")))
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[Rule], threshold: float = 0.5) -> DataFrame:
     """A verdict for the `url` of every row of `pages`: `allow` or `block`.
 
-    The longest fitting rule decides. Elsewhere a host is blocked if distrust makes up more than `threshold` of the
-    trust and distrust that reach it; a host that neither reaches, an empty one included, is allowed. Returns the
+    The longest fitting rule decides. Elsewhere a host is blocked if distrust makes up more than `threshold` both of the
+    trust and distrust that reach it and of what would reach it if all hosts were bad, so a trace of distrust alone
+    blocks no host; a host that distrust doesn't reach, an empty one included, is allowed. Returns the
     columns of `pages` except `html`, with `host`, `path`, `rule` (NULL where none fits), `trust`, `distrust` and
     `verdict` added or replaced. NULL urls have an empty host and path; repeated rows are judged alike.
     """
@@ -103,7 +110,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], threshold: float = 0.5)
     share = lambda verdict: F.avg((F.coalesce(F.col("judged.verdict"), F.lit("")) == verdict).cast("double"))
     seeds = judged.filter("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     ranks = spread_trust(host_edges(pages), seeds)
-    suspect = F.coalesce(F.col("distrust") > threshold * (F.col("trust") + F.col("distrust")), F.lit(False))
+    most = F.greatest(F.col("trust") + F.col("distrust"), F.col("company"))
+    suspect = F.coalesce(F.col("distrust") > threshold * most, F.lit(False))
     return judged.join(ranks, "host", "left").select(
         *carried, "url", "host", "path", F.col("judged.rule").alias("rule"), "trust", "distrust",
         F.coalesce("judged.verdict", F.when(suspect, "block").otherwise("allow")).alias("verdict"))

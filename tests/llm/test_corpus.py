@@ -157,6 +157,16 @@ def test_urls(spark):
     assert (got[1].host, got[1].path, got[2].path, got[4].host, got[5].path) == ("bad.example.com", "/en/1", "/en/1", "", "")
 
 
+def test_a_trace_of_distrust_blocks_no_host(spark):
+    """One page in four of the first hosts is blocked by a rule, and three in four of the last host."""
+    paths = {"a.mild.net": "es en en de", "b.mild.net": "en es en en", "c.mild.net": "en en", "d.grim.net": "es es en es"}
+    urls = [f"http://{host}/{path}/" for host, found in paths.items() for path in found.split()]
+    pages = spark.createDataFrame([(u, "") for u in urls], "url string, html string")
+    judged = judge_urls(pages, [("block", "net/es/")]).filter("rule is null")
+    assert {(r.host, r.verdict) for r in judged.collect()} == {
+        ("a.mild.net", "allow"), ("b.mild.net", "allow"), ("c.mild.net", "allow"), ("d.grim.net", "block")}
+
+
 def test_quality_rules(spark, docs):
     assert rejects_few(0, 1000, 0.005, 0.01) and not rejects_few(0, 500, 0.005, 0.01) and not rejects_few(9, 1000, 0.005, 0.5)
     labels = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
