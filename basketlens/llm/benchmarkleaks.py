@@ -1,7 +1,8 @@
 """Find passages of a benchmark in a corpus by SimHash fingerprints of item-sized windows.
 
-An item is fingerprinted over its first and over its last words, as many as the largest power of two that fits in it.
-Every run of that many words in a text gets a fingerprint too. Fingerprints that differ in at most seven of 64 bits
+An item is fingerprinted over its first, middle and last words, each time a quarter of the largest power of two that fits
+in it, but at least eight words where it has them. Changed words that stand together and leave an item similar enough thus
+leave one of these windows intact. Every run of as many words in a text gets a fingerprint too. Fingerprints that differ in at most seven of 64 bits
 differ in at most one bit of one of four blocks of 16 bits, so looking up each block among the items' blocks and their
 one-bit neighbours finds all of them. For each find, the n-grams of the item and of as long a stretch of the text are
 compared exactly.
@@ -85,11 +86,13 @@ class Benchmark:
         first = np.searchsorted(pairs["item"], np.arange(len(rows) + 1))
         self.grams = [dict(zip(pairs["gram"][a:b].tolist(), weight[a:b].tolist())) for a, b in zip(first[:-1], first[1:])]
         power = np.where(self.length >= SIZE, 1 << np.floor(np.log2(np.maximum(self.length, 1))).astype(int), 0)
+        window = np.maximum(power // 4, np.minimum(power, 8))
         self.targets = []
         changes = np.append(0, 1 << np.arange(BLOCK_BITS)).astype(np.uint16)
-        for size, prints in fingerprints(words.hash, np.unique(power[power > 0]).tolist()).items():
-            items = np.flatnonzero(power == size)
-            item, skip = np.tile(items, 2), np.append(np.zeros(len(items), int), self.length[items] - size)
+        for size, prints in fingerprints(words.hash, np.unique(window[window > 0]).tolist()).items():
+            items = np.flatnonzero(window == size)
+            spare = self.length[items] - size
+            item, skip = np.tile(items, 3), np.concatenate([np.zeros(len(items), int), spare // 2, spare])
             prints, lookup = prints[words.first[item] + skip], []
             for b in range(BLOCKS):
                 values = (_block(prints, b)[:, None] ^ changes).ravel()
@@ -116,7 +119,7 @@ class Benchmark:
         grams, prints = window_hashes(words.hash, SIZE), fingerprints(words.hash, [t.size for t in self.targets])
         for target in self.targets:
             size = target.size
-            # Where half of the words occur nowhere in the benchmark, no item can be similar enough.
+            # Where half of the words occur nowhere in the benchmark, the window is none of an item's.
             start = np.flatnonzero(words.within(size))
             start = start[(familiar[start + size] - familiar[start]) * 2 > size]
             if not len(start):

@@ -146,6 +146,15 @@ def test_benchmark_items_are_found(spark, docs):
     assert drop_leaking(docs, items).count() == 14
 
 
+def test_items_with_changed_ends_are_found(spark):
+    """Three new words at one end of 32 leave 25 of 31 word 5-grams in common."""
+    rng = np.random.default_rng(12)
+    items = [(i, _prose(rng, 32)) for i in range(200)]
+    held = [(i, f"{_prose(rng, 3)} {text.split(' ', 3)[3]}" if i % 2 else f"{text.rsplit(' ', 3)[0]} {_prose(rng, 3)}") for i, text in items]
+    found = find_leaks(spark.createDataFrame(held, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(200)]
+
+
 def test_urls(spark):
     urls = ["http://a.good.com/x", "https://Bad.example.com/en/1", "http://www.example.com/en/1?q", "http://lone.org/", "no url", None,
             "http://ring.org/", "http://spam.net/es/1"]
