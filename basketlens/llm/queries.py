@@ -11,6 +11,7 @@ from basketlens.llm.bytequality import score_quality
 from basketlens.llm.chosenpath import similar_documents
 from basketlens.llm.hostgraph import judge_urls
 from basketlens.llm.packing import pack_sequences
+from basketlens.llm.periodicruns import collapse_runs
 from basketlens.llm.qualityrules import keep_good_documents
 from basketlens.llm.substrings import cut_repeated_passages
 from basketlens.llm.weaktoxicity import score_toxicity
@@ -87,3 +88,15 @@ def byte_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").filter(_fold(5) != 0)
     found = score_quality(_table(spark, data_dir, "documents").select("doc_id", "text"), labels)
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The number of repetitive runs in each document, the longest one, and checksums of all runs and of what stays of the text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("short"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = collapse_runs(docs).withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.short")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
