@@ -14,6 +14,7 @@ from basketlens.llm.packing import pack_sequences
 from basketlens.llm.periodicruns import collapse_runs
 from basketlens.llm.qualityrules import keep_good_documents
 from basketlens.llm.substrings import cut_repeated_passages
+from basketlens.llm.tokenlinks import align_tokens, credit_links
 from basketlens.llm.weaktoxicity import score_toxicity
 from basketlens.llm.wordpieces import count_word_pieces
 
@@ -100,3 +101,10 @@ def run_digests(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"), length.alias("length"), period.alias("period"),
         F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens meet in every document, and how common these meetings are in the corpus."""
+    aligned = align_tokens(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return credit_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
