@@ -32,7 +32,10 @@ from basketlens.llm.wordarrays import blocks
 
 Batches = Iterator[pa.RecordBatch]
 
-MADE = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<a:int,b:int,n:int>>"
+MADE = "n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
+
+B_IDS = 1 << 15  # a pair of ids is one number below 2**32, A's id times this plus B's
+A_IDS = (1 << 32) // B_IDS
 
 # No token of either kind goes on from a visible character to a space, so long texts can be cut there.
 BREAK = re.compile(r"[!-~] (?=[!-~])")
@@ -61,19 +64,22 @@ class TokenPair:
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(spelled)]
         self.size_a = np.array([len(self.ranks.decode_single_token_bytes(i)) for i in range(self.ranks.n_vocab)])
         self.size_b = np.array([len(b) for b in self.bytes_b])
+        if len(self.size_a) > A_IDS or len(self.size_b) > B_IDS:
+            raise ValueError("the vocabularies have too many tokens to count their pairs")
         # Every id as text with the mark that follows it: within its side of a group, and at that side's end.
         self.written = [f"{i}{mark}" for n, marks in ((len(self.size_a), ",|"), (len(self.size_b), ",;")) for i in range(n) for mark in marks]
 
-    def encode(self, text: str, size: int) -> tuple[list[int], list[int]]:
+    def encode(self, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of both for a space and the text; none if the text is empty or B spells it otherwise."""
-        a, b = [], []
+        none = np.zeros(0, dtype=np.int64)
+        a, b = [none], [none]
         for part in _parts(text, size) if text else ():
             ids = self.pieces.encode(part, num_threads=1)
             if b"".join(map(self.bytes_b.__getitem__, ids)) != b" " + part.encode():
-                return [], []
-            a += self.ranks.encode_ordinary(" " + part)
-            b += ids
-        return a, b
+                return none, none
+            a.append(self.ranks.encode_to_numpy(" " + part, disallowed_special=()).astype(np.int64))
+            b.append(np.array(ids))
+        return np.concatenate(a), np.concatenate(b)
 
 
 @lru_cache(maxsize=1)
@@ -87,7 +93,7 @@ def _align(ranks_file: str, piece_file: str, size: int) -> Callable[[Batches], B
         for batch in blocks(batches):
             rows = batch.num_rows
             encoded = [both.encode(text, size) for text in batch.column("text").to_pylist()]
-            a, b = (np.array([i for ids in encoded for i in ids[side]], dtype=np.int64) for side in (0, 1))
+            a, b = (np.concatenate([ids[side] for ids in encoded]) for side in (0, 1))
             n_a, n_b = (np.array([len(ids[side]) for ids in encoded]) for side in (0, 1))
             # Each text has as many bytes in A as in B, so its tokens' ends can be counted from the first text's start.
             end_a, end_b = np.cumsum(both.size_a[a]), np.cumsum(both.size_b[b])
@@ -99,19 +105,19 @@ def _align(ranks_file: str, piece_file: str, size: int) -> Callable[[Batches], B
             text = np.repeat(np.arange(rows), n_a)
             upto_a, upto_b = before[0, last] + 1, np.append(0, before[1, last] + 1)
             order = np.empty(len(a) + len(b), dtype=np.int64)
-            order[np.arange(len(a)) + upto_b[before[2, end_a]]] = 2 * a + np.isin(np.arange(1, len(a) + 1), upto_a, assume_unique=True)
+            order[np.arange(len(a)) + upto_b[before[2, end_a]]] = 2 * a + ends[2, end_a]
             order[np.arange(len(b)) + upto_a[before[2, end_b]]] = 2 * (len(both.size_a) + b) + ends[2, end_b]
             first = np.append(0, np.cumsum(n_a + n_b)).tolist()
             groups = ["".join(map(both.written.__getitem__, order[i:j].tolist()))[:-1] for i, j in zip(first, first[1:])]
             at_a, at_b = before[0, meet], before[1, meet]
-            pair = (text[at_a] << 32) + a[at_a] * len(both.size_b) + b[at_b]
+            pair = (text[at_a] << 32) + a[at_a] * B_IDS + b[at_b]
             pair, count = np.unique(pair, return_counts=True)
-            offsets = np.searchsorted(pair, np.arange(rows + 1) << 32).astype(np.int32)
-            id_a, id_b = np.divmod(pair & 0xFFFFFFFF, len(both.size_b))
-            links = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (id_a, id_b, count)], ["a", "b", "n"])
+            offsets = (np.searchsorted(pair, np.arange(rows + 1) << 32) * 8).astype(np.int32)
+            packed = np.stack((pair & 0xFFFFFFFF, count), axis=1).astype("<u4")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("carried"), pa.array(n_a), pa.array(n_b), pa.array(np.bincount(text[before[0, last]], minlength=rows)),
-                 pa.array(np.bincount(text[at_a], minlength=rows)), pa.array(groups), pa.ListArray.from_arrays(pa.array(offsets), links)],
+                 pa.array(np.bincount(text[at_a], minlength=rows)), pa.array(groups),
+                 pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(packed)])],
                 ["carried", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
     return run
 
@@ -121,8 +127,8 @@ def align_tokens(docs: DataFrame, ranks_file: str | None = None, piece_file: str
 
     Both encode a space and the text, in which special tokens' names are plain text. Added are the numbers of tokens
     `n_a` and `n_b`; `groups`, the ids between places where both end, as `a1,a2|b1;a3|b2`, and their number `n_groups`;
-    `n_links`, how many pairs of an A and a B token share bytes; and `links`, how often each pair of ids does. NULL and empty texts
-    and those that B cannot spell have zeros and nothing. Columns with these names are replaced; other columns, and rows
+    `n_links`, how many pairs of an A and a B token share bytes; and `links`, how often each pair of ids does, packed for
+    `credit_links`. NULL and empty texts and those that B cannot spell have zeros and nothing. Columns with these names are replaced; other columns, and rows
     that repeat others, stay. Texts are encoded in parts of about `part` characters, with the same result.
     """
     made = ["n_a", "n_b", "n_groups", "n_links", "groups", "links"]
@@ -144,13 +150,13 @@ def _unpacked(run: bytes, arrays: int) -> np.ndarray:
     return np.ascontiguousarray(planes).view("<u4")[:, :, 0].astype(np.int64)
 
 
-def _spill(parts: int, records: int, vocabulary: int) -> Callable[[Batches], Batches]:
+def _spill(parts: int, records: int) -> Callable[[Batches], Batches]:
     """Pass documents on without their links, numbered within a run, and the runs of all links, one row per part."""
     def rows_of(held: list[np.ndarray], run: int, kind: pa.DataType) -> pa.RecordBatch:
-        pair, document, count = np.concatenate(held, axis=1)
+        pair, count, document = np.concatenate(held, axis=1)
         order = np.argsort(pair, kind="stable")
         pair, document, count = pair[order], document[order], count[order]
-        part = pair // vocabulary % parts
+        part = pair // B_IDS % parts
         rows = []
         for i in range(parts):
             mine = np.flatnonzero(part == i)
@@ -163,11 +169,11 @@ def _spill(parts: int, records: int, vocabulary: int) -> Callable[[Batches], Bat
 
     def run(batches: Batches) -> Batches:
         number, nth, held, kind = TaskContext.get().partitionId() << 33, 0, [], None
-        for batch in batches:
-            kind, links, n = batch.column("carried").type, batch.column("links"), batch.num_rows
-            document = np.repeat(np.arange(nth, nth + n), links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            a, b, count = (links.flatten().field(i).to_numpy().astype(np.int64) for i in range(3))
-            held.append(np.stack((a * vocabulary + b, document, count)))
+        for batch in blocks(batches, "links", 4 * records):
+            kind, n = batch.column("carried").type, batch.num_rows
+            links = [np.frombuffer(x or b"", dtype="<u4").reshape(-1, 2) for x in batch.column("links").to_pylist()]
+            document = np.repeat(np.arange(nth, nth + n, dtype=np.uint32), [len(x) for x in links])
+            held.append(np.stack((*np.concatenate(links).T, document)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("carried"), pa.array([number] * n), pa.array(range(nth, nth + n), pa.int32()),
                  *(pa.nulls(n, t) for t in (pa.int32(), pa.binary(), pa.binary()))], names)
@@ -228,27 +234,27 @@ def _credit(batches: Batches) -> Batches:
             ["run", "nth", "n_best", "count_sum"])
 
 
-def credit_links(aligned: DataFrame, parts: int = 16, records: int = 2_000_000, fan: int = 256, vocabulary: int = 1 << 15) -> DataFrame:
+def credit_links(aligned: DataFrame, parts: int = 16, records: int = 2_000_000, fan: int = 256) -> DataFrame:
     """Replace `links` by how common they are: `n_best` and `count_sum` of each row.
 
     The count of a pair of ids is the number of rows whose `links` hold it. `count_sum` adds the counts of a row's links, and
     `n_best` is how many links have the highest count of all pairs with the same A id, ties included; rows without links
-    have zeros. Rows that repeat others count like any row. B ids must be less than `vocabulary`, A ids less than 2**32 /
-    `vocabulary`. A task holds `records` pairs of a row and a pair of ids while it makes a run, and later merges up to `fan`
-    runs of one of `parts` parts at once, so a token in every text is spread over as many tasks as there are runs to merge.
+    have zeros. Rows that repeat others count like any row. A task holds about `records` pairs of a row and a pair of ids while
+    it makes a run, and later merges up to about `fan` runs of one of `parts` parts at once, so the records of a token
+    that every text holds are spread over more tasks the more runs there are.
     Drop or shorten large columns first: `aligned` is stored once, without `links`.
     """
     carried = [c for c in aligned.columns if c not in ("links", "n_best", "count_sum")]
     rows = aligned.select(F.struct(*carried).alias("carried"), "links")
     kind = rows.schema["carried"].dataType.simpleString()
-    spilled = stored(rows.mapInArrow(_spill(parts, records, vocabulary), f"carried {kind}, run long, nth int, part int, pairs binary, records binary"),
+    spilled = stored(rows.mapInArrow(_spill(parts, records), f"carried {kind}, run long, nth int, part int, pairs binary, records binary"),
                      "token-links")
     runs = spilled.filter("part is not null")
     groups = runs.filter("part = 0").count() // fan + 1
     runs = runs.withColumn("gathered", F.pmod(F.xxhash64("run"), F.lit(groups)))
     merged = (runs.select("part", "gathered", "pairs").repartition("part", "gathered").sortWithinPartitions("part", "gathered")
               .mapInArrow(_merge, "pair long, documents long"))
-    counted = merged.groupBy("pair").agg(F.sum("documents").alias("documents")).withColumn("a", F.expr(f"pair div {vocabulary}"))
+    counted = merged.groupBy("pair").agg(F.sum("documents").alias("documents")).withColumn("a", F.expr(f"pair div {B_IDS}"))
     # The pairs of one A id are at most as many as B has tokens.
     best = (F.col("documents") == F.max("documents").over(Window.partitionBy("a"))).cast("long")
     tables = (counted.select((F.col("a") % parts).cast("int").alias("part"), F.struct("pair", "documents", best.alias("best")).alias("entry"))
