@@ -105,6 +105,6 @@ def run_digests(docs: DataFrame) -> DataFrame:
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens meet in every document, and how common these meetings are in the corpus."""
-    aligned = align_tokens(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    aligned = align_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return credit_links(aligned.withColumn("groups_sha256", digest).drop("groups"))

@@ -90,7 +90,7 @@ def token_pair(ranks_file: str, piece_file: str) -> TokenPair:
 def _align(ranks_file: str, piece_file: str, size: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         both = token_pair(ranks_file, piece_file)
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=500_000):
             rows = batch.num_rows
             encoded = [both.encode(text, size) for text in batch.column("text").to_pylist()]
             a, b = (np.concatenate([ids[side] for ids in encoded]) for side in (0, 1))
@@ -112,12 +112,11 @@ def _align(ranks_file: str, piece_file: str, size: int) -> Callable[[Batches], B
             at_a, at_b = before[0, meet], before[1, meet]
             pair = (text[at_a] << 32) + a[at_a] * B_IDS + b[at_b]
             pair, count = np.unique(pair, return_counts=True)
-            offsets = (np.searchsorted(pair, np.arange(rows + 1) << 32) * 8).astype(np.int32)
-            packed = np.stack((pair & 0xFFFFFFFF, count), axis=1).astype("<u4")
+            own = np.searchsorted(pair, np.arange(rows + 1) << 32).tolist()
+            links = [_packed(pair[i:j] & 0xFFFFFFFF, count[i:j]) for i, j in zip(own, own[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("carried"), pa.array(n_a), pa.array(n_b), pa.array(np.bincount(text[before[0, last]], minlength=rows)),
-                 pa.array(np.bincount(text[at_a], minlength=rows)), pa.array(groups),
-                 pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(packed)])],
+                 pa.array(np.bincount(text[at_a], minlength=rows)), pa.array(groups), pa.array(links, pa.binary())],
                 ["carried", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
     return run
 
@@ -128,11 +127,11 @@ def align_tokens(docs: DataFrame, ranks_file: str | None = None, piece_file: str
     Both encode a space and the text, in which special tokens' names are plain text. Added are the numbers of tokens
     `n_a` and `n_b`; `groups`, the ids between places where both end, as `a1,a2|b1;a3|b2`, and their number `n_groups`;
     `n_links`, how many pairs of an A and a B token share bytes; and `links`, how often each pair of ids does, packed for
-    `credit_links`. NULL and empty texts and those that B cannot spell have zeros and nothing. Columns with these names are replaced; other columns, and rows
-    that repeat others, stay. Texts are encoded in parts of about `part` characters, with the same result.
+    `credit_links`. NULL and empty texts and those that B cannot spell have zeros and nothing. Columns with these names are replaced and `text` is
+    left out; other columns, and rows that repeat others, stay. Texts are encoded in parts of about `part` characters, with the same result.
     """
     made = ["n_a", "n_b", "n_groups", "n_links", "groups", "links"]
-    carried = [c for c in docs.columns if c not in made]
+    carried = [c for c in docs.columns if c not in ("text", *made)]
     texts = docs.select(F.struct(*carried).alias("carried"), in_text().alias("text"))
     kind = texts.schema["carried"].dataType.simpleString()
     aligned = texts.mapInArrow(_align(ranks_file or default_ranks(), piece_file or default_pieces(), part), f"carried {kind}, {MADE}")
@@ -147,7 +146,7 @@ def _packed(*arrays: np.ndarray) -> bytes:
 
 def _unpacked(run: bytes, arrays: int) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(run), dtype=np.uint8).reshape(arrays, 4, -1).transpose(0, 2, 1)
-    return np.ascontiguousarray(planes).view("<u4")[:, :, 0].astype(np.int64)
+    return np.ascontiguousarray(planes).view("<u4")[:, :, 0]
 
 
 def _spill(parts: int, records: int) -> Callable[[Batches], Batches]:
@@ -169,11 +168,11 @@ def _spill(parts: int, records: int) -> Callable[[Batches], Batches]:
 
     def run(batches: Batches) -> Batches:
         number, nth, held, kind = TaskContext.get().partitionId() << 33, 0, [], None
-        for batch in blocks(batches, "links", 4 * records):
+        for batch in blocks(batches, "links", records):
             kind, n = batch.column("carried").type, batch.num_rows
-            links = [np.frombuffer(x or b"", dtype="<u4").reshape(-1, 2) for x in batch.column("links").to_pylist()]
-            document = np.repeat(np.arange(nth, nth + n, dtype=np.uint32), [len(x) for x in links])
-            held.append(np.stack((*np.concatenate(links).T, document)))
+            links = [_unpacked(x, 2) if x else np.zeros((2, 0), dtype="<u4") for x in batch.column("links").to_pylist()]
+            document = np.repeat(np.arange(nth, nth + n, dtype="<u4"), [x.shape[1] for x in links])
+            held.append(np.stack((*np.concatenate(links, axis=1), document)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("carried"), pa.array([number] * n), pa.array(range(nth, nth + n), pa.int32()),
                  *(pa.nulls(n, t) for t in (pa.int32(), pa.binary(), pa.binary()))], names)
@@ -221,7 +220,7 @@ def _credit(batches: Batches) -> Batches:
             pairs, documents, best = (counts.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
             continue
         distinct, repeats = _unpacked(keys.as_py(), 2)
-        nth, links = _unpacked(records.as_py(), 2)
+        nth, links = _unpacked(records.as_py(), 2).astype(np.int64)
         if not len(nth):
             continue
         at = np.repeat(np.searchsorted(pairs, distinct), repeats)
@@ -234,7 +233,7 @@ def _credit(batches: Batches) -> Batches:
             ["run", "nth", "n_best", "count_sum"])
 
 
-def credit_links(aligned: DataFrame, parts: int = 16, records: int = 2_000_000, fan: int = 256) -> DataFrame:
+def credit_links(aligned: DataFrame, parts: int = 16, records: int = 1_000_000, fan: int = 256) -> DataFrame:
     """Replace `links` by how common they are: `n_best` and `count_sum` of each row.
 
     The count of a pair of ids is the number of rows whose `links` hold it. `count_sum` adds the counts of a row's links, and
