@@ -12,6 +12,7 @@ from basketlens.llm.chosenpath import similar_documents
 from basketlens.llm.hostgraph import judge_urls
 from basketlens.llm.packing import pack_sequences
 from basketlens.llm.periodicruns import collapse_runs
+from basketlens.llm.personaldata import KINDS, find_personal_data
 from basketlens.llm.qualityrules import keep_good_documents
 from basketlens.llm.substrings import cut_repeated_passages
 from basketlens.llm.tokenlinks import align_tokens, credit_links
@@ -108,3 +109,12 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = align_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return credit_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed personal data in every document, by kind, and all spans that should be masked."""
+    found = find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("spans", lambda s: ~s["learned"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written(plain), 256).alias("base_sha256"), written("spans").alias("spans"))
