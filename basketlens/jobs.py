@@ -7,11 +7,13 @@ These are the entry points a scheduler or the command line calls. The DataFrame-
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.plans import anomalies, baskets, customers, ledger, models, operations, quality, report, sales, segments, views
-from basketlens.sources import catalog, typed
+from basketlens.plans import anomalies, baskets, customers, demand, ledger, models, operations, quality, report, sales, segments, views
+from basketlens.sources import catalog, redaction, typed
 from basketlens.streaming import queries as streams
 from basketlens.sources.tables import Tables, load_tables
 
@@ -397,6 +399,16 @@ def load_with_constraint_quarantine(spark: SparkSession, data_dir: str) -> DataF
     return typed.load_with_constraint_quarantine(spark, data_dir)
 
 
+def redacted_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write copies of the ten tables without personal data that join and add up like the originals.
+
+    The environment variable REDACTION_KEY holds the secret that makes releases comparable; without it each
+    release gets a new one, which nobody knows.
+    """
+    key = os.environ.get("REDACTION_KEY", "").encode() or secrets.token_bytes(32)
+    return redaction.redacted_release(spark, data_dir, key)
+
+
 def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the tables and views for SQL and read the monthly KPI view back."""
     return catalog.publish_reporting_views(spark, _tables(spark, data_dir))
@@ -459,6 +471,12 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(_tables(spark, data_dir).order_items)
 
 
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units that each product should sell in the last quarter of 2025, and how many were ordered."""
+    t = _tables(spark, data_dir)
+    return demand.demand_forecast(t.products, t.order_items, t.shop_orders, dt.date(2025, 10, 1), 92)
+
+
 def order_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose header disagrees with their lines, their own total or the money paid."""
     t = _tables(spark, data_dir)
