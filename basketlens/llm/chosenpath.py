@@ -2,9 +2,10 @@
 
 Documents with the same set are one node. In every run the nodes are split again and again by a token that each node
 draws from its own set with a shared hash, so similar sets tend to draw the same one and stay together. Groups that
-have become small are compared pair by pair. A group that stays large is linked through its smallest member and split
-further; the next splits and the other runs have other smallest members, which ties its nodes together without all
-pairs of a crowd. Every link is checked on the two whole texts.
+have become small are compared pair by pair. Sets that still keep together in a large group when splitting ends are mostly
+near copies of each other. Such groups that share a set form a crowd, and a crowd is compared once, block by block, inside
+tasks, which send on how many links each set has and one link for each set to hold it to its class, never the pairs.
+Every link is checked on the two whole texts.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from basketlens.llm.wordarrays import blocks, find_words, mix, window_hashes
 
 Batches = Iterator[pa.RecordBatch]
 
-SHALLOWEST, DEEPEST = 3, 7  # tokens on a path when groups are first compared, and when splitting ends
+SHALLOWEST, DEEPEST = 3, 5  # tokens on a path when groups are first compared, and when splitting ends
+GRAMS = 2048  # n-grams of a crowd's sets compared at once
 
 
 def shingle_sets(column: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -85,59 +87,147 @@ def _alike(a: Column, b: Column, least: float) -> Column:
     return same >= least * F.size(a)
 
 
-def candidate_pairs(nodes: DataFrame, runs: int, similarity: float, small: int) -> DataFrame:
-    """Pairs `a` < `b` of nodes that meet in some run; `nodes` has `node` and its tokens `drawn`."""
+def _similar(text: np.ndarray, hashes: np.ndarray, rows: int, columns: np.ndarray, least: float) -> np.ndarray:
+    """Which of the sets are similar to which of the `columns`, counted by products of 0/1 matrices of some n-grams at a time."""
+    found, gram, often = np.unique(hashes, return_inverse=True, return_counts=True)
+    size = np.bincount(text, minlength=rows)
+    place = np.cumsum(often > 1) - 1
+    text, gram = text[often[gram] > 1], place[gram[often[gram] > 1]]
+    order = np.argsort(gram, kind="stable")
+    text, gram = text[order], gram[order]
+    shared = np.zeros((rows, len(columns)), dtype=np.float32)
+    for at in range(0, int(gram[-1]) + 1 if len(gram) else 0, GRAMS):
+        some = slice(*np.searchsorted(gram, (at, at + GRAMS)))
+        held = np.zeros((rows, GRAMS), dtype=np.float32)
+        held[text[some], gram[some] - at] = 1
+        shared += held @ held[columns].T
+    return shared / np.maximum(size[:, None] + size[columns] - shared.astype(np.float64), 1) >= least
+
+
+def _links_in_cell(cell: pa.Table, size: int, least: float) -> pa.RecordBatch:
+    """Each set's links between the two blocks of a cell, and the first set of the class that it belongs to there."""
+    first = cell.column("first").to_numpy()
+    rows, columns = len(first), np.flatnonzero(~first) if not first.all() else np.arange(len(first))
+    text, hashes = shingle_sets(cell.column("text").combine_chunks(), size)
+    similar = _similar(text, hashes, rows, columns, least)
+    if first.all():
+        np.fill_diagonal(similar, False)
+        links = similar.sum(axis=1)
+    else:
+        similar[columns] = False  # within the second block pairs meet in another cell
+        links = similar.sum(axis=1)
+        links[columns] = similar.sum(axis=0)
+    label, before = np.arange(rows), None
+    while before is None or (label != before).any():
+        before = label
+        label = np.minimum(label, np.where(similar, label[columns], rows).min(axis=1, initial=rows))
+        around = np.where(similar, label[:, None], rows).min(axis=0, initial=rows)
+        label = label.copy()
+        np.minimum.at(label, columns, around)
+        label = label[label]
+    node = cell.column("node").combine_chunks()
+    return pa.RecordBatch.from_arrays([node, node.take(pa.array(label)), pa.array(links.astype(np.int64))], ["a", "b", "links"])
+
+
+def _compare_cells(size: int, least: float) -> Callable[[Batches], Batches]:
+    """Compare the sets of each cell; rows come sorted by cell, and the last, perhaps unfinished cell waits."""
+    def run(batches: Batches) -> Batches:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            cells = batch.column("cell").to_numpy()
+            ends = [*(np.flatnonzero(np.diff(cells)) + 1), len(cells)]
+            for start, end in zip([0, *ends], ends):
+                if held and end > start and held[-1].column("cell")[0].as_py() != cells[start]:
+                    yield _links_in_cell(pa.Table.from_batches(held), size, least)
+                    held = []
+                if end > start:
+                    held.append(batch.slice(start, end - start))
+        if held:
+            yield _links_in_cell(pa.Table.from_batches(held), size, least)
+    return run
+
+
+def candidate_pairs(nodes: DataFrame, runs: int, similarity: float, small: int) -> tuple[DataFrame, DataFrame | None]:
+    """Pairs `a` < `b` of nodes that meet in a small group, and each node's `crowd` if it stays in large ones.
+
+    `nodes` has `node` and its tokens `drawn`. Nodes of one crowd are not paired; without any crowd there is no second table.
+    """
     least = similarity - 4 * (similarity * (1 - similarity) / (runs * DEEPEST)) ** 0.5
     left = nodes.select("node", "drawn", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")).select(
         "node", "run", F.slice("drawn", F.col("run") * DEEPEST + 1, DEEPEST).alias("tokens"))
-    pairs = []
+    met, crowds = None, None
     for depth in range(SHALLOWEST, DEEPEST + 1):
         placed = left.withColumn("path", F.xxhash64("run", F.slice("tokens", 1, depth)))
         groups = placed.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("head")).filter("n > 1")
-        met = stored(placed.join(spread_again(groups, "path"), "path"), "path-groups")
-        few = met.filter(F.col("n") <= small).groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("members"))
-        pairs.append(few.select("members", F.posexplode("members").alias("i", "a")).select(
-            "a", F.explode(F.slice("members", F.col("i") + 2, F.size("members"))).alias("b")))
-        crowd = met.filter(F.col("n") > small)
-        pairs.append(crowd.filter("head != node").select(F.col("head").alias("a"), F.col("node").alias("b")))
+        grouped = stored(placed.join(spread_again(groups, "path"), "path"), "path-groups")
+        few = grouped.filter(F.col("n") <= small).groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("members"))
+        pairs = few.select("members", F.posexplode("members").alias("i", "a")).select(
+            "a", F.explode(F.slice("members", F.col("i") + 2, F.size("members"))).alias("b"))
+        met = pairs if met is None else met.unionByName(pairs)
+        crowd = grouped.filter(F.col("n") > small)
         if not crowd.take(1):
             break
         left = crowd.select("node", "run", "tokens")
-    met = pairs[0]
-    for more in pairs[1:]:
-        met = met.unionByName(more)
+        if depth == DEEPEST:
+            together = component_labels(crowd.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct())
+            crowds = stored(together.select("node", F.col("label").alias("crowd")), "crowds")
+    met = met.distinct()
+    if crowds is not None:
+        for end in ("a", "b"):
+            met = met.join(crowds.select(F.col("node").alias(end), F.col("crowd").alias(f"crowd_{end}")), end, "left")
+        met = met.filter("crowd_a is null or crowd_b is null or crowd_a <> crowd_b").select("a", "b")
     tokens = lambda end: nodes.select(F.col("node").alias(end), F.col("drawn").alias(f"drawn_{end}"))
-    return (met.distinct().join(tokens("a"), "a").join(tokens("b"), "b")
-            .filter(_alike(F.col("drawn_a"), F.col("drawn_b"), least)).select("a", "b"))
+    return (met.join(tokens("a"), "a").join(tokens("b"), "b")
+            .filter(_alike(F.col("drawn_a"), F.col("drawn_b"), least)).select("a", "b")), crowds
+
+
+def crowd_links(crowds: DataFrame, texts: DataFrame, size: int, similarity: float, block: int) -> DataFrame:
+    """Compare all sets of each crowd: per set and cell its number of `links`, and a link `a`, `b` that holds it to its class.
+
+    A crowd is dealt out to blocks of about `block` sets, and every two blocks meet in a cell of their own.
+    """
+    blocks_of = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    own = crowds.join(spread_again(blocks_of, "crowd"), "crowd").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    cells = own.join(texts.select(F.col("key").alias("node"), "text"), "node").select(
+        "node", "text", "crowd", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    placed = cells.select(F.xxhash64("crowd", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+                          "node", (F.col("own") <= F.col("other")).alias("first"), "text")
+    return placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare_cells(size, similarity), "a long, b long, links long")
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", similarity: float = 0.8, size: int = 5,
-                      recall: float = 0.999, small: int = 32) -> DataFrame:
+                      recall: float = 0.99, small: int = 32, block: int = 1000) -> DataFrame:
     """Group documents by chains of links between texts whose word n-gram sets have at least `similarity`.
 
     Returns one row per row of `docs`: its id, `key` (see `row_key`), `class_id`, the smallest id of its class,
     `n_copies`, how many other rows have the same set, and `n_links`, to how many different sets a checked link leads.
-    `recall` is the chance to compare a pair of exactly `similarity`; more runs raise it. In a group of up to `small`
-    sets all pairs are compared; in a larger one, those with its smallest members. Texts without words are alone in
+    `recall` is the least chance to compare a pair of exactly `similarity`, whatever the sizes of its groups; more runs raise
+    it. Groups of up to `small` sets are compared pair by pair, larger ones in blocks of about `block` sets. Texts without words are alone in
     their class, `key` of none being linked; NULL ids come last in a class. Words are compared as they stand.
     """
-    runs = ceil(log(1 - recall) / log(1 - similarity ** SHALLOWEST))
+    runs = ceil(log(1 - recall) / log(1 - similarity ** DEEPEST))
     texts = docs.select(row_key(id_column).alias("key"), F.col(id_column).alias("id"), in_text().alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     drawn = stored(texts.mapInArrow(_draw(size, runs), f"key long, id {kind}, whole long, drawn array<int>"), "drawn-tokens")
     nodes = stored(drawn.groupBy("whole").agg(F.min(F.struct("key", "drawn")).alias("x"), F.count("*").alias("n"), F.min("id").alias("least"))
                    .select("whole", F.col("x.key").alias("node"), F.col("x.drawn").alias("drawn"), "n", "least"), "text-sets")
-    pairs = stored(candidate_pairs(nodes.select("node", "drawn"), runs, similarity, small), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    pairs, crowds = candidate_pairs(nodes.select("node", "drawn"), runs, similarity, small)
+    pairs = stored(pairs, "pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+    involved = (involved if crowds is None else involved.unionByName(crowds.select(F.col("node").alias("key")))).distinct()
     # Near copies grow with the corpus, so their keys are never broadcast, however few they may be today.
-    needed = stored(texts.select("key", "text").join(involved.hint("merge"), "key", "left_semi"), "pair-texts")
+    needed = stored(texts.select("key", "text").join(involved.hint("merge"), "key", "left_semi").dropDuplicates(["key"]), "pair-texts")
     links = stored(
         pairs.join(needed.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
         .join(needed.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(_compare(size), "a long, b long, similarity double").filter(F.col("similarity") >= similarity)
-        .dropDuplicates(["a", "b"]), "links")
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    member = nodes.drop("drawn").join(component_labels(links), "node", "left").join(ends, "node", "left").select(
+        .mapInArrow(_compare(size), "a long, b long, similarity double").filter(F.col("similarity") >= similarity), "links")
+    ends, held = links.select(F.explode(F.array("a", "b")).alias("node"), F.lit(1).cast("long").alias("links")), links.select("a", "b")
+    if crowds is not None:
+        crowded = stored(crowd_links(crowds, needed, size, similarity, block), "crowd-links")
+        ends = ends.unionByName(crowded.select(F.col("a").alias("node"), "links"))
+        held = held.unionByName(crowded.filter("a <> b").select("a", "b"))
+    ends = ends.groupBy("node").agg(F.sum("links").alias("n_links"))
+    member = nodes.drop("drawn").join(component_labels(held), "node", "left").join(ends, "node", "left").select(
         "whole", "n", "least", F.coalesce("label", "node").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     member = stored(member, "set-classes")
     classes = member.groupBy("label").agg(F.min("least").alias("class_id"))

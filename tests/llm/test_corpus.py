@@ -89,12 +89,41 @@ def test_near_copies_share_a_class(docs):
     assert similar_documents(docs).count() == 14 and similar_documents(docs.limit(0)).count() == 0
 
 
-def test_crowds_are_linked_without_all_pairs(spark):
+def _all_links(texts, least=0.8):
+    """Every text's number of links to other sets of word 5-grams, by comparing all pairs."""
+    sets = [frozenset(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in map(str.split, texts)]
+    found = {s: sum(len(s & o) / len(s | o) >= least for o in set(sets) if o != s) for s in set(sets)}
+    return [found[s] for s in sets]
+
+
+def test_every_link_of_a_crowd_counts(spark):
     rng = np.random.default_rng(5)
-    base = _prose(rng, 150).split()
-    crowd = [(i, " ".join(base[: i % 150] + [f"w{i}"] + base[i % 150 + 1 :])) for i in range(200)]
-    rows = similar_documents(spark.createDataFrame(crowd, "doc_id long, text string"), small=8).collect()
-    assert {r.class_id for r in rows} == {0}
+    base = _prose(rng, 200).split()
+    crowd = [(i, " ".join([*base[: i % 200], f"w{i}", *base[i % 200 + 1 :]])) for i in range(1000)]
+    rows = similar_documents(spark.createDataFrame(crowd, "doc_id long, text string"), block=300).collect()
+    assert {(r.class_id, r.n_links) for r in rows} == {(0, 999)}
+
+
+def test_links_equal_a_comparison_of_all_pairs(spark):
+    """Some hundred texts with more and more words changed, so that pairs lie on both sides of the limit."""
+    rng, texts = np.random.default_rng(6), []
+    for copies in (2, 5, 40, 150):
+        base = _prose(rng, 150).split()
+        for _ in range(copies):
+            at = rng.integers(0, 150, rng.integers(0, 4))
+            texts.append(" ".join(f"x{rng.integers(1000)}" if i in at else w for i, w in enumerate(base)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = _all_links(texts)
+    for settings in ({}, {"small": 8, "block": 40}):
+        found = [r.n_links for r in similar_documents(docs, **settings).orderBy("doc_id").collect()]
+        assert all(f <= w for f, w in zip(found, want)) and sum(found) >= 0.99 * sum(want)
+
+
+def test_repeated_rows_cost_no_comparisons(spark):
+    rng = np.random.default_rng(7)
+    base = _prose(rng, 100)
+    rows = spark.range(20_000).select(F.lit(1).cast("long").alias("doc_id"), F.when(F.col("id") % 2 == 0, base).otherwise(base + " more").alias("text"))
+    assert {(r.class_id, r.n_links, r.n_copies) for r in similar_documents(rows).distinct().collect()} == {(1, 1, 9999)}
 
 
 def test_packing_is_an_exact_round_trip(docs, texts):
