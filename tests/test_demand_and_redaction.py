@@ -76,5 +76,5 @@ def test_copies_hold_the_same_business_and_no_person(spark, data_root, tmp_path)
     assert counts["reviews"] == (old.reviews.count(), filled)
     assert new.shop_orders.drop("customer_id").exceptAll(old.shop_orders.drop("customer_id")).count() == 0
     for name, column in (("customers", "customer_id"), ("customers", "email"), ("reviews", "review_text"), ("shop_orders", "customer_id")):
-        assert new.get(name).where(f"{column} <> ''").join(old.get(name).select(column), column).count() == 0
+        assert new.get(name).where(f"cast({column} as string) <> ''").join(old.get(name).select(column), column).count() == 0
     assert not any(b"a secret" in p.read_bytes() for p in tmp_path.rglob("*") if p.is_file())
