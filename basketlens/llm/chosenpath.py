@@ -199,7 +199,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", similarity: fl
                       recall: float = 0.99, small: int = 32, block: int = 1000) -> DataFrame:
     """Group documents by chains of links between texts whose word n-gram sets have at least `similarity`.
 
-    Returns one row per row of `docs`: its id, `key` (see `row_key`), `class_id`, the smallest id of its class,
+    Returns one row per row of `docs`: its id, `key` (see `row_key`), `class_id`, the smallest id of its class, `class_key`,
+    which tells classes apart whose ids are NULL or repeat,
     `n_copies`, how many other rows have the same set, and `n_links`, to how many different sets a checked link leads.
     `recall` is the least chance to compare a pair of exactly `similarity`, whatever the sizes of its groups; more runs raise
     it. Groups of up to `small` sets are compared pair by pair, larger ones in blocks of about `block` sets. Texts without words are alone in
@@ -231,8 +232,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", similarity: fl
         "whole", "n", "least", F.coalesce("label", "node").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     member = stored(member, "set-classes")
     classes = member.groupBy("label").agg(F.min("least").alias("class_id"))
-    found = member.join(classes, "label").select("whole", "class_id", (F.col("n") - 1).alias("n_copies"), "n_links")
+    found = member.join(classes, "label").select("whole", F.col("label").alias("class_key"), "class_id", (F.col("n") - 1).alias("n_copies"), "n_links")
     placed = drawn.select("key", "id", "whole").join(found, "whole").drop("whole")
     wordless = texts.filter(~F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
-        "key", "id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_copies"), F.lit(0).cast("long").alias("n_links"))
+        "key", "id", F.col("key").alias("class_key"), F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_copies"), F.lit(0).cast("long").alias("n_links"))
     return placed.unionByName(wordless).withColumnRenamed("id", id_column)

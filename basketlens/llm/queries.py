@@ -58,7 +58,7 @@ def certified_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to, with its links to other texts."""
-    return similar_documents(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("key")
+    return similar_documents(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("key", "class_key")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
