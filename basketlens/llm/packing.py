@@ -28,6 +28,8 @@ Batches = Iterator[pa.RecordBatch]
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+END_MARK = "<|endoftext|>"
+
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -37,10 +39,10 @@ def default_ranks() -> str:
 
 @lru_cache(maxsize=2)
 def encoder(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file; special tokens in a text are ordinary text."""
+    """The byte-level tokenizer of a rank file, whose next free id marks the end of a text."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
 
 
 class ShardIndex:
@@ -101,7 +103,8 @@ def fill_windows(texts: list[np.ndarray], size: int) -> Iterator[tuple[int, int,
 
 def _encode(ranks_file: str, size: int, end_id: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
-        encode = encoder(ranks_file).encode_ordinary
+        tokens = encoder(ranks_file)
+        encode = lambda text: tokens.encode(text, allowed_special="all") if END_MARK in text else tokens.encode_ordinary(text)
         for batch in blocks(batches):
             total, whole, rest, near = [], [], [], []
             for text in batch.column("text").to_pylist():
@@ -146,7 +149,7 @@ def pack_sequences(docs: DataFrame, size: int = 1024, ranks_file: str | None = N
                    shard: int = 1024) -> DataFrame:
     """Place every token of every document in exactly one sequence of at most `size` tokens.
 
-    A document is its text's tokens and one `end_id`; a NULL text is an empty one, and rows that repeat others are
+    A document is its text's tokens and one `end_id`; an end mark written out in a text is one token; a NULL text is an empty one, and rows that repeat others are
     packed like any row. Returns one row per piece with the columns of `docs` except `text`: `start` and `length` of
     the piece in its document, the CRC-32 of its ids as little-endian 32-bit numbers, the document's token count, and
     the piece's place, `offset` in `sequence_id`. Columns of `docs` with these names are replaced. Sequences are full

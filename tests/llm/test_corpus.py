@@ -128,7 +128,6 @@ def test_repeated_rows_cost_no_comparisons(spark):
 
 def test_packing_is_an_exact_round_trip(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     crc = lambda ids: zlib.crc32(np.array(ids, dtype="<u4").tobytes())
     pieces = packing.pack_sequences(docs, size=64).collect()
     by_length = Counter()
