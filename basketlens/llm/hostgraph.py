@@ -61,13 +61,14 @@ def host_edges(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("weight")))
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 10) -> DataFrame:
+def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, change: float = 0.01) -> DataFrame:
     """Personalised PageRank of `trust` along the edges and of `distrust` against them, from the seeds' own values.
 
     `seeds` has one row per host with `trust` and `distrust`; each column is scaled to the sum 1. `company` is the
     PageRank against the edges from a start of 1 at every host, scaled like `distrust`: what distrust would be if all
     hosts were bad. A host's own start is left out of it where the host has neither trust nor distrust to start with,
-    since that says nothing about the host. Returns one row per host that a walk reaches within `steps` edges.
+    since that says nothing about the host. The walks go on until five more steps reach no further host and alter none's value
+    by more than the share `change`. Returns one row per host that a walk reaches, however far from the seeds.
     """
     both = (edges.select(F.lit("trust").alias("kind"), "source", "target", "weight")
             .unionByName(edges.select(F.explode(F.array(F.lit("distrust"), F.lit("company"))).alias("kind"), F.col("target").alias("source"),
@@ -81,17 +82,24 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, step
     total = values.filter("kind = scale").groupBy("scale").agg(F.sum("value").alias("total"))
     start = stored(values.join(F.broadcast(total), "scale").select("host", "kind", "known", (F.col("value") / F.col("total")).alias("value")),
                    "host-seeds")
-    rank = start.drop("known")
-    for step in range(1, steps + 1):
+
+    def step(rank: DataFrame, own: DataFrame) -> DataFrame:
         moved = (rank.withColumnRenamed("host", "source").join(moves, ["kind", "source"])
                  .select(F.col("target").alias("host"), "kind", (F.col("value") * F.col("part") * damping).alias("value")))
-        own = start if step < steps else start.filter("known")
-        rank = (moved.unionByName(own.select("host", "kind", (F.col("value") * (1 - damping)).alias("value")))
+        return (moved.unionByName(own.select("host", "kind", (F.col("value") * (1 - damping)).alias("value")))
                 .groupBy("host", "kind").agg(F.sum("value").alias("value")))
-        if step % 5 == 0 and step < steps:
-            rank = stored(rank, "host-ranks")
-    return rank.groupBy("host").agg(*(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("value"))), F.lit(0.0)).alias(k)
-                                      for k in ("trust", "distrust", "company")))
+
+    rank, moving = start.drop("known"), True
+    while moving:
+        before = rank
+        for _ in range(5):
+            rank = step(rank, start)
+        rank = stored(rank, "host-ranks")
+        apart = rank.withColumn("by", F.col("value")).unionByName(before.withColumn("by", -F.col("value")).withColumn("value", F.lit(0.0)))
+        moving = not apart.groupBy("host", "kind").agg(F.sum("value").alias("value"), F.sum("by").alias("by")).filter(
+            F.abs("by") > change * F.col("value")).isEmpty()
+    return step(rank, start.filter("known")).groupBy("host").agg(
+        *(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("value"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust", "company")))
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[Rule], threshold: float = 0.5) -> DataFrame:
