@@ -19,6 +19,9 @@ from basketlens.llm.wordarrays import blocks, string_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
+# Responses take about 200 bytes per byte of text, so a long text is pooled a part at a time.
+CHUNKS_AT_ONCE = 256
+
 
 @dataclass
 class ByteFilters:
@@ -50,15 +53,19 @@ class ByteFilters:
         if len(text) < width:
             text = np.append(text, np.zeros(width - len(text), dtype=text.dtype))
         n = len(text) - width + 1
-        response = tables[0][text[:n]]
-        for k in range(1, width):
-            response += tables[k][text[k : k + n]]
         chunks = -(-n // self.chunk)
         # The last chunk reaches back so that all are full; chunks share the bytes that a filter spans at their edges.
         start = np.minimum(np.arange(chunks) * self.chunk, max(n - self.chunk, 0))
-        at = np.stack([response[s : s + self.chunk].argmax(0) + s for s in start])
-        best = np.take_along_axis(response, at, 0) + self.offset
-        return np.maximum(best, 0), at
+        best, at = [], []
+        for some in np.split(start, range(CHUNKS_AT_ONCE, chunks, CHUNKS_AT_ONCE)):
+            low, high = some[0], min(some[-1] + self.chunk, n)
+            response = tables[0][text[low:high]]
+            for k in range(1, width):
+                response += tables[k][text[low + k : high + k]]
+            top = np.stack([response[s : s + self.chunk].argmax(0) + s for s in some - low])
+            best.append(np.take_along_axis(response, top, 0))
+            at.append(top + low)
+        return np.maximum(np.concatenate(best) + self.offset, 0), np.concatenate(at)
 
     def logit(self, best: np.ndarray) -> float:
         return float(best.max(0) @ self.weight[0] + best.mean(0) @ self.weight[1] + self.bias[0])
