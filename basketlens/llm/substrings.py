@@ -173,7 +173,8 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", window: in
     dense = suffixes.filter("crowded").select("key", "position", F.posexplode("suffixes").alias("nth", "suffix"))
     nodes = dense.groupBy("suffix").agg(F.count("*").alias("n")).filter("n > 1").select("suffix")
     met = dense.join(spread_again(nodes, "suffix"), "suffix").select("key", F.array(F.col("position") + F.col("nth")).alias("starts"))
-    starts = leaves.unionByName(met).groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    # Rows that repeat one another share a key and bring the same lists; a set keeps each list once.
+    starts = leaves.unionByName(met).groupBy("key").agg(F.flatten(F.collect_set("starts")).alias("starts"))
     schema = whole.drop("key").withColumn("n_words", F.lit(0).cast("long")).withColumn("n_removed", F.lit(0).cast("long")).schema
     done = whole.join(starts, "key", "left").drop("key").mapInArrow(_cut(window), schema)
     return done.select(*(F.col("text") if c == "text" else F.col("carried")[c].alias(c)
