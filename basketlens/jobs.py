@@ -447,6 +447,12 @@ def streaming_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, streams.table_paths(data_dir), streams.default_root(spark, "monthly-kpi-stream"))
 
 
+def monthly_kpis_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly KPI table built up from four consecutive parts of the order tables, merged one after another."""
+    return streams.monthly_kpis_incremental_merge(
+        spark, streams.parts_in_file_order(spark, data_dir, 4), streams.default_root(spark, "monthly-kpi-merge"))
+
+
 def streaming_manual_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review alerts kept exact as orders, payments and shipments stream in."""
     return streams.streaming_manual_review_alerts(

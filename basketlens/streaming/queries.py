@@ -12,14 +12,16 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.plans.anomalies import SIGNATURE
 from basketlens.plans.quality import payment_exception_condition
 from basketlens.session import scratch_path
 from basketlens.sources.schemas import SCHEMAS
-from basketlens.streaming.stores import ATTEMPT, BATCH, BatchStore, ManualReviewStore, MonthlyKpiStore
+from basketlens.sources.tables import load_tables
+from basketlens.streaming.monthly import MonthlyKpiStore
+from basketlens.streaming.stores import ATTEMPT, BATCH, BatchStore, ManualReviewStore
 
 KIND = "_table"
 ORDER_STREAM_TABLES = ("shop_orders", "payments", "shipments")
@@ -79,14 +81,23 @@ def streaming_order_status_counts(spark: SparkSession, orders_path: str, root: s
 
 def streaming_duplicate_order_signatures(spark: SparkSession, orders_path: str, root: str,
                                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Signature counts kept in the state store across micro-batches; repeated signatures read back."""
+    """Signature counts kept in the state store across micro-batches; repeated signatures read back.
+
+    Each micro-batch appends only the signatures that it raised to two or more. A count never falls, so the highest one
+    stored is the latest, and a micro-batch that is written twice changes nothing.
+    """
     counts = read_stream(spark, "shop_orders", orders_path, max_files_per_trigger).groupBy(*SIGNATURE).agg(
         F.count(F.lit(1)).cast("bigint").alias("duplicate_count"))
     out = os.path.join(root, "result")
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_complete_result_sink(out)),
-         os.path.join(root, "checkpoint"))
+    # The folder must be there even if no signature repeats.
+    spark.createDataFrame([], counts.schema).write.mode("append").parquet(out)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.where("duplicate_count > 1").write.mode("append").parquet(out)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(append), os.path.join(root, "checkpoint"))
     return (
-        _latest_version(spark, out).where(F.col("duplicate_count") > 1)
+        spark.read.schema(counts.schema).parquet(out).groupBy(*SIGNATURE).agg(F.max("duplicate_count").alias("duplicate_count"))
         .orderBy(F.col("duplicate_count").desc(), F.col("order_date").asc_nulls_first())
     )
 
@@ -121,7 +132,7 @@ def _order_tables_stream(spark: SparkSession, paths: dict[str, str], max_files_p
     return out
 
 
-def _store_sink(store: BatchStore):
+def _store_sink(store: BatchStore | MonthlyKpiStore):
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         split = {
@@ -134,7 +145,7 @@ def _store_sink(store: BatchStore):
     return apply
 
 
-def _maintained(spark, store: BatchStore, paths, root, max_files_per_trigger):
+def _maintained(spark, store: BatchStore | MonthlyKpiStore, paths, root, max_files_per_trigger):
     stream = _order_tables_stream(spark, paths, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(_store_sink(store)), os.path.join(root, "checkpoint"))
     return store.current()
@@ -168,9 +179,29 @@ def monthly_kpis_incremental_merge(spark: SparkSession, batches: list[dict[str,
     """
     store = MonthlyKpiStore(spark, root)
     for i, b in enumerate(batches):
-        store.apply(i, b["shop_orders"], b["payments"], b["shipments"])
+        kept = [b[name].persist() for name in ORDER_STREAM_TABLES]
+        store.apply(i, *kept)
+        for df in kept:
+            df.unpersist()
     return store.current()
 
 
+def parts_in_file_order(spark: SparkSession, data_dir: str, parts: int) -> list[dict[str, DataFrame]]:
+    """The order tables of a folder as `parts` batches of consecutive rows, to load a long history bit by bit.
+
+    A row's place is known from its file and its position there, so nothing is sorted but one row per file.
+    """
+    tables, out = load_tables(spark, data_dir), [{} for _ in range(parts)]
+    for name in ORDER_STREAM_TABLES:
+        rows = tables.get(name).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        files = rows.groupBy("_file").agg(F.count("*").alias("_n"))
+        placed = files.select("_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_before"),
+                              F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_all"))
+        part = F.floor((F.col("_before") + F.col("_row")) * parts / F.col("_all"))
+        for i in range(parts):
+            out[i][name] = rows.join(placed, "_file").where(part == i).select(*SCHEMAS[name].names)
+    return out
+
+
 def default_root(spark: SparkSession, label: str) -> str:
     return scratch_path(spark, label)

@@ -111,45 +111,6 @@ def _orders_of(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.select(*[f.name for f in SCHEMAS["shop_orders"].fields])
 
 
-class MonthlyKpiStore(BatchStore):
-    """The monthly KPI table, with every month a batch can touch recomputed whole.
-
-    A batch touches the months of its new orders and the months of the orders its new payments and shipments
-    belong to (a late payment reaches back to its order's month). Stored orders are partitioned by month, so
-    recomputing a month reads only that month's orders; payments and shipments are matched to them by order id.
-    """
-
-    derived_name = "kpis"
-
-    def _derive(self, batch_id, orders, payments, shipments):
-        previous = super().current()
-        raw_orders = self.raw("shop_orders")
-        new_ids = payments.select("order_id").unionByName(shipments.select("order_id")).where(
-            F.col("order_id").isNotNull()).distinct()
-        touched = orders.select(month_str("order_date").alias(ORDER_MONTH)).unionByName(
-            raw_orders.join(new_ids, "order_id", "left_semi").select(ORDER_MONTH)
-        ).distinct()
-        # One value per calendar month: a list bounded by the calendar, used for partition pruning.
-        months = [r[0] for r in touched.collect()]
-        known = [m for m in months if m is not None]
-        cond = F.col(ORDER_MONTH).isin(known) if known else F.lit(False)
-        if None in months:
-            cond = cond | F.col(ORDER_MONTH).isNull()
-        month_orders = raw_orders.where(cond)
-        ids = month_orders.select("order_id").distinct()
-        pay = self.raw("payments").join(ids, "order_id", "left_semi")
-        ship = self.raw("shipments").join(ids, "order_id", "left_semi")
-        fresh = views.monthly_kpis(views.order_facts(_orders_of(month_orders), pay, ship))
-        if previous is not None:
-            fresh = fresh.unionByName(previous.join(
-                touched, previous[ORDER_MONTH].eqNullSafe(touched[ORDER_MONTH]), "left_anti"))
-        fresh.write.parquet(self._version_path(batch_id, self._attempt))
-
-    def current(self) -> DataFrame | None:
-        df = super().current()
-        return None if df is None else df.orderBy(F.col(ORDER_MONTH).asc_nulls_first())
-
-
 class ManualReviewStore(BatchStore):
     """An append-only log of review alerts, one row per flagged order_quality_flags row.
 

@@ -3,12 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators.ranking import global_row_number
 from basketlens.plans import anomalies, quality, sales, views
 from basketlens.sources.tables import load_tables
-from basketlens.streaming import queries as streams
+from basketlens.streaming import monthly, queries as streams
 from basketlens.streaming.stores import ManualReviewStore
 from conftest import odd_folder
 
@@ -95,19 +96,48 @@ def test_incremental_merge_is_idempotent_and_resumable(spark, data_root):
     assert _rows(again) == _rows(want)
 
 
-def test_interrupted_attempt_is_never_read(spark, data_root):
-    from basketlens.streaming.stores import MonthlyKpiStore
+def test_interrupted_attempt_is_never_read(spark, data_root, monkeypatch):
     t = load_tables(spark, odd_folder(data_root))
     parts = {name: _slices(t.get(name), 3) for name in TABLES}
     batches = [{name: parts[name][i] for name in TABLES} for i in range(3)]
     root = tempfile.mkdtemp(prefix="basketlens-merge-crash-")
     streams.monthly_kpis_incremental_merge(spark, batches[:1], root)
-    # A second batch whose raw rows were written before a failure, with no commit marker.
-    store = MonthlyKpiStore(spark, root)
-    store._attempt = "interrupted"
-    for name in TABLES:
-        store._append_raw(name, batches[1][name], 1, by_month=(name == "shop_orders"))
-    store._attempt = None
+
+    def fail(*_):
+        raise RuntimeError("stopped before the batch was marked")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(monthly.MonthlyKpiStore, "_mark", fail)
+        with pytest.raises(RuntimeError):
+            streams.monthly_kpis_incremental_merge(spark, batches, root)
     final = streams.monthly_kpis_incremental_merge(spark, batches, root)
     want = views.monthly_kpis(views.order_facts(t.shop_orders, t.payments, t.shipments))
     assert _rows(final) == _rows(want)
+
+
+def test_merged_runs_hold_every_row_once(spark, data_root, monkeypatch):
+    """Runs are merged twice over, while payments come before their orders."""
+    monkeypatch.setattr(monthly, "FAN", 2)
+    t = load_tables(spark, odd_folder(data_root))
+    parts = {name: _slices(t.get(name), 4) for name in TABLES}
+    none = {name: t.get(name).limit(0) for name in TABLES}
+    batches = [none | {"payments": parts["payments"][3]}] + [
+        {name: parts[name][i] if (name, i) != ("payments", 3) else none[name] for name in TABLES} for i in range(4)]
+    root = tempfile.mkdtemp(prefix="basketlens-merge-runs-")
+    final = streams.monthly_kpis_incremental_merge(spark, batches, root)
+    assert _rows(final) == _rows(views.monthly_kpis(views.order_facts(t.shop_orders, t.payments, t.shipments)))
+    assert [m.level for m in monthly.live_runs(monthly.MonthlyKpiStore(spark, root)._marks())] == [0, 2]
+
+
+def test_lookup_ranges_leave_out_the_gaps(spark):
+    ids = spark.createDataFrame([(i,) for i in (5, 6, 900, -(2**62), 2**62)], "order_id long")
+    kept = spark.createDataFrame([(i,) for i in (5, 900, 2**62, 2**61, -7)], "order_id long").where(monthly.id_ranges(ids))
+    assert sorted(r[0] for r in kept.collect()) == [5, 900, 2**62]
+
+
+def test_history_in_parts_of_consecutive_rows(spark, data_root):
+    folder = odd_folder(data_root)
+    parts = streams.parts_in_file_order(spark, folder, 3)
+    for name in TABLES:
+        whole = load_tables(spark, folder).get(name).collect()
+        assert [r for p in parts for r in p[name].collect()] == whole
