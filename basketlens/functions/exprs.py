@@ -6,6 +6,8 @@ tabs and other whitespace are data, not padding.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,15 +48,17 @@ def flag(cond: Column) -> Column:
 def ratio(num: Column, den: Column, places: int, num_scale: int = 0, den_scale: int = 0) -> Column:
     """num / den as an exact decimal quotient, rounded once half away from zero; NULL when den is 0 or NULL.
 
-    `num_scale`/`den_scale` are the scales of the inputs (0 for counts, 2 for money). The whole part and the
-    remainder are divided apart: a large sum would otherwise leave Spark too few fractional digits to round by.
+    `num_scale`/`den_scale` are the scales of the inputs (0 for counts, 2 for money). Spark rounds a quotient of
+    large decimals to few digits, so only dividends without a remainder are divided here; remainders are exact.
     """
-    n = F.abs(num.cast(T.DecimalType(38, num_scale)))
-    d = F.abs(den.cast(T.DecimalType(19 if den_scale == 0 else 18, den_scale)))
+    kind = T.DecimalType(38, max(num_scale, den_scale))
+    n, d = F.abs(num.cast(kind)), F.abs(den.cast(kind))
     d = F.when(d != 0, d)
-    whole = F.floor(F.try_divide(n, d)).cast(T.DecimalType(38 - places, 0))
-    rest = (n - whole * d).cast(T.DecimalType(21, max(num_scale, den_scale)))
-    size = whole + F.round(F.try_divide(rest, d), places)
+    rest = n % d
+    scaled = (rest * F.lit(10**places)).cast(kind)
+    left = scaled % d
+    digits = ((scaled - left) / d).cast(T.DecimalType(places + 1, 0)) + F.when(left >= d - left, 1).otherwise(0)
+    size = ((n - rest) / d).cast(T.DecimalType(38 - places, 0)) + digits.cast(T.DecimalType(places + 1, 0)) * F.lit(Decimal(1).scaleb(-places))
     return F.when((num < 0) != (den < 0), -size).otherwise(size).cast(T.DecimalType(38, places))
 
 

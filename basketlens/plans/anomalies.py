@@ -18,9 +18,9 @@ ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_total_gbp")
 SIGNATURE = ("customer_id", "order_date", "order_total_gbp")
 # Relative accuracy parameter of Spark's approximate percentile; the rank error is at most n / accuracy.
 APPROX_ACCURACY = 10000
-# Relative standard deviation of the approximate distinct counts (HyperLogLog++ with 2^15 registers, so
-# the 2% error bound is about 3.5 standard deviations).
-APPROX_DISTINCT_RSD = 0.004
+# Relative standard deviation of the approximate distinct counts (HyperLogLog++ with 2^16 registers, so
+# a bound of 2% on the error is about four standard deviations).
+APPROX_DISTINCT_RSD = 0.005
 
 
 # Width, in quantile units, of the candidate band around an approximate threshold. It is twenty times the rank

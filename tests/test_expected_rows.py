@@ -92,6 +92,9 @@ def test_large_sums_and_fine_percentiles(spark):
     sums = spark.createDataFrame([(D("30000000000000000000.03"), 2), (D("-5.00"), 1000), (D("1.00"), 0)], "n decimal(38,2), d long")
     got = [r[0] for r in sums.select(ratio(F.col("n"), F.col("d"), 2, num_scale=2)).collect()]
     assert got == [D("15000000000000000000.02"), D("-0.01"), None]
+    money = spark.createDataFrame([(D("100000000000000000.01"), D("300000000000000000.00")), (D("-0.01"), D("0.08")), (D("5.00"), D("0.00"))],
+                                  "n decimal(38,2), d decimal(38,2)")
+    assert [r[0] for r in money.select(ratio(F.col("n"), F.col("d"), 2, 2, 2)).collect()] == [D("0.33"), D("-0.13"), None]
     orders = spark.range(1, 100_001).select(F.col("id").alias("order_id"), F.lit(1).alias("customer_id"), F.lit(_d("2024-01-01")).alias("order_date"),
                                             F.lit("Paid").alias("order_status"), F.col("id").cast("decimal(12,2)").alias("order_total_gbp"))
     assert anomalies.orders_above_percentile(orders, 0.99995).count() == 5
