@@ -42,7 +42,7 @@ def id_ranges(ids: DataFrame, pieces: int = 64) -> Column:
     if low is None:
         return F.lit(False)
     piece = F.floor((wide - low) / ((high - low) // pieces + 1))
-    found = ids.groupBy(piece).agg(F.min("order_id").alias("low"), F.max("order_id").alias("high")).collect()
+    found = ids.where("order_id is not null").groupBy(piece).agg(F.min("order_id").alias("low"), F.max("order_id").alias("high")).collect()
     return reduce(or_, [F.col("order_id").between(r.low, r.high) for r in found])
 
 
@@ -104,11 +104,13 @@ class MonthlyKpiStore:
         newest = max((m for m in marks if m.level == 0), key=lambda m: m["last"], default=None)
         self._write("shop_orders", orders.select(*SCHEMAS["shop_orders"].names, month_str("order_date").alias(ORDER_MONTH)), run)
         self._write_index(self._read("shop_orders", [run]).select("order_id", F.col(ORDER_MONTH).alias("month")), run)
+        known = self._read_index([run])
+        if stored:
+            known = known.unionByName(self._read_index(stored).where(id_ranges(payments.select("order_id").union(shipments.select("order_id")))))
+        # An order that is stored more than once has one month all the same.
+        months = known.groupBy("order_id").agg(F.min("month").alias("month"), F.lit(True).alias("known"))
         for name, arrived in (("payments", payments), ("shipments", shipments)):
             arrived = arrived.select(*SCHEMAS[name].names).where("order_id is not null")
-            known = self._read_index(stored).where(id_ranges(arrived)) if stored else self._read_index([])
-            # An order that is stored more than once has one month all the same.
-            months = known.unionByName(self._read_index([run])).groupBy("order_id").agg(F.min("month").alias("month"), F.lit(True).alias("known"))
             if newest is not None:
                 arrived = arrived.unionByName(self._read(name, [newest.run]).where(F.col(ORDER_MONTH) == WAITING).drop(ORDER_MONTH))
             month = F.when(F.col("known"), F.col("month")).otherwise(WAITING).alias(ORDER_MONTH)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.exprs import ratio
-from basketlens.plans import anomalies, baskets, customers, ledger, models, quality, sales, segments, views
+from basketlens.plans import anomalies, baskets, customers, ledger, models, operations, quality, sales, segments, views
 from basketlens.sources.schemas import TABLE_NAMES
 from basketlens.sources.tables import load_table, load_tables
 from basketlens.sources.typed import load_with_constraint_quarantine
@@ -172,3 +172,74 @@ def test_first_stored_row_wins_across_files(spark, tmp_path):
     got = {(r.table_name, r.status): r.rows for r in load_with_constraint_quarantine(spark, str(tmp_path)).collect()}
     assert got["customers", "duplicate_key"] == 1 and got["customers", "accepted"] == 2999
     assert ("customers", "too_long") not in got
+
+
+def test_repeat_rate_counts_surviving_accounts(spark, shop):
+    twin = make_tables(spark, customers=[dict(customer_id=9, email=" A@X.example", acquisition_channel_id=2, signup_date=_d("2023-06-01"))]).customers
+    survivors = views.customers_dedup(shop.customers.unionByName(twin))
+    found = customers.repeat_rate_by_acquisition_channel(survivors, _facts(shop), shop.marketing_channels)
+    assert _rows(found) == [("Email", 2, D("0.5000")), ("Search", 1, D("0.0000"))]
+
+
+def test_category_names(spark):
+    names = [("X ", " Home and Kitchen "), ("Y", "FASHION"), (" Toys ", "toyz"), ("Z", None), (None, "beauty"), ("W", "books and stationery"), ("Toys ", " toys")]
+    t = make_tables(spark, categories=[dict(category_id=i, category_name=a, category_name_raw=b) for i, (a, b) in enumerate(names)])
+    assert [r[1] for r in _rows(views.categories_clean(t.categories), "category_id", "category_name_clean")] == [
+        "Home & Kitchen", "Fashion", "Toys", "Z", "Beauty", "Books & Stationery", "Toys"]
+    assert _rows(quality.category_name_mismatches(t.categories), "category_id") == [(0,), (1,), (2,), (5,)]
+
+
+def test_broken_keys_and_missing_fields(spark):
+    t = make_tables(spark, marketing_channels=[dict(channel_id=1)], shop_orders=[dict(order_id=5, customer_id=8)], customers=[
+        dict(customer_id=1, acquisition_channel_id=1, city=" ", email="a"), dict(customer_id=1, city="\t", email=""),
+        dict(customer_id=None, city="Leeds"), dict(customer_id=3, acquisition_channel_id=9, email=" ")])
+    assert _rows(quality.primary_key_violations(t)) == [("customers", "1", 2), ("customers", None, 1)]
+    assert _rows(quality.foreign_key_violations(t)) == [("customers", "acquisition_channel_id", 3, 9), ("shop_orders", "customer_id", 5, 8)]
+    assert {r[0]: r[1] for r in _rows(quality.table_row_counts(t)) if r[1]} == {"customers": 4, "marketing_channels": 1, "shop_orders": 1}
+    assert _rows(quality.missing_customer_fields(t.customers)) == [(2, 3)]
+
+
+def test_plain_order_lists(spark, shop):
+    assert _rows(sales.above_average_orders(shop.shop_orders), "order_id") == [(3,), (4,)]
+    assert [r.order_id for r in sales.top_orders(shop.shop_orders.unionByName(shop.shop_orders.where("order_id = 4").withColumn("order_id", F.lit(0))), 3).collect()] == [3, 0, 4]
+    assert [tuple(r) for r in sales.orders_by_status(shop.shop_orders).collect()] == [("Delivered", 4), ("Cancelled", 1)]
+    twice = [(None, "5.00"), (None, "5.00"), (1, "5.00"), (1, "6.00"), (1, "6.00"), (1, "6.00")]
+    t = make_tables(spark, shop_orders=[dict(order_id=i, customer_id=c, order_date=_d("2024-01-01"), order_total_gbp=D(x)) for i, (c, x) in enumerate(twice)])
+    assert [tuple(r) for r in anomalies.duplicate_order_signatures(t.shop_orders).collect()] == [
+        (1, _d("2024-01-01"), D("6.00"), 3), (None, _d("2024-01-01"), D("5.00"), 2)]
+
+
+def test_days_between_purchases(spark, shop):
+    """Order 2 stands for two rows, the second of which follows the first on the same day."""
+    orders = [(1, 7, _d("2024-01-01"), 1), (2, 7, _d("2024-01-11"), 2), (3, 8, _d("2024-01-05"), 1)]
+    found = customers.purchase_cadence(spark.createDataFrame(orders, "order_id long, customer_id long, order_date date, weight long"))
+    assert _rows(found, "customer_id_clean", "order_id", "days_since_previous_order") == [(7, 2, 0), (7, 2, 10)]
+    assert _rows(customers.customer_cadence_summary(shop.shop_orders)) == [(1, 3, D("45.00"), 60)]
+
+
+def test_returns_refunds_and_products(spark, shop):
+    back = [dict(return_id=i, order_id=o, order_item_id=line, return_reason=why, refund_gbp=money and D(money))
+            for i, (o, line, why, money) in enumerate([(2, 1, "Late", "30.00"), (9, 1, "Late", "4.00"), (1, None, "Broken", None), (1, None, "Broken", "0.00"), (1, 77, None, None)])]
+    t = make_tables(spark, item_returns=back, reviews=[dict(review_id=i, customer_id=1, product_id=20, rating=r) for i, r in enumerate((4, 5, None))])
+    assert [tuple(r) for r in operations.return_reasons_ranked(t.item_returns).collect()] == [
+        ("Broken", 2, D("0.00"), 1), ("Late", 2, D("34.00"), 1), (None, 1, None, 2)]
+    assert _rows(operations.returns_refund_reconciliation(t.item_returns, shop.payments)) == [
+        (2, D("30.00"), D("35.00"), D("5.00")), (9, D("4.00"), D("0.00"), D("-4.00"))]
+    assert _rows(operations.product_scorecard(shop.products, shop.order_items, t.item_returns, t.reviews)) == [
+        (10, 3, D("18.00"), 1, 2, 0, None), (20, 3, D("80.00"), 0, 0, 3, D("4.50"))]
+    paid = {r.order_id: tuple(r)[1:] for r in operations.order_payment_summary(shop.payments.union(shop.payments)).collect()}
+    assert paid[2] == (1, D("30.00"), D("35.00"), 0, D("-5.00")) and paid[5] == (1, D("0.00"), D("0.00"), 1, D("0.00"))
+    profile = customers.customer_360_profile(shop.customers, views.customers_dedup(shop.customers), shop.shop_orders, t.item_returns, t.reviews)
+    assert {tuple(r) for r in profile.where("customer_id != 2").collect()} == {
+        (1, "a@x.example", 1, 3, _d("2024-01-10"), _d("2024-04-09"), D("100.00"), 4, 3, D("4.50")),
+        (3, "c@x.example", 1, 0, None, None, D("0.00"), 0, 0, None)}
+
+
+def test_merged_accounts_and_retention_shares(spark):
+    t = make_tables(spark, customers=[dict(customer_id=i, email=e, is_duplicate_seed=twin, signup_date=_d("2023-01-01")) for i, e, twin in
+                                      [(1, "A@x.example ", 1), (2, "a@x.example", 0), (3, "b@x.example", 0)]],
+                    shop_orders=[dict(order_id=i, customer_id=c) for i, c in enumerate((1, 2, 3, None, 99))])
+    merged = customers.customer_duplicate_merge(t.shop_orders, t.customers, views.customers_dedup(t.customers))
+    assert _rows(merged) == [(0, 1, 2), (1, 2, 2), (2, 3, 3), (3, None, None), (4, 99, 99)]
+    kept = spark.createDataFrame([("2024-01", 0, 3), ("2024-01", 2, 1), (None, 0, 9)], "cohort_month string, months_since_first_purchase int, active_customers long")
+    assert _rows(customers.cohort_retention_rates(kept)) == [("2024-01", 0, 3, D("1.0000")), ("2024-01", 2, 1, D("0.3333"))]
