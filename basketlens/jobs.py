@@ -12,7 +12,8 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.plans import anomalies, baskets, customers, demand, ledger, models, operations, quality, report, sales, segments, views
+from basketlens.plans import (anomalies, baskets, complaints, customers, demand, journeys, ledger, models, operations, profit, quality,
+                              recommendations, report, sales, segments, views)
 from basketlens.sources import catalog, redaction, typed
 from basketlens.streaming import queries as streams
 from basketlens.sources.tables import Tables, load_tables
@@ -489,6 +490,30 @@ def order_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return ledger.order_ledger_reconciliation(t.shop_orders, t.order_items, t.payments)
 
 
+def order_line_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each order line earned after discounts, refunds and cost, to find loss-making products and promotions."""
+    t = _tables(spark, data_dir)
+    return profit.order_line_profit(t.order_items, t.shop_orders, t.products, t.item_returns)
+
+
+def order_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that orders take from payment to return, how often and how long, to find detours and stuck orders."""
+    t = _tables(spark, data_dir)
+    return journeys.order_journeys(t.shop_orders, t.payments, t.shipments, t.item_returns)
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set poor reviews apart in each category, to see what customers complain about."""
+    t = _tables(spark, data_dir)
+    return complaints.complaint_words(t.reviews, t.products, views.categories_clean(t.categories))
+
+
+def customer_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every customer that go best with their purchases, for mailings and the front page."""
+    t = _tables(spark, data_dir)
+    return recommendations.customer_product_recommendations(t.shop_orders, t.order_items, t.products)
+
+
 def return_risk_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's return risk from what was known at checkout, held out from July 2025 on."""
     t = _tables(spark, data_dir)
