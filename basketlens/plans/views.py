@@ -360,13 +360,19 @@ def order_customer_sequence(orders: DataFrame, payments: DataFrame, shipments: D
 def order_customer_sequence_view(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
     """`order_customer_sequence` as one lazy query, for a view that follows later changes of the tables.
 
-    Each customer's rows are sorted in one task, so a customer with tens of millions of orders takes that task long;
-    use `order_customer_sequence` for such tables.
+    Rows are numbered within each customer's day and moved up by the rows of the customer's earlier days, which are summed
+    over one row per day. So all orders without a customer, or those of a trade account, are spread over their days.
     """
-    within = Window.partitionBy("customer_id_clean").orderBy(
-        F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first(),
-        "payment_status", "amount_paid_gbp", "refund_amount_gbp", "needs_review_flag")
-    return orders_clean(orders, payments, shipments).withColumn("customer_order_sequence", F.row_number().over(within))
+    days = order_facts(orders, payments, shipments).groupBy(F.col("customer_id").alias("_customer"), F.col("order_date").alias("_day")).agg(
+        F.sum("weight").alias("_rows"))
+    earlier = Window.partitionBy("_customer").orderBy(F.col("_day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("_customer", "_day", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("customer_id_clean", "order_date").orderBy(
+        F.col("order_id").asc_nulls_first(), "payment_status", "amount_paid_gbp", "refund_amount_gbp", "needs_review_flag")
+    same_day = F.col("customer_id_clean").eqNullSafe(F.col("_customer")) & F.col("order_date").eqNullSafe(F.col("_day"))
+    sequence = (F.col("_before") + F.col("_number")).cast("int").alias("customer_order_sequence")
+    return (orders_clean(orders, payments, shipments).withColumn("_number", F.row_number().over(within)).join(days, same_day)
+            .select(*ORDERS_CLEAN_COLUMNS, sequence))
 
 
 # ---------------------------------------------------------------------------------------------------------------
