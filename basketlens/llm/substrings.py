@@ -4,9 +4,10 @@ A suffix is the text from one word on. Two suffixes that agree for `window` word
 in the corpus's suffix tree, so a passage is repeated exactly where such a node has two leaves or more. The tree is
 never built whole. Its top is cut by content: every window contains one *anchor*, its word sequence with the
 smallest hash, and equal windows have equal anchors. Anchors found once lead to single leaves and are dropped;
-suffixes below the others are grouped by it, and each group is small enough to build its subtree in memory. Below
-crowded anchors the prefix is lengthened to the whole window, whose leaves are counted before they are moved, so a
-passage in a third of all documents does not meet in one task.
+suffixes below the others are grouped by it, with their words, and each group is small enough to build its subtree in
+memory: its suffixes are sorted word by word, and those that agree for the whole window share a deep node. Below
+crowded anchors the prefix is lengthened to the whole window, whose leaves are counted by its hash before they are moved,
+so a passage in a third of all documents does not meet in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +59,10 @@ def _anchor_rows(window: int, width: int) -> Callable[[Batches], Batches]:
 
 
 def _suffix_rows(window: int, width: int, crowd: int) -> Callable[[Batches], Batches]:
-    """The suffixes below repeated anchors: one row per anchor, with the hashes of the windows it governs in order."""
+    """The suffixes below repeated anchors: one row per anchor, for the windows that it governs.
+
+    They come as the words from the first window's start to the last one's end; below crowded anchors, as the hash of each window.
+    """
     def run(batches: Batches) -> Batches:
         for batch in blocks(batches):
             words = find_words(batch.column("text"))
@@ -72,47 +77,82 @@ def _suffix_rows(window: int, width: int, crowd: int) -> Callable[[Batches], Bat
             repeated = size[governing] > 1
             starts, governing = starts[repeated], governing[repeated]
             first = np.flatnonzero(np.append(True, governing[1:] != governing[:-1])) if len(starts) else starts
-            full = window_hashes(words.hash, window)[starts]
             anchor, text = governing[first], words.text[starts[first]]
-            offsets = pa.array(np.append(first, len(starts)).astype(np.int32))
+            count, crowded = np.diff(np.append(first, len(starts))), size[anchor] > crowd
+            full = window_hashes(words.hash, window)[starts[np.repeat(crowded, count)]]
+            offsets = pa.array(np.append(0, np.cumsum(np.where(crowded, count, 0))).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(short[anchor].view(np.int64)), pa.array(size[anchor] > crowd), batch.column("key").take(pa.array(text)),
+                [pa.array(short[anchor].view(np.int64)), pa.array(crowded), batch.column("key").take(pa.array(text)),
                  pa.array((starts[first] - words.first[text]).astype(np.int32)),
+                 _stretches(words, starts[first], np.where(crowded, 0, count + window - 1)),
                  pa.ListArray.from_arrays(offsets, pa.array(full.view(np.int64)))],
-                ["prefix", "crowded", "key", "position", "suffixes"])
+                ["prefix", "crowded", "key", "position", "words", "suffixes"])
     return run
 
 
-def _shared(group: pa.RecordBatch) -> pa.RecordBatch:
+def _stretches(words: Words, first: np.ndarray, count: np.ndarray) -> pa.Array:
+    """The text of `count` words from each word `first` on, with the space behind them."""
+    edges = np.append(words.start, len(words.data)).astype(np.int32)
+    single = pa.Array.from_buffers(pa.string(), len(words.start), [None, pa.py_buffer(edges), pa.py_buffer(words.data)])
+    ends = np.cumsum(count)
+    taken = single.take(pa.array(np.arange(ends[-1]) + np.repeat(first - (ends - count), count)))
+    _, edges = string_bytes(taken)
+    return pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(edges[np.append(0, ends)].astype(np.int32)), taken.buffers()[2]])
+
+
+def _sorted_suffixes(word: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """The rank of each suffix among all by its first `window` words; those that agree in all of them share it.
+
+    Ranks of short sequences are put side by side, as many as fit into 63 bits, and ranked again until they span the window.
+    """
+    rank, have = word.astype(np.int64), 1
+    while True:
+        bits = max(int(rank.max()).bit_length(), 1)
+        span = min(63 // bits * have, window)
+        length = len(rank) - (span - have)
+        joined = np.zeros(length, dtype=np.int64)
+        for at in [*range(0, span - have, have), span - have]:
+            joined = joined << bits | rank[at : at + length]
+        if span == window:
+            return np.unique(joined[starts], return_inverse=True)[1]
+        rank, have = np.unique(joined, return_inverse=True)[1], span
+
+
+def _shared(group: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Of whole groups of suffixes, the start positions of those that end in a node with other suffixes."""
-    count = group.column("suffixes").value_lengths().to_numpy()
+    words = pc.ascii_split_whitespace(pc.ascii_rtrim_whitespace(group.column("words")))
+    length = words.value_lengths().to_numpy()
+    count = length - window + 1
     row = np.repeat(np.arange(group.num_rows), count)
     nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    _, node, leaves = np.unique(group.column("suffixes").flatten().to_numpy(), return_inverse=True, return_counts=True)
-    deep = leaves[node] > 1
+    word = words.flatten().dictionary_encode().indices.to_numpy()
+    node = _sorted_suffixes(word, (np.cumsum(length) - length)[row] + nth, window)
+    deep = np.bincount(node)[node] > 1
     position = (group.column("position").to_numpy()[row] + nth)[deep].astype(np.int32)
     offsets = np.append(0, np.cumsum(np.bincount(row[deep], minlength=group.num_rows))).astype(np.int32)
     starts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(position))
     return pa.RecordBatch.from_arrays([group.column("key"), starts], ["key", "starts"]).filter(pa.array(np.diff(offsets) > 0))
 
 
-def _subtrees(batches: Batches) -> Batches:
+def _subtrees(window: int) -> Callable[[Batches], Batches]:
     """Build the subtree below each prefix from rows sorted by prefix; the last, perhaps unfinished group waits."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        prefix = batch.column("prefix").to_numpy()
-        last = int(np.flatnonzero(prefix == prefix[-1])[0])
-        if held and (last or prefix[0] != held[-1].column("prefix")[-1].as_py()):
-            held.append(batch.slice(0, last))
-            yield _shared(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
-            held = []
-        elif last:
-            yield _shared(batch.slice(0, last))
-        held.append(batch.slice(last))
-    if held:
-        yield _shared(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+    def run(batches: Batches) -> Batches:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            prefix = batch.column("prefix").to_numpy()
+            last = int(np.flatnonzero(prefix == prefix[-1])[0])
+            if held and (last or prefix[0] != held[-1].column("prefix")[-1].as_py()):
+                held.append(batch.slice(0, last))
+                yield _shared(pa.Table.from_batches(held).combine_chunks().to_batches()[0], window)
+                held = []
+            elif last:
+                yield _shared(batch.slice(0, last), window)
+            held.append(batch.slice(last))
+        if held:
+            yield _shared(pa.Table.from_batches(held).combine_chunks().to_batches()[0], window)
+    return run
 
 
 def _cut(window: int) -> Callable[[Batches], Batches]:
@@ -149,7 +189,7 @@ def _without(column: pa.Array, words: Words, kept: np.ndarray) -> pa.Array:
 
 
 def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", window: int = 35, anchor: int = 8,
-                          crowd: int = 50_000) -> DataFrame:
+                          crowd: int = 20_000) -> DataFrame:
     """Remove every word that lies in a run of `window` words occurring more than once in the corpus.
 
     Occurrences count within one text as well as across texts, and all of them go. Returns the rows of `docs` with
@@ -167,9 +207,9 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", window: in
                 .agg(F.collect_set(F.struct("position", "suffixes")).alias("anchors")))
     # Both joins take the same columns of the texts, so Spark moves the texts only once.
     suffixes = whole.join(per_text, "key").mapInArrow(
-        _suffix_rows(window, anchor, crowd), "prefix long, crowded boolean, key long, position int, suffixes array<long>")
-    leaves = (suffixes.filter("not crowded").select("prefix", "key", "position", "suffixes")
-              .repartition("prefix").sortWithinPartitions("prefix").mapInArrow(_subtrees, "key long, starts array<int>"))
+        _suffix_rows(window, anchor, crowd), "prefix long, crowded boolean, key long, position int, words string, suffixes array<long>")
+    leaves = (suffixes.filter("not crowded").select("prefix", "key", "position", "words")
+              .repartition("prefix").sortWithinPartitions("prefix").mapInArrow(_subtrees(window), "key long, starts array<int>"))
     dense = suffixes.filter("crowded").select("key", "position", F.posexplode("suffixes").alias("nth", "suffix"))
     nodes = dense.groupBy("suffix").agg(F.count("*").alias("n")).filter("n > 1").select("suffix")
     met = dense.join(spread_again(nodes, "suffix"), "suffix").select("key", F.array(F.col("position") + F.col("nth")).alias("starts"))

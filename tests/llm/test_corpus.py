@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from basketlens.llm.bytequality import ByteFilters, score_quality
 from basketlens.llm.chosenpath import similar_documents
 from basketlens.llm.hostgraph import judge_urls
 from basketlens.llm.qualityrules import keep_good_documents, rejects_few
-from basketlens.llm.substrings import cut_repeated_passages
+from basketlens.llm.substrings import _sorted_suffixes, _subtrees, cut_repeated_passages
 from basketlens.llm.weaktoxicity import score_toxicity
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -119,6 +120,22 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
         assert all(f <= w for f, w in zip(found, want)) and sum(found) >= 0.99 * sum(want)
 
 
+def test_suffixes_below_one_prefix_are_told_apart_by_their_words():
+    # The words are made up. All rows claim the same prefix, as if their hashes had met by chance.
+    stretches = ["a b\tc  d ", "x b c d", "b c e", "b\nc d a", "\u00a0 b c"]
+    rows = pa.RecordBatch.from_arrays([pa.array([7] * 5), pa.array([1, 2, 3, 4, 5]), pa.array([10, 0, 0, 5, 0], pa.int32()), pa.array(stretches)],
+                                      ["prefix", "key", "position", "words"])
+    for parts in ([rows], [rows.slice(0, 2), rows.slice(2)]):
+        found = {r["key"]: r["starts"] for out in _subtrees(3)(iter(parts)) for r in out.to_pylist()}
+        assert found == {1: [11], 2: [1], 4: [5]}
+    word = np.random.default_rng(3).integers(0, 3, 4000)
+    starts = np.arange(0, 3900, 3)
+    for size in (1, 2, 7, 35, 90):
+        rank = _sorted_suffixes(word, starts, size)
+        whole = [tuple(word[i : i + size]) for i in starts]
+        assert rank.tolist() == [sorted(set(whole)).index(w) for w in whole]
+
+
 def test_repeated_rows_cost_no_comparisons(spark):
     rng = np.random.default_rng(7)
     base = _prose(rng, 100)
