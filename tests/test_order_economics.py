@@ -10,6 +10,7 @@ from statistics import median
 from conftest import make_tables, odd_folder
 
 from basketlens import jobs
+from basketlens.plans import recommendations
 from basketlens.plans.complaints import complaint_words
 from basketlens.plans.journeys import order_journeys
 from basketlens.plans.profit import order_line_profit
@@ -154,3 +155,21 @@ def test_recommendations_of_many_buyers_and_ties(spark):
     found = customer_product_recommendations(t.shop_orders, t.order_items, t.products, 2).collect()
     expected = recommended([(o["customer_id"], o["order_id"]) for o in orders], [(i["order_id"], i["product_id"]) for i in items], set(range(8)) - {2}, 2)
     assert expected and {(r.customer_id, r.position): (r.product_id, r.score) for r in found} == expected
+
+
+def test_recommendations_of_customers_split_into_slots_equal_brute_force(spark, data_root, monkeypatch):
+    monkeypatch.setattr(recommendations, "SLOT", 3)
+    t = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    found = customer_product_recommendations(t.shop_orders, t.order_items, t.products, 4).collect()
+    orders, items = t.shop_orders.select("customer_id", "order_id").collect(), t.order_items.select("order_id", "product_id").collect()
+    active = {r.product_id for r in t.products.where("is_active = 1").collect()}
+    assert {(r.customer_id, r.position): (r.product_id, r.score) for r in found} == recommended(orders, items, active, 4)
+
+
+def test_recommendations_read_little_of_long_lists(spark):
+    bought = spark.createDataFrame([(1, p, 20) for p in range(20)], "customer_id long, product_id long, purchases long")
+    score = lambda p, place: 1 / (place + p / 100)
+    similar = spark.createDataFrame([(p, 100 + 30 * p + i, (score(p, i), 0.0), score(p, i), i, i.bit_length()) for p in range(20) for i in range(1, 31)],
+                                    "product_id long, other_id long, rank_key struct<a: double, b: double>, score double, place int, level int")
+    found = recommendations.candidates(bought, similar, 10)
+    assert sorted(r.product_id for r in found.collect()) == [101 + 30 * p for p in range(10)]
