@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.exprs import norm_text, ratio, round_money
 from basketlens.operators.ranking import global_row_number
+from basketlens.operators.spreading import spread
 
 # Dispatch-lag buckets for ratings, in report order: (label, largest lag in days; None for the open bucket).
 SHIP_LAG_BUCKETS = (("0-1 days", 1), ("2-3 days", 3), ("4-7 days", 7), ("8+ days", None))
@@ -26,14 +27,15 @@ def _order_weights(orders: DataFrame) -> DataFrame:
 
 def return_rate_by_category(enriched: DataFrame, returns: DataFrame) -> DataFrame:
     """Return records per sold line, per clean category (a line returned twice counts twice)."""
-    per_line = returns.where(F.col("order_item_id").isNotNull()).groupBy("order_item_id").agg(
+    per_line = spread(returns.select("order_item_id", "return_id").dropna(), "order_item_id").groupBy("order_item_id").agg(
         F.count_distinct("return_id").alias("_returns")
     )
-    j = enriched.select("order_item_id", "category_name").join(per_line, "order_item_id", "left")
+    j = spread(enriched.select("order_item_id", "category_name"), "order_item_id").join(per_line, "order_item_id", "left")
+    lines = j.groupBy("order_item_id", "category_name").agg(F.sum("_returns").alias("_returns"))
     returns_count = F.coalesce(F.sum("_returns"), F.lit(0)).cast("bigint")
-    sold = F.count_distinct("order_item_id").cast("bigint")
+    sold = F.count("order_item_id").cast("bigint")
     return (
-        j.groupBy("category_name")
+        lines.groupBy("category_name")
         .agg(returns_count.alias("returns_count"), sold.alias("sold_order_items"))
         .withColumn("return_rate", ratio(F.col("returns_count"), F.col("sold_order_items"), 4))
         .orderBy(F.col("return_rate").desc_nulls_last(), F.col("returns_count").desc())
