@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.plans.baskets import products_held, shared_orders
 from basketlens.session import written
 
 LEAST_ORDERS = 2  # that hold both products: one may be chance
@@ -18,9 +19,7 @@ def similar_products(held: DataFrame) -> DataFrame:
     The similarity is the square of the shared orders over the product of both products' orders. `rank_key` holds its first
     36 decimal places, which tell any two such fractions apart, so that only real ties are ties.
     """
-    other = held.select("order_id", F.col("product_id").alias("other_id"))
-    pairs = (held.join(other, "order_id").where("product_id < other_id").groupBy("product_id", "other_id")
-             .agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_ORDERS))
+    pairs = shared_orders(held)[0].toDF("product_id", "other_id", "together").where(F.col("together") >= LEAST_ORDERS)
     orders = held.groupBy("product_id").agg(F.count("*").cast("decimal(10,0)").alias("orders"))
     others = orders.select(F.col("product_id").alias("other_id"), F.col("orders").alias("other_orders"))
     shift = "cast(1000000000000000000 as decimal(19,0))"
@@ -77,7 +76,7 @@ def customer_product_recommendations(orders: DataFrame, order_items: DataFrame,
 
     Repeated order rows and lines change nothing.
     """
-    held = order_items.select("order_id", "product_id").dropna().repartition("order_id").distinct()
+    held = products_held(order_items)
     buyers = orders.select("customer_id", "order_id").dropna().distinct()
     bought = written(buyers.join(held, "order_id").select("customer_id", "product_id").distinct(), "bought-products")
     bought = bought.join(bought.groupBy("customer_id").agg(F.count("*").alias("purchases")), "customer_id")

@@ -6,7 +6,7 @@ import pytest
 from conftest import make_tables
 
 from basketlens.operators import spreading
-from basketlens.plans import operations
+from basketlens.plans import baskets, operations
 
 
 @pytest.fixture(autouse=True)
@@ -26,3 +26,11 @@ def test_return_rate_spreads_lines(spark):
     found = operations.return_rate_by_category(lines.union(lines), returns)
     assert 100 in partitions(found, "order_item_id")
     assert {r.category_name: (r.returns_count, r.sold_order_items) for r in found.collect()} == {"a": (1800, 900), None: (200, 100)}
+
+
+def test_products_bought_together_spreads_orders_and_pairs(spark):
+    lines = spark.range(1200).selectExpr("id div 2 as order_id", "id % 2 + 2 * (id div 400) as product_id")
+    found = baskets.products_bought_together(lines)
+    assert 60 in partitions(found, "order_id") and 30 in partitions(found, "product_id", "other_product_id")
+    assert {(r.product_id, r.other_product_id): (r.orders_together, r.confidence, r.lift) for r in found.collect()} == {
+        pair: (200, 1.0, 3.0) for p in (0, 2, 4) for pair in ((p, p + 1), (p + 1, p))}
