@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from basketlens.functions.exprs import equals_ci, missing_count, norm_text
 from basketlens.operators.replicate import replicate
+from basketlens.operators.spreading import spread
 from basketlens.sources.schemas import FOREIGN_KEYS, SCHEMAS, TABLE_NAMES, primary_key, string_columns, text_limit
 from basketlens.sources.tables import Tables
 
@@ -53,9 +54,11 @@ def foreign_key_violations(tables: Tables) -> DataFrame:
         c = tables.get(child)
         row_key = c.columns[0]
         keys = tables.get(parent).select(F.col(key).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-        orphans = c.select(F.col(row_key).alias("row_key"), F.col(column).alias("missing_value")).where(
-            F.col("missing_value").isNotNull()
-        ).join(keys, F.col("missing_value") == F.col("_parent_key"), "left_anti")
+        rows = c.select(F.col(row_key).alias("row_key"), F.col(column).alias("missing_value")).where(F.col("missing_value").isNotNull())
+        # Few rows share an order or a line, but many share a product, a customer or a channel; Spark splits those itself.
+        if parent in ("shop_orders", "order_items"):
+            rows = spread(rows, "missing_value")
+        orphans = rows.join(keys, F.col("missing_value") == F.col("_parent_key"), "left_anti")
         frames.append(
             orphans.select(
                 F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),

@@ -6,7 +6,7 @@ import pytest
 from conftest import make_tables
 
 from basketlens.operators import spreading
-from basketlens.plans import baskets, operations
+from basketlens.plans import baskets, operations, quality
 
 
 @pytest.fixture(autouse=True)
@@ -34,3 +34,10 @@ def test_products_bought_together_spreads_orders_and_pairs(spark):
     assert 60 in partitions(found, "order_id") and 30 in partitions(found, "product_id", "other_product_id")
     assert {(r.product_id, r.other_product_id): (r.orders_together, r.confidence, r.lift) for r in found.collect()} == {
         pair: (200, 1.0, 3.0) for p in (0, 2, 4) for pair in ((p, p + 1), (p + 1, p))}
+
+
+def test_key_checks_spread_rows(spark):
+    t = make_tables(spark, shop_orders=[dict(order_id=i) for i in range(500)], payments=[dict(payment_id=i, order_id=i) for i in range(1000)])
+    found = quality.foreign_key_violations(t)
+    assert 50 in partitions(found, "missing_value")
+    assert sorted(r.missing_value for r in found.collect()) == list(range(500, 1000))
