@@ -36,7 +36,7 @@ def primary_key_violations(tables: Tables) -> DataFrame:
     frames = []
     for name in TABLE_NAMES:
         pk = primary_key(name)
-        counted = tables.get(name).groupBy(pk).agg(F.count(F.lit(1)).alias("row_count"))
+        counted = spread(tables.get(name).select(pk), pk).groupBy(pk).agg(F.count(F.lit(1)).alias("row_count"))
         frames.append(
             counted.where(F.col(pk).isNull() | (F.col("row_count") > 1)).select(
                 F.lit(name).alias("table_name"),
@@ -167,7 +167,8 @@ def payment_exception_condition() -> F.Column:
 
 def _order_copies(orders: DataFrame, *cols: str) -> DataFrame:
     """One row per order id with its number of stored rows; repeated order rows are exact copies."""
-    return orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_copies"), *[F.any_value(c).alias(c) for c in cols])
+    return spread(orders.select("order_id", *cols), "order_id").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_copies"), *[F.any_value(c).alias(c) for c in cols])
 
 
 def _exception_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:

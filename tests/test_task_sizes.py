@@ -41,3 +41,6 @@ def test_key_checks_spread_rows(spark):
     found = quality.foreign_key_violations(t)
     assert 50 in partitions(found, "missing_value")
     assert sorted(r.missing_value for r in found.collect()) == list(range(500, 1000))
+    score = quality.quality_scorecard(t)
+    assert 50 in partitions(score, "payment_id")
+    assert {r.check_name: r.flagged for r in score.collect()}["foreign_key_violations"] == 500
