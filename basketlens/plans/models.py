@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.exprs import norm_text
+from basketlens.operators.spreading import spread
 from basketlens.session import written
 
 # Share of the order-date range used for training; later orders are held out.
@@ -41,8 +42,8 @@ def _fit(train: DataFrame, numeric: list[str], categorical: list[str], label: st
                                 handleInvalid="keep")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=False, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=30, regParam=0.01)
-    # The feature table is read once per pipeline stage; keep it across the fit instead of rebuilding its joins.
-    train = train.persist()
+    # The feature table is read once per pipeline stage; keep it across the fit, in parts that don't grow with the table.
+    train = spread(train).persist()
     try:
         return Pipeline(stages=[*indexers, encoder, assembler, scaler, lr]).fit(train)
     finally:

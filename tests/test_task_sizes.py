@@ -6,7 +6,7 @@ import pytest
 from conftest import make_tables
 
 from basketlens.operators import spreading
-from basketlens.plans import baskets, operations, quality
+from basketlens.plans import baskets, models, operations, quality
 
 
 @pytest.fixture(autouse=True)
@@ -44,3 +44,11 @@ def test_key_checks_spread_rows(spark):
     score = quality.quality_scorecard(t)
     assert 50 in partitions(score, "payment_id")
     assert {r.check_name: r.flagged for r in score.collect()}["foreign_key_violations"] == 500
+
+
+def test_training_reads_small_parts(spark, monkeypatch):
+    parts = []
+    monkeypatch.setattr(models, "spread", lambda df: parts.append(spreading.spread(df)) or parts[-1])
+    rows = spark.range(1000).selectExpr("cast(id as double) as x", "cast(id % 3 as string) as kind", "cast(id > 500 as double) as label")
+    models._fit(rows, ["x"], ["kind"], "label")
+    assert parts[0].rdd.getNumPartitions() == 50
