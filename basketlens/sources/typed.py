@@ -9,11 +9,11 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.plans.quality import too_long
-from basketlens.session import scratch_path
+from basketlens.session import scratch_path, written
 from basketlens.sources.schemas import FOREIGN_KEYS, TABLE_NAMES, primary_key, string_columns
 from basketlens.sources.tables import load_table, table_path
 
@@ -41,35 +41,31 @@ def load_typed_tables(
 
 
 def _with_stored_order(df: DataFrame) -> DataFrame:
-    """Tag rows with their place in the stored table: the file's path, then the row's number in the file."""
-    return df.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(ROW_ORDER))
+    """Number the rows as they are stored: by their file's path, then by their place in the file."""
+    rows = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    files = rows.groupBy("_file").agg((F.max("_index") + 1).alias("_n"))
+    # One row per file: ordering this small table in one task is cheap.
+    placed = files.select("_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_before"))
+    return rows.join(F.broadcast(placed), "_file").select(*df.columns, (F.col("_before") + F.col("_index")).alias(ROW_ORDER))
 
 
-def _status(spark: SparkSession, name: str, rows: DataFrame, accepted_keys: dict[str, DataFrame]) -> DataFrame:
+def _rejected(name: str, rows: DataFrame, accepted_keys: dict[str, DataFrame]) -> DataFrame:
+    """The numbers of the rows that break a constraint, with the first one they break. Only keys are shuffled, not whole rows."""
     pk = primary_key(name)
-    first_rows = rows.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.min(ROW_ORDER).alias("_first"))
-    tagged = rows.join(first_rows, pk, "left")
+    parents = [(column, parent, key) for child, column, parent, key in FOREIGN_KEYS if child == name]
     long_text = reduce(lambda a, b: a | b, [too_long(name, c) for c in string_columns(name)], F.lit(False))
-    orphan = F.lit(False)
-    for child, column, parent, key in FOREIGN_KEYS:
-        if child != name:
-            continue
-        flag = f"_has_{column}"
-        parent_keys = accepted_keys[parent].select(F.col(key).alias(f"_pk_{column}")).distinct()
-        # Rows without a parent key look for an arbitrary one, so that they don't all meet in one partition.
-        wanted = F.coalesce(F.col(column), F.xxhash64(ROW_ORDER))
-        tagged = tagged.join(parent_keys, wanted == F.col(f"_pk_{column}"), "left").withColumn(
-            flag, F.col(f"_pk_{column}").isNotNull()
-        ).drop(f"_pk_{column}")
-        orphan = orphan | (F.col(column).isNotNull() & ~F.col(flag))
-    status = (
-        F.when(F.col(pk).isNull(), "null_key")
-        .when(F.col(ROW_ORDER) != F.col("_first"), "duplicate_key")
-        .when(long_text, "too_long")
-        .when(orphan, "orphan_key")
-        .otherwise("accepted")
-    )
-    return tagged.withColumn("status", status)
+    keys = rows.select(ROW_ORDER, F.col(pk).alias("_key"), long_text.alias("_long"), *(F.col(c).alias(f"_fk_{c}") for c, _, _ in parents))
+    known = keys.where(F.col("_key").isNotNull())
+    first = known.groupBy("_key").agg(F.min(ROW_ORDER).alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    broken = [keys.where(F.col("_key").isNull()).select(ROW_ORDER, F.lit(0).alias("_check")),
+              known.join(first, "_key").where(F.col(ROW_ORDER) != F.col("_first")).select(ROW_ORDER, F.lit(1)),
+              keys.where("_long").select(ROW_ORDER, F.lit(2))]
+    for column, parent, key in parents:
+        there = accepted_keys[parent].select(F.col(key).alias(f"_fk_{column}"))
+        orphans = keys.select(ROW_ORDER, f"_fk_{column}").dropna().join(there, f"_fk_{column}", "left_anti")
+        broken.append(orphans.select(ROW_ORDER, F.lit(3)))
+    first_check = reduce(DataFrame.union, broken).groupBy(ROW_ORDER).agg(F.min("_check").alias("_check"))
+    return first_check.select(ROW_ORDER, F.element_at(F.array(*map(F.lit, STATUSES)), F.col("_check") + 1).alias("status"))
 
 
 def load_with_constraint_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,17 +82,16 @@ def load_with_constraint_quarantine(spark: SparkSession, data_dir: str, out_dir:
     for name in TABLE_NAMES:
         raw = load_table(spark, name, table_path(data_dir, name))
         rows = _with_stored_order(raw)
-        judged = _status(spark, name, rows, accepted)
-        judged = judged.select(*raw.columns, "status").checkpoint(eager=True)
-        target = os.path.join(out, "accepted", name)
-        judged.where(F.col("status") == "accepted").select(*raw.columns).write.parquet(target)
+        rejected = written(_rejected(name, rows, accepted), "rejected-rows")
+        target, quarantine = os.path.join(out, "accepted", name), os.path.join(out, "quarantine", f"table_name={name}")
+        rows.join(rejected, ROW_ORDER, "left_anti").select(*raw.columns).write.parquet(target)
         # One quarantine table for all ten, partitioned by table_name (the folder supplies that column).
-        judged.where(F.col("status") != "accepted").select(
-            "status", F.to_json(F.struct(*raw.columns)).alias("row_json")
-        ).write.parquet(os.path.join(out, "quarantine", f"table_name={name}"))
-        accepted[name] = spark.read.parquet(target)
+        rows.join(rejected, ROW_ORDER).select("status", F.to_json(F.struct(*raw.columns)).alias("row_json")).write.parquet(quarantine)
+        accepted[name] = spark.read.schema(raw.schema).parquet(target)
+        stored = accepted[name].select(F.lit("accepted").alias("status")).union(
+            spark.read.schema("status string").parquet(quarantine))
         counts.append(
-            judged.groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+            stored.groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
             .select(F.lit(name).alias("table_name"), "status", "rows")
         )
     return reduce(lambda a, b: a.unionByName(b), counts)

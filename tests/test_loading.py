@@ -6,6 +6,8 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from basketlens.sources import typed
+from basketlens.sources.schemas import SCHEMAS
 from basketlens.sources import catalog, typed
 from basketlens.sources.schemas import SCHEMAS, TABLE_NAMES
 from basketlens.sources.tables import load_table, load_tables, write_csv
@@ -108,3 +110,15 @@ def test_command_line_lists_every_job(capsys):
     names = {n for n, f in inspect.getmembers(jobs, inspect.isfunction)
              if not n.startswith("_") and f.__module__ == jobs.__name__}
     assert listed == names
+
+
+def test_quarantine_names_the_first_broken_constraint_by_row_number(spark):
+    long = "x" * 1000
+    made_up = [(None, None), (1, "a"), (1, long), (2, long), (3, "c"), (3, "c")]
+    columns = ", ".join(f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in SCHEMAS["customers"].fields[2:-1] if f.name != "acquisition_channel_id")
+    rows = spark.createDataFrame([(i, *r, None if i < 4 else 9) for i, r in enumerate(made_up)],
+                                 f"{typed.ROW_ORDER} long, customer_id long, first_name string, acquisition_channel_id long")
+    rows = rows.selectExpr("*", *columns.split(", "))
+    channels = spark.createDataFrame([(8,)], "channel_id long")
+    found = typed._rejected("customers", rows, {"marketing_channels": channels}).collect()
+    assert {r[0]: r.status for r in found} == {0: "null_key", 2: "duplicate_key", 3: "too_long", 4: "orphan_key", 5: "duplicate_key"}
