@@ -27,16 +27,18 @@ def _order_weights(orders: DataFrame) -> DataFrame:
 
 def return_rate_by_category(enriched: DataFrame, returns: DataFrame) -> DataFrame:
     """Return records per sold line, per clean category (a line returned twice counts twice)."""
-    per_line = spread(returns.select("order_item_id", "return_id").dropna(), "order_item_id").groupBy("order_item_id").agg(
+    sold = enriched.select("order_item_id", "category_name")
+    rows = sold.count()  # decides the partitions of both tables, as a join would take over those of the smaller one
+    per_line = spread(returns.select("order_item_id", "return_id").dropna(), "order_item_id", rows=rows).groupBy("order_item_id").agg(
         F.count_distinct("return_id").alias("_returns")
     )
-    j = spread(enriched.select("order_item_id", "category_name"), "order_item_id").join(per_line, "order_item_id", "left")
+    j = spread(sold, "order_item_id", rows=rows).join(per_line, "order_item_id", "left")
     lines = j.groupBy("order_item_id", "category_name").agg(F.sum("_returns").alias("_returns"))
     returns_count = F.coalesce(F.sum("_returns"), F.lit(0)).cast("bigint")
-    sold = F.count("order_item_id").cast("bigint")
+    sold_lines = F.count("order_item_id").cast("bigint")
     return (
         lines.groupBy("category_name")
-        .agg(returns_count.alias("returns_count"), sold.alias("sold_order_items"))
+        .agg(returns_count.alias("returns_count"), sold_lines.alias("sold_order_items"))
         .withColumn("return_rate", ratio(F.col("returns_count"), F.col("sold_order_items"), 4))
         .orderBy(F.col("return_rate").desc_nulls_last(), F.col("returns_count").desc())
     )
