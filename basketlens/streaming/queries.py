@@ -179,17 +179,14 @@ def monthly_kpis_incremental_merge(spark: SparkSession, batches: list[dict[str,
     """
     store = MonthlyKpiStore(spark, root)
     for i, b in enumerate(batches):
-        kept = [b[name].persist() for name in ORDER_STREAM_TABLES]
-        store.apply(i, *kept)
-        for df in kept:
-            df.unpersist()
+        store.apply(i, *(b[name] for name in ORDER_STREAM_TABLES))
     return store.current()
 
 
 def parts_in_file_order(spark: SparkSession, data_dir: str, parts: int) -> list[dict[str, DataFrame]]:
     """The order tables of a folder as `parts` batches of consecutive rows, to load a long history bit by bit.
 
-    A row's place is known from its file and its position there, so nothing is sorted but one row per file.
+    A row's place is known from its file and its position there, so nothing is sorted or moved but one row per file.
     """
     tables, out = load_tables(spark, data_dir), [{} for _ in range(parts)]
     for name in ORDER_STREAM_TABLES:
@@ -199,7 +196,7 @@ def parts_in_file_order(spark: SparkSession, data_dir: str, parts: int) -> list[
                               F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_all"))
         part = F.floor((F.col("_before") + F.col("_row")) * parts / F.col("_all"))
         for i in range(parts):
-            out[i][name] = rows.join(placed, "_file").where(part == i).select(*SCHEMAS[name].names)
+            out[i][name] = rows.join(F.broadcast(placed), "_file").where(part == i).select(*SCHEMAS[name].names)
     return out
 
 

@@ -141,3 +141,14 @@ def test_history_in_parts_of_consecutive_rows(spark, data_root):
     for name in TABLES:
         whole = load_tables(spark, folder).get(name).collect()
         assert [r for p in parts for r in p[name].collect()] == whole
+
+
+def test_parts_of_large_tables_are_not_shuffled(spark, data_root):
+    """However large the tables are, their rows stay in place when they are cut into parts."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = streams.parts_in_file_order(spark, odd_folder(data_root), 2)[0]["payments"]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
