@@ -23,6 +23,8 @@ from basketlens.session import written
 
 # Share of the order-date range used for training; later orders are held out.
 TRAIN_SHARE = 0.8
+# Best-sellers hold a large share of all order lines; each product's lines are joined in so many pieces.
+PRODUCT_PIECES = 32
 # Days after the cut-off within which a customer's next order counts as a repeat purchase.
 REPEAT_HORIZON_DAYS = 90
 
@@ -75,8 +77,10 @@ def line_features(order_items: DataFrame, products: DataFrame, orders: DataFrame
     lines_per_order = order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines_in_order"))
     returned = returns.where(F.col("order_item_id").isNotNull()).select("order_item_id").distinct().withColumn(
         "returned", F.lit(1.0))
+    pieces = F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_PIECES - 1))).alias("_piece")
     j = (
-        order_items.join(products.select("product_id", "category_id", "cost_gbp"), "product_id", "left")
+        order_items.withColumn("_piece", F.pmod(F.hash("order_item_id", "order_id"), F.lit(PRODUCT_PIECES)))
+        .join(products.select("product_id", "category_id", "cost_gbp", pieces), ["product_id", "_piece"], "left")
         .join(one_order, "order_id", "left")
         .join(lines_per_order, "order_id", "left")
         .join(returned, "order_item_id", "left")

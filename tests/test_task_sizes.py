@@ -52,3 +52,16 @@ def test_training_reads_small_parts(spark, monkeypatch):
     rows = spark.range(1000).selectExpr("cast(id as double) as x", "cast(id % 3 as string) as kind", "cast(id > 500 as double) as label")
     models._fit(rows, ["x"], ["kind"], "label")
     assert parts[0].rdd.getNumPartitions() == 50
+
+
+def test_lines_of_a_best_seller_are_spread(spark):
+    t = make_tables(spark, order_items=[dict(order_item_id=i or None, order_id=i, product_id=7) for i in range(200)],
+                    products=[dict(product_id=7, category_id=3)], shop_orders=[dict(order_id=1)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = models.line_features(t.order_items, t.products, t.shop_orders, t.item_returns)
+        assert partitions(found, "product_id", "_piece") and not partitions(found, "product_id")
+        assert [r.category_key for r in found.collect()] == ["3"] * 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
